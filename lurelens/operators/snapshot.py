@@ -1,0 +1,85 @@
+"""Keyed tables kept current by merging batches into new versions.
+
+Each version is a complete Parquet folder ``<path>/v=<number>`` that is
+written once and never modified, so readers always see a consistent table
+and a batch that is applied again (for example after a failure) produces
+exactly the same version.  A merge keeps, per key, the newest row by a
+total order, so applying old or repeated rows changes nothing and the
+result does not depend on batch order.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from lurelens.session import file_exists, list_dir
+
+_PREFIX = "v="
+
+
+class VersionedTable:
+    """A table stored as immutable, numbered versions under one folder."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType) -> None:
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+
+    def version_path(self, version: int) -> str:
+        return f"{self.path}/{_PREFIX}{version:012d}"
+
+    def versions(self) -> list[int]:
+        """Committed versions, oldest first."""
+        found = []
+        for name in list_dir(self.spark, self.path):
+            if name.startswith(_PREFIX) and name[len(_PREFIX):].isdigit():
+                version = int(name[len(_PREFIX):])
+                if file_exists(self.spark, f"{self.version_path(version)}/_SUCCESS"):
+                    found.append(version)
+        return sorted(found)
+
+    def latest_version(self, before: int | None = None) -> int | None:
+        candidates = [v for v in self.versions() if before is None or v < before]
+        return candidates[-1] if candidates else None
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """A version (default: the latest); an empty table when none exists."""
+        v = self.latest_version() if version is None else version
+        if v is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(self.version_path(v))
+
+    def commit(self, df: DataFrame, version: int) -> None:
+        """Write ``df`` as ``version`` (replacing an unfinished attempt)."""
+        df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite") \
+            .parquet(self.version_path(version))
+
+
+def newest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One row per key: the one greatest in ``order`` (an aggregation, so each
+    partition combines its rows before the shuffle)."""
+    rest = [c for c in df.columns if c not in key]
+    newest = F.max_by(F.struct(*rest), F.struct(*order))
+    return df.groupBy(*key).agg(newest.alias("_newest")).select(*key, "_newest.*")
+
+
+def merge_newest(table: VersionedTable, batch: DataFrame, version: int,
+                 key: Sequence[str] = ("url",),
+                 order: Sequence[str] = ("fetched_at", "fetch_id")) -> None:
+    """Merge ``batch`` into the table as ``version``: per key the newest row
+    of the previous version and the batch wins."""
+    base_version = table.latest_version(before=version)
+    columns = [f.name for f in table.schema.fields]
+    current = table.read(base_version) if base_version is not None else \
+        table.spark.createDataFrame([], table.schema)
+    merged = newest_per_key(current.unionByName(batch.select(*columns)), list(key), list(order))
+    table.commit(merged.select(*columns), version)
+
+
+def next_version(table: VersionedTable) -> int:
+    latest = table.latest_version()
+    return 0 if latest is None else latest + 1
