@@ -2,7 +2,8 @@
 
 HTML must be parsed by a real parser, which Spark does not have, so these
 are the only Python steps on the page path.  Each call handles a whole Arrow
-batch; callers should repartition first when the input has few splits.
+batch.  The UDF bodies are built inside factories and the helper module is
+shipped by value, so executors need not have this package installed.
 """
 
 from __future__ import annotations
@@ -11,40 +12,48 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lurelens.functions import html as _html
 
-# Ship the helper module by value so executors need not have the package
-# installed on their Python path.
 cloudpickle.register_pickle_by_value(_html)
 
+_DECODED = T.StructType([T.StructField("charset", T.StringType()), T.StructField("html", T.StringType())])
 
-@F.pandas_udf("string")
-def _page_text(bodies: pd.Series) -> pd.Series:
-    return bodies.map(lambda b: None if b is None else _html.body_text(bytes(b)))
 
-
-@F.pandas_udf("struct<charset:string,html:string>")
-def _decoded_page(bodies: pd.Series) -> pd.DataFrame:
-    decoded = [(None, None) if b is None else _html.decode_body(bytes(b)) for b in bodies]
-    return pd.DataFrame(decoded, columns=["charset", "html"])
-
-
-@F.pandas_udf("string")
-def _html_text(documents: pd.Series) -> pd.Series:
-    return documents.map(lambda d: None if d is None else _html.visible_text(d))
+def _col(c: Column | str) -> Column:
+    return F.col(c) if isinstance(c, str) else c
 
 
 def page_text(body: Column | str) -> Column:
     """Visible text of a binary page body; NULL body gives NULL."""
-    return _page_text(F.col(body) if isinstance(body, str) else body)
+    body_text = _html.body_text
+
+    @F.pandas_udf(T.StringType())
+    def _page_text(bodies: pd.Series) -> pd.Series:
+        return bodies.map(lambda b: None if b is None else body_text(bytes(b)))
+
+    return _page_text(_col(body))
 
 
 def decoded_page(body: Column | str) -> Column:
     """struct(charset, html) of a binary page body; NULL body gives NULLs."""
-    return _decoded_page(F.col(body) if isinstance(body, str) else body)
+    decode_body = _html.decode_body
+
+    @F.pandas_udf(_DECODED)
+    def _decoded_page(bodies: pd.Series) -> pd.DataFrame:
+        decoded = [(None, None) if b is None else decode_body(bytes(b)) for b in bodies]
+        return pd.DataFrame(decoded, columns=["charset", "html"])
+
+    return _decoded_page(_col(body))
 
 
 def html_text(html: Column | str) -> Column:
     """Visible text of an already-decoded HTML string."""
-    return _html_text(F.col(html) if isinstance(html, str) else html)
+    visible_text = _html.visible_text
+
+    @F.pandas_udf(T.StringType())
+    def _html_text(documents: pd.Series) -> pd.Series:
+        return documents.map(lambda d: None if d is None else visible_text(d))
+
+    return _html_text(_col(html))

@@ -8,7 +8,7 @@ fragment map to one fetchable URL.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lurelens.functions.text import WHITE_SPACE_CLASS
@@ -28,21 +28,44 @@ def trim_white_space(value: Column | str) -> Column:
     return F.regexp_replace(_col(value), _TRIM, "")
 
 
-def _parts(raw: Column | str) -> dict[str, Column]:
-    trimmed = trim_white_space(raw)
-    has_scheme = trimmed.rlike("(?i)^https?://")
-    authority = F.regexp_extract(trimmed, r"(?s)^[A-Za-z]+://([^/?#]*)", 1)
-    bracketed = authority.rlike(r"^\[[^\]]*\](:.*)?$")
-    host = F.when(bracketed, F.regexp_extract(authority, r"^(\[[^\]]*\])", 1)) \
-        .otherwise(F.regexp_extract(authority, r"^([^:]*)", 1))
-    port_part = F.when(bracketed, F.regexp_extract(authority, r"^\[[^\]]*\](.*)$", 1)) \
-        .otherwise(F.regexp_extract(authority, r"^[^:]*(.*)$", 1))
-    port_present = port_part.startswith(":")
-    port_digits = F.substring(port_part, 2, 1 << 20)
-    port_value = F.when(port_digits.rlike("^[0-9]{1,9}$"), port_digits.try_cast("int"))
-    port_ok = port_value.isNotNull() & port_value.between(1, 65535)
-    return {"trimmed": trimmed, "has_scheme": has_scheme, "host": F.lower(host),
-            "port_present": port_present, "port_ok": port_ok}
+def check_urls(df: DataFrame, raw_col: str = "url", url_out: str = "url",
+               reason_out: str = "reason") -> DataFrame:
+    """Add the refusal reason and the normalised URL of ``raw_col``.
+
+    ``reason_out`` is the first that applies of missing, bad_scheme,
+    bad_host, private_host and bad_port, or NULL when the URL may be
+    fetched; ``url_out`` is the normalised URL, or NULL when refused.  The
+    parts are computed in stages so that each is evaluated once per row.
+    """
+    raw = F.col(raw_col)
+    staged = df.withColumn("_u_trim", trim_white_space(raw))
+    staged = staged.withColumn(
+        "_u_auth", F.regexp_extract("_u_trim", r"(?s)^[A-Za-z]+://([^/?#]*)", 1))
+    bracketed = F.col("_u_auth").rlike(r"^\[[^\]]*\](:.*)?$")
+    staged = staged.withColumns({
+        "_u_host": F.lower(F.when(bracketed, F.regexp_extract("_u_auth", r"^(\[[^\]]*\])", 1))
+                           .otherwise(F.regexp_extract("_u_auth", r"^([^:]*)", 1))),
+        "_u_port": F.when(bracketed, F.regexp_extract("_u_auth", r"^\[[^\]]*\](.*)$", 1))
+                    .otherwise(F.regexp_extract("_u_auth", r"^[^:]*(.*)$", 1)),
+    })
+    digits = F.substring("_u_port", 2, 1 << 20)
+    port_value = F.when(digits.rlike("^[0-9]{1,9}$"), digits.try_cast("int"))
+    port_bad = F.col("_u_port").startswith(":") & ~F.coalesce(port_value.between(1, 65535), F.lit(False))
+    reason = (F.when(raw.isNull() | (F.col("_u_trim") == ""), F.lit("missing"))
+              .when(~F.col("_u_trim").rlike("(?i)^https?://"), F.lit("bad_scheme"))
+              .when(F.col("_u_host") == "", F.lit("bad_host"))
+              .when(_private_host(F.col("_u_host")), F.lit("private_host"))
+              .when(port_bad, F.lit("bad_port")))
+    staged = staged.withColumn("_u_reason", reason)
+    no_fragment = F.regexp_replace("_u_trim", "(?s)#.*$", "")
+    staged = staged.withColumn("_u_nofrag", no_fragment)
+    head = F.regexp_extract("_u_nofrag", r"(?s)^([A-Za-z]+://[^/?#]*)", 1)
+    tail = F.regexp_extract("_u_nofrag", r"(?s)^[A-Za-z]+://[^/?#]*(.*)$", 1)
+    staged = staged.withColumns({
+        url_out: F.when(F.col("_u_reason").isNull(), F.concat(F.lower(head), tail)),
+        reason_out: F.col("_u_reason"),
+    })
+    return staged.drop("_u_trim", "_u_auth", "_u_host", "_u_port", "_u_reason", "_u_nofrag")
 
 
 def _private_host(host: Column) -> Column:
@@ -56,37 +79,6 @@ def _private_host(host: Column) -> Column:
     return (host == "localhost") | (host == "[::1]") | (is_ipv4 & private_v4)
 
 
-def refusal_reason(raw: Column | str) -> Column:
-    """Why a raw URL may not be fetched, or NULL when it may.
-
-    The first that applies of: missing, bad_scheme, bad_host, private_host,
-    bad_port.
-    """
-    p = _parts(raw)
-    return (F.when(_col(raw).isNull() | (p["trimmed"] == ""), F.lit("missing"))
-            .when(~p["has_scheme"], F.lit("bad_scheme"))
-            .when(p["host"] == "", F.lit("bad_host"))
-            .when(_private_host(p["host"]), F.lit("private_host"))
-            .when(p["port_present"] & ~p["port_ok"], F.lit("bad_port")))
-
-
-def normalize_url(raw: Column | str) -> Column:
-    """Trimmed URL with lower-case scheme and host and no fragment.
-
-    Path and query keep their case.  Apply only to URLs whose refusal
-    reason is NULL.
-    """
-    no_fragment = F.regexp_replace(trim_white_space(raw), "(?s)#.*$", "")
-    head = F.regexp_extract(no_fragment, r"(?s)^([A-Za-z]+://[^/?#]*)", 1)
-    tail = F.regexp_extract(no_fragment, r"(?s)^[A-Za-z]+://[^/?#]*(.*)$", 1)
-    return F.concat(F.lower(head), tail)
-
-
-def valid_url(raw: Column | str) -> Column:
-    """The normalised URL when the raw URL may be fetched, else NULL."""
-    return F.when(refusal_reason(raw).isNull(), normalize_url(raw))
-
-
 def url_host(url: Column | str) -> Column:
     """Host of a normalised URL: after '://' up to '/', '?', '#' or ':'."""
     return F.lower(F.regexp_extract(_col(url), r"://([^/?#:]*)", 1))

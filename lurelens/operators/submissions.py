@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lurelens.functions.urls import normalize_url, refusal_reason, url_host
+from lurelens.functions.urls import check_urls, url_host
 from lurelens.operators import fetchlog
 
 
@@ -19,17 +19,12 @@ def validate_urls(submissions: DataFrame, url_col: str = "url") -> DataFrame:
     """One row per distinct raw URL string (NULL included): raw_url, url
     (normalised, or NULL when refused) and reason (NULL when accepted)."""
     raw = submissions.select(F.col(url_col).alias("raw_url")).distinct()
-    reason = refusal_reason("raw_url")
-    return raw.select("raw_url",
-                      F.when(reason.isNull(), normalize_url("raw_url")).alias("url"),
-                      reason.alias("reason"))
+    return check_urls(raw, "raw_url", "url", "reason").select("raw_url", "url", "reason")
 
 
 def with_valid_url(submissions: DataFrame, url_col: str = "url") -> DataFrame:
     """Replace the raw URL by its normalised form and add ``reason``."""
-    reason = refusal_reason(url_col)
-    return (submissions.withColumn("reason", reason)
-            .withColumn(url_col, F.when(F.col("reason").isNull(), normalize_url(url_col))))
+    return check_urls(submissions, url_col, url_col, "reason")
 
 
 def distinct_submissions(submissions: DataFrame) -> DataFrame:

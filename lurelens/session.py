@@ -68,3 +68,11 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return sorted(status.getPath().getName() for status in fs.listStatus(hpath))
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file at ``path``."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.create(hpath, True).close()
