@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lurelens.functions.text import WHITE_SPACE_CLASS
+from lurelens.functions.text import WHITE_SPACE_CHARS
 
-_TRIM = f"^[{WHITE_SPACE_CLASS}]+|[{WHITE_SPACE_CLASS}]+$"
 # An optional sign, digits, and an optional decimal point followed by digits.
 _NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
@@ -20,6 +19,6 @@ def cast_label(label: Column | str) -> Column:
     even under ANSI mode.
     """
     raw = F.col(label) if isinstance(label, str) else label
-    trimmed = F.regexp_replace(raw.cast("string"), _TRIM, "")
+    trimmed = F.trim(raw.cast("string"), F.lit(WHITE_SPACE_CHARS))
     integral = F.regexp_extract(trimmed, r"^([+-]?[0-9]+)", 1)
     return F.when(trimmed.rlike(_NUMBER), integral.try_cast("int"))

@@ -20,6 +20,10 @@ from lurelens.functions.lexicons import lexicon
 WHITE_SPACE_CLASS = (r"\u0009-\u000d\u001c-\u001f\u0020\u0085\u00a0\u1680"
                      r"\u2000-\u200a\u2028\u2029\u202f\u205f\u3000")
 WORD_PATTERN = "[^" + WHITE_SPACE_CLASS + "]+"
+# The same white space as literal characters, for trimming.
+WHITE_SPACE_CHARS = ("".join(chr(c) for c in range(0x09, 0x0E)) + "".join(chr(c) for c in range(0x1C, 0x20))
+                     + "\u0020\u0085\u00a0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B))
+                     + "\u2028\u2029\u202f\u205f\u3000")
 # Characters kept by cleaning: ASCII letters and digits, space, tab, line feed,
 # vertical tab, form feed and carriage return.
 CLEAN_PATTERN = r"[^a-z0-9 \t\n\x0B\f\r]"

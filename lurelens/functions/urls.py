@@ -11,9 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lurelens.functions.text import WHITE_SPACE_CLASS
+from lurelens.functions.text import WHITE_SPACE_CHARS
 
-_TRIM = f"^[{WHITE_SPACE_CLASS}]+|[{WHITE_SPACE_CLASS}]+$"
 _IPV4 = r"^([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})$"
 
 REASONS = ("missing", "bad_scheme", "bad_host", "private_host", "bad_port")
@@ -25,7 +24,44 @@ def _col(c: Column | str) -> Column:
 
 def trim_white_space(value: Column | str) -> Column:
     """Remove Unicode white space at both ends."""
-    return F.regexp_replace(_col(value), _TRIM, "")
+    return F.trim(_col(value), F.lit(WHITE_SPACE_CHARS))
+
+
+# One decimal octet of an IPv4 literal (1-3 digits, value 0-255).
+_OCTET = r"(?:[0-9]{1,2}|[01][0-9]{2}|2[0-4][0-9]|25[0-5])"
+# Ends the host part of an authority.
+_HOST_END = r"(?:[:/?#]|$)"
+# A port of at most nine digits with a value of 1-65535.
+_PORT = (r"(?=[0-9]{1,9}(?:[/?#]|$))0*"
+         r"(?:[1-9][0-9]{0,3}|[1-5][0-9]{4}|6[0-4][0-9]{3}|65[0-4][0-9]{2}|655[0-2][0-9]|6553[0-5])")
+_PRIVATE = (r"(?!(?:localhost|\[::1\])" + _HOST_END + ")"
+            r"(?!(?:127|0?10)\." + _OCTET + r"\." + _OCTET + r"\." + _OCTET + _HOST_END + ")"
+            r"(?!172\.(?:0?1[6-9]|0?2[0-9]|0?3[01])\." + _OCTET + r"\." + _OCTET + _HOST_END + ")"
+            r"(?!192\.168\." + _OCTET + r"\." + _OCTET + _HOST_END + ")"
+            r"(?!169\.254\." + _OCTET + r"\." + _OCTET + _HOST_END + ")")
+_BRACKETED_HOST = r"\[[^\]/?#]*\]"
+# The whole rule set of ``check_urls`` as one pattern over the trimmed URL.
+FETCHABLE_PATTERN = (r"(?is)^https?://" + _PRIVATE
+                     + r"(?:" + _BRACKETED_HOST + r"(?::" + _PORT + r")?"
+                     + r"|(?!" + _BRACKETED_HOST + r"(?::[^/?#]*)?(?:[/?#]|$))[^:/?#]+(?::" + _PORT + r")?)"
+                     + r"(?:[/?#].*)?$")
+
+
+def fetchable_url(raw: Column | str) -> Column:
+    """True when the raw URL may be fetched (``check_urls`` gives no reason).
+
+    A single pattern match, so it stays cheap when used as a filter.
+    """
+    return F.coalesce(trim_white_space(raw).rlike(FETCHABLE_PATTERN), F.lit(False))
+
+
+def normalize_url(raw: Column | str) -> Column:
+    """Trimmed URL with lower-case scheme and host and no fragment (apply to
+    fetchable URLs only)."""
+    no_fragment = F.regexp_replace(trim_white_space(raw), "(?s)#.*$", "")
+    head = F.regexp_extract(no_fragment, r"(?s)^([A-Za-z]+://[^/?#]*)", 1)
+    tail = F.regexp_extract(no_fragment, r"(?s)^[A-Za-z]+://[^/?#]*(.*)$", 1)
+    return F.concat(F.lower(head), tail)
 
 
 def check_urls(df: DataFrame, raw_col: str = "url", url_out: str = "url",

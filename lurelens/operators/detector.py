@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from lurelens.operators import metrics as M
 from lurelens.operators import vectorize as V
+from lurelens.operators.layout import spread
 from lurelens.operators.stages import TextFeaturizer
 
 LABEL = "label_index"
@@ -92,11 +93,6 @@ def score_texts(detector: PipelineModel, df: DataFrame) -> DataFrame:
     return scored.withColumn("verdict", M.verdict("prediction")).drop("prediction")
 
 
-def spread(df: DataFrame, partitions: int) -> DataFrame:
-    """Repartition only when the input has fewer splits than wanted."""
-    return df.repartition(partitions) if df.rdd.getNumPartitions() < partitions else df
-
-
 @dataclass
 class TrainingResult:
     detector: PipelineModel

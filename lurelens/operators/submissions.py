@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lurelens.functions.urls import check_urls, url_host
+from lurelens.functions.urls import check_urls, fetchable_url, normalize_url, url_host
 from lurelens.operators import fetchlog
 
 
@@ -46,8 +46,9 @@ def ingest_submissions(submissions: DataFrame) -> DataFrame:
 def valid_submissions(submissions: DataFrame) -> DataFrame:
     """(submission_id, url, submitted_at) of accepted requests; repeated
     deliveries are not yet removed."""
-    return (with_valid_url(submissions.select("submission_id", "url", "submitted_at"))
-            .filter(F.col("reason").isNull()).drop("reason"))
+    return (submissions.select("submission_id", "url", "submitted_at")
+            .filter(fetchable_url("url"))
+            .withColumn("url", normalize_url("url")))
 
 
 def submitted_url_stats(submissions: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from lurelens.operators.layout import spread
+
 LABELED_TEXTS = T.StructType([
     T.StructField("page_id", T.LongType()),
     T.StructField("text", T.StringType()),
@@ -71,9 +73,15 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table of the folder with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread_rows: bool = True) -> DataFrame:
+    """Read one Parquet table of the folder with its declared schema.
+
+    With ``spread_rows`` a table stored in fewer splits than the cluster has
+    cores is spread over all of them, since every job does CPU-heavy
+    per-row work (regular expressions, HTML parsing) right after the scan.
+    """
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    return spread(df) if spread_rows else df
 
 
 def labeled_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

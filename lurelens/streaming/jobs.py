@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from lurelens.functions.urls import check_urls
+from lurelens.functions.urls import check_urls, fetchable_url, normalize_url
 from lurelens.operators import fetchlog, keywords
 from lurelens.operators.detector import score_texts
 from lurelens.operators.snapshot import VersionedTable, newest_per_key
@@ -104,8 +104,9 @@ DISTINCT_URLS_SCHEMA = T.StructType([
 
 def distinct_urls_stream(submissions: DataFrame) -> DataFrame:
     """Running per-URL first submission time and request count."""
-    valid = check_urls(submissions.select("submission_id", "url", "submitted_at"), "url", "url", "reason") \
-        .filter(F.col("reason").isNull()).dropDuplicates(["submission_id"])
+    valid = submissions.select("submission_id", "url", "submitted_at") \
+        .filter(fetchable_url("url")).withColumn("url", normalize_url("url")) \
+        .dropDuplicates(["submission_id"])
     return valid.groupBy("url").agg(F.min("submitted_at").alias("first_submitted_at"),
                                     F.count(F.lit(1)).alias("submissions"))
 
