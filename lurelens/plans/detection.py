@@ -256,3 +256,31 @@ def vocabulary_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     coverage = F.when(F.col("tokens") > 0, F.col("in_vocab") / F.col("tokens"))
     return out.withColumn("coverage", coverage.cast("double"))
 
+
+
+# -- monitoring the detector on fetched pages -------------------------------
+
+def verdicts_by_host(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per host: current ok pages, pages the saved detector flags, and their
+    mean class-1 probability."""
+    from lurelens.functions.urls import url_host
+    model, _ = saved_detector(spark, tables_dir)
+    pages = fetchlog.ok_pages(tables.page_fetches(spark, tables_dir))
+    scored = D.score_texts(model, pages).withColumn("host", url_host("url"))
+    return scored.groupBy("host").agg(
+        F.count(F.lit(1)).alias("pages"),
+        F.sum(F.col("verdict").cast("long")).alias("flagged_pages"),
+        F.avg("probability").alias("mean_probability"))
+
+
+def detector_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per fetch day: ok fetches, the share the saved detector flags and the
+    mean class-1 probability, to watch the detector against new pages."""
+    model, _ = saved_detector(spark, tables_dir)
+    fetched = fetchlog.fetch_texts(tables.page_fetches(spark, tables_dir), ("fetched_at",)) \
+        .filter(F.col("status") == "ok").select("fetched_at", "text")
+    scored = D.score_texts(model, fetched).withColumn("day", F.to_date("fetched_at"))
+    return scored.groupBy("day").agg(
+        F.count(F.lit(1)).alias("pages"),
+        F.avg(F.col("verdict").cast("double")).alias("flagged_share"),
+        F.avg("probability").alias("mean_probability"))
