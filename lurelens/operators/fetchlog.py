@@ -1,11 +1,12 @@
 """Steps over a log of HTTP fetches (fetch_id, url, fetched_at, status_code,
 content_type, body, error, elapsed_ms, ...).
 
-Repeated log rows share a fetch_id and are identical.  Deduplication runs
-as a hash shuffle on fetch_id, which also spreads the rows evenly before the
-HTML parser runs; "latest fetch per URL" is an aggregation whose map side
-keeps one row per URL and partition, so a URL fetched very often (a hot
-flash-sale page) never piles up in one task.
+Repeated log rows share a fetch_id and are identical.  Pages are parsed
+where they are read and only the small per-fetch result is deduplicated (a
+hash shuffle on fetch_id), so page bodies are not shuffled for that.
+"Latest fetch per URL" is an aggregation whose map side keeps one row per
+URL and partition, so a URL fetched very often (a hot flash-sale page) never
+piles up in one task, and only the winning bodies are parsed.
 """
 
 from __future__ import annotations
@@ -48,9 +49,13 @@ def with_page_text(df: DataFrame, out_col: str = "text") -> DataFrame:
 
 
 def text_gate(fetches: DataFrame) -> DataFrame:
-    """(fetch_id, status): 'ok' when the accepted body has visible text."""
-    rows = distinct_fetches(fetches.select("fetch_id", "status_code", "body"))
-    return with_page_text(rows).select("fetch_id", "status")
+    """(fetch_id, status): 'ok' when the accepted body has visible text.
+
+    Pages are parsed where they are read and only the small result is
+    deduplicated, so page bodies are never shuffled.
+    """
+    rows = fetches.select("fetch_id", "status_code", "body")
+    return distinct_fetches(with_page_text(rows).select("fetch_id", "status"))
 
 
 def decode_page_body(fetches: DataFrame) -> DataFrame:
@@ -62,15 +67,15 @@ def decode_page_body(fetches: DataFrame) -> DataFrame:
 
 def html_to_text(fetches: DataFrame) -> DataFrame:
     """(fetch_id, text) for every fetch with a body, whatever its status."""
-    rows = distinct_fetches(fetches.select("fetch_id", "body").filter(F.col("body").isNotNull()))
-    return rows.select("fetch_id", page_text("body").alias("text"))
+    rows = fetches.select("fetch_id", "body").filter(F.col("body").isNotNull())
+    return distinct_fetches(rows.select("fetch_id", page_text("body").alias("text")))
 
 
 def fetch_texts(fetches: DataFrame, columns: tuple[str, ...] = ("url", "fetched_at")) -> DataFrame:
     """One row per fetch: fetch_id, the given columns, status_code, status and
     text (visible text of status-200 bodies, else NULL)."""
-    rows = distinct_fetches(fetches.select("fetch_id", *columns, "status_code", "body"))
-    return with_page_text(rows).drop("body")
+    rows = fetches.select("fetch_id", *columns, "status_code", "body")
+    return distinct_fetches(with_page_text(rows).drop("body"))
 
 
 def latest_fetches(fetches: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
@@ -111,9 +116,9 @@ def ok_pages(fetches: DataFrame) -> DataFrame:
 def fetch_health_by_host(fetches: DataFrame) -> DataFrame:
     """Per host: attempts, ok, HTTP errors, transport errors, empty pages and
     mean response time.  The four outcome counts add up to attempts."""
-    rows = distinct_fetches(fetches.select("fetch_id", "url", "status_code", "body", "elapsed_ms"))
-    outcome = with_page_text(rows).select(
-        url_host("url").alias("host"), "status_code", "status", "elapsed_ms")
+    rows = fetches.select("fetch_id", "url", "status_code", "body", "elapsed_ms")
+    outcome = distinct_fetches(with_page_text(rows).select(
+        "fetch_id", url_host("url").alias("host"), "status_code", "status", "elapsed_ms"))
     code = F.col("status_code")
 
     def count_if(cond: Column) -> Column:
