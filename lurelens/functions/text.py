@@ -14,16 +14,15 @@ from pyspark.sql import functions as F
 
 from lurelens.functions.lexicons import lexicon
 
-# The white-space code points that separate words (the set Python's
-# ``str.split()`` uses): U+0009-000D, U+001C-001F, U+0020, U+0085, U+00A0,
-# U+1680, U+2000-200A, U+2028, U+2029, U+202F, U+205F and U+3000.
-WHITE_SPACE_CLASS = (r"\u0009-\u000d\u001c-\u001f\u0020\u0085\u00a0\u1680"
-                     r"\u2000-\u200a\u2028\u2029\u202f\u205f\u3000")
-WORD_PATTERN = "[^" + WHITE_SPACE_CLASS + "]+"
-# The same white space as literal characters, for trimming.
+# The white space that separates words: the code points Python's
+# ``str.split()`` splits on (U+0009-000D, U+001C-001F, U+0020, U+0085,
+# U+00A0, U+1680, U+2000-200A, U+2028, U+2029, U+202F, U+205F, U+3000).
 WHITE_SPACE_CHARS = ("".join(chr(c) for c in range(0x09, 0x0E)) + "".join(chr(c) for c in range(0x1C, 0x20))
                      + "\u0020\u0085\u00a0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B))
                      + "\u2028\u2029\u202f\u205f\u3000")
+# Runs of anything else, written with the White_Space property (the same
+# set plus U+001C-001F), which the regex engine tests much faster.
+WORD_PATTERN = r"[^\p{IsWhite_Space}\x1c-\x1f]+"
 # Characters kept by cleaning: ASCII letters and digits, space, tab, line feed,
 # vertical tab, form feed and carriage return.
 CLEAN_PATTERN = r"[^a-z0-9 \t\n\x0B\f\r]"

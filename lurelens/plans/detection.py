@@ -63,13 +63,20 @@ def detector_dir(spark: SparkSession, tables_dir: str) -> str:
     return f"{work_dir(spark)}/detector-{_fingerprint(corpus)}"
 
 
+_LOADED: dict[tuple[str, str], PipelineModel] = {}
+
+
 def saved_detector(spark: SparkSession, tables_dir: str) -> tuple[PipelineModel, str]:
     """(detector, folder): the saved detector for this input, trained first
-    if it does not exist yet."""
+    if it does not exist yet.  A detector loaded once stays loaded for the
+    rest of the application."""
     folder = detector_dir(spark, tables_dir)
-    if not file_exists(spark, f"{folder}/{_DONE}"):
-        train_and_save(spark, tables.labeled_texts(spark, tables_dir), folder)
-    return PipelineModel.load(f"{folder}/model"), folder
+    key = (spark.sparkContext.applicationId, folder)
+    if key not in _LOADED:
+        if not file_exists(spark, f"{folder}/{_DONE}"):
+            train_and_save(spark, tables.labeled_texts(spark, tables_dir), folder)
+        _LOADED[key] = PipelineModel.load(f"{folder}/model")
+    return _LOADED[key], folder
 
 
 def test_side(spark: SparkSession, folder: str) -> DataFrame:

@@ -112,3 +112,11 @@ def test_null_text_behaves_like_empty_except_cleaning(spark):
     df = spark.createDataFrame([(None,)], "text string")
     row = df.withColumns(text_feature_columns("text")).first()
     assert row.text_cleaned is None and row.words_array == [] and row.caps_ratio == 0.0
+
+
+def test_word_separators_are_exactly_python_white_space(spark):
+    candidates = [chr(c) for c in range(0x3100) if chr(c).isspace()] + ["​", "᠎", "­", "x", "﻿"]
+    df = spark.createDataFrame([(i, "a" + c + "b") for i, c in enumerate(candidates)], "i int, text string")
+    got = {r.i: r.n for r in df.select("i", word_count("text").alias("n")).collect()}
+    for i, c in enumerate(candidates):
+        assert got[i] == (2 if c.isspace() else 1), hex(ord(c))
