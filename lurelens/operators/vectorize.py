@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.ml.feature import CountVectorizerModel, IDF, IDFModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -82,14 +82,22 @@ def assembler(tfidf_col: str = "tfidf_features", output_col: str = "features") -
     return VectorAssembler(inputCols=[tfidf_col, *STYLE_FEATURES], outputCol=output_col)
 
 
-def nonzero_entries(vector: Column | str) -> tuple[Column, Column]:
-    """(indices, values) of the non-zero entries of an ML vector column."""
-    dense = vector_to_array(F.col(vector) if isinstance(vector, str) else vector)
-    indices = F.filter(F.sequence(F.lit(0), F.size(dense) - 1), lambda i: dense[i] != 0.0)
-    indices = F.when(F.size(dense) > 0, indices).otherwise(F.array().cast("array<int>"))
-    values = F.transform(indices, lambda i: dense[i])
-    return indices.cast(T.ArrayType(T.IntegerType())), values.cast(T.ArrayType(T.DoubleType()))
+def with_nonzero_entries(df: DataFrame, vector_col: str, size: int, indices_out: str = "indices",
+                         values_out: str = "values") -> DataFrame:
+    """Add the indices (ascending) and values of the non-zero entries of an
+    ML vector column of known ``size``.
 
-
-def vector_size(vector: Column | str) -> Column:
-    return F.size(vector_to_array(F.col(vector) if isinstance(vector, str) else vector)).cast("int")
+    The vector is turned into an array once per row and zipped with its
+    positions, so no per-entry work repeats the conversion.
+    """
+    if size <= 0:
+        return df.withColumns({indices_out: F.array().cast("array<int>"),
+                               values_out: F.array().cast("array<double>")})
+    dense = vector_to_array(F.col(vector_col))
+    positions = F.sequence(F.lit(0), F.lit(size - 1))
+    pairs = F.filter(F.arrays_zip(positions.alias("i"), dense.alias("v")), lambda p: p["v"] != 0.0)
+    staged = df.withColumn("_nonzero", pairs)
+    return staged.withColumns({
+        indices_out: F.transform("_nonzero", lambda p: p["i"]).cast(T.ArrayType(T.IntegerType())),
+        values_out: F.transform("_nonzero", lambda p: p["v"]).cast(T.ArrayType(T.DoubleType())),
+    }).drop("_nonzero")

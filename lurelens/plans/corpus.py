@@ -8,6 +8,7 @@ shared work folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lurelens.functions import text as TF
 from lurelens.functions.labels import cast_label as cast_label_expr
@@ -167,9 +168,9 @@ def _vector_stages(spark: SparkSession, tables_dir: str):
 def term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = featurized_training_rows(spark, tables_dir)
     terms = vectorize.vocabulary_terms(vectorize.fit_vocabulary(rows))
-    counts = vectorize.count_vectorizer(terms).transform(rows)
-    indices, values = vectorize.nonzero_entries("word_counts")
-    return counts.select("page_id", indices.alias("indices"), values.alias("counts"))
+    counts = vectorize.count_vectorizer(terms).transform(rows).select("page_id", "word_counts")
+    return vectorize.with_nonzero_entries(counts, "word_counts", len(terms), "indices", "counts") \
+        .select("page_id", "indices", "counts")
 
 
 def fit_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -178,15 +179,16 @@ def fit_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tfidf(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows, _, counter, idf = _vector_stages(spark, tables_dir)
-    weighted = idf.transform(counter.transform(rows))
-    indices, values = vectorize.nonzero_entries("tfidf_features")
-    return weighted.select("page_id", indices.alias("indices"), values.alias("values"))
+    rows, terms, counter, idf = _vector_stages(spark, tables_dir)
+    weighted = idf.transform(counter.transform(rows)).select("page_id", "tfidf_features")
+    return vectorize.with_nonzero_entries(weighted, "tfidf_features", len(terms)) \
+        .select("page_id", "indices", "values")
 
 
 def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows, _, counter, idf = _vector_stages(spark, tables_dir)
-    assembled = vectorize.assembler().transform(idf.transform(counter.transform(rows)))
-    indices, values = vectorize.nonzero_entries("features")
-    return assembled.select("page_id", vectorize.vector_size("features").alias("size"),
-                            indices.alias("indices"), values.alias("values"))
+    rows, terms, counter, idf = _vector_stages(spark, tables_dir)
+    size = len(terms) + len(vectorize.STYLE_FEATURES)
+    assembled = vectorize.assembler().transform(idf.transform(counter.transform(rows))) \
+        .select("page_id", "features")
+    return vectorize.with_nonzero_entries(assembled, "features", size) \
+        .select("page_id", F.lit(size).alias("size"), "indices", "values")

@@ -240,12 +240,15 @@ def page_top_terms(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFram
     counter, idf = features.stages[1], features.stages[2]
     pages = D.featurize(fetchlog.ok_pages(tables.page_fetches(spark, tables_dir)))
     weighted = idf.transform(counter.transform(pages.select("url", "words_array")))
-    dense = vector_to_array(F.col("tfidf_features"))
-    terms = F.array(*[F.lit(t) for t in features.terms]) if features.terms else F.array().cast("array<string>")
-    entries = F.transform(F.sequence(F.lit(0), F.greatest(F.size(dense) - 1, F.lit(0))),
-                          lambda i: F.struct((-dense[i]).alias("neg"), terms[i].alias("term"),
-                                             dense[i].alias("tfidf")))
-    top = F.slice(F.sort_array(F.filter(entries, lambda e: e["tfidf"] > 0)), 1, k)
+    if not features.terms:
+        return spark.createDataFrame([], "url string, rank int, term string, tfidf double")
+    terms = F.array(*[F.lit(t) for t in features.terms])
+    pairs = F.arrays_zip(terms.alias("term"), vector_to_array(F.col("tfidf_features")).alias("tfidf"))
+    # Sorting (-weight, term) ascending ranks by weight, then by term.
+    keyed = F.transform(F.filter(pairs, lambda p: p["tfidf"] > 0),
+                        lambda p: F.struct((-p["tfidf"]).alias("neg"), p["term"].alias("term"),
+                                           p["tfidf"].alias("tfidf")))
+    top = F.slice(F.sort_array(keyed), 1, k)
     ranked = weighted.select("url", F.posexplode(top).alias("pos", "e"))
     return ranked.select("url", (F.col("pos") + 1).cast("int").alias("rank"),
                          F.col("e.term").alias("term"), F.col("e.tfidf").alias("tfidf"))

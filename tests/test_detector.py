@@ -28,13 +28,12 @@ def test_tfidf_hand_example(spark):
     idf = V.fit_idf(counter.transform(rows))
     table = {r.term: r for r in V.idf_table(spark, terms, idf).collect()}
     assert table["c"].idf == pytest.approx(math.log(5 / 3)) and table["a"].idf == pytest.approx(math.log(5 / 4))
-    weighted = idf.transform(counter.transform(rows))
-    idx, vals = V.nonzero_entries("tfidf_features")
-    first = weighted.filter("page_id = 0").select(idx.alias("i"), vals.alias("v")).first()
-    assert first.i == [0, 1, 2]
-    assert first.v == pytest.approx([0.510826, 0.446287, 0.510826], abs=1e-6)
-    empty = weighted.filter("page_id = 3").select(idx.alias("i"), vals.alias("v")).first()
-    assert empty.i == [] and empty.v == []
+    weighted = V.with_nonzero_entries(idf.transform(counter.transform(rows)), "tfidf_features", len(terms))
+    first = weighted.filter("page_id = 0").first()
+    assert first.indices == [0, 1, 2]
+    assert first["values"] == pytest.approx([0.510826, 0.446287, 0.510826], abs=1e-6)
+    empty = weighted.filter("page_id = 3").first()
+    assert empty.indices == [] and empty["values"] == []
 
 
 def test_vocabulary_ignores_partitioning(spark):
