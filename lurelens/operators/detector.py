@@ -146,6 +146,8 @@ def train_detector(training_rows: DataFrame, text_col: str = "text", split_col:
                 .select("model", "accuracy", "auroc", "is_best")
             # Two rows, one per model.
             rows = table.collect()
+            if not rows:
+                raise ValueError("the test side of the split is empty; no model can be chosen")
             best = next(r.model for r in rows if r.is_best)
             metrics = spark.createDataFrame(
                 [(r.model, r.accuracy, r.auroc, r.is_best, int(sizes.train_rows or 0),

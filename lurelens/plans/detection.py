@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -192,28 +193,33 @@ RESULTS_SCHEMA = T.StructType([
 ])
 
 
-def rescore_into(table: VersionedTable, current: DataFrame, model: PipelineModel, outputs: DataFrame,
+def rescore_into(table: VersionedTable, latest: DataFrame, model: PipelineModel, outputs: DataFrame,
                  model_version: str = DEFAULT_MODEL_VERSION) -> bool:
-    """Upsert verdicts for the current pages into ``table`` by url.
+    """Upsert verdicts for every URL's latest fetch into ``table`` by url.
 
-    Only URLs whose fetch changed, or all of them when the model changed,
-    are scored again.  Returns False (and writes nothing) when no row
-    changes.
+    ``latest`` holds url, fetch_id, fetched_at, status_code and body of each
+    URL's latest fetch.  Only URLs whose fetch changed -- or all of them when
+    the model changed -- are parsed and scored again.  Returns False, and
+    writes nothing, when no row changes.
     """
     existing = table.read()
     key = existing.select("url", F.col("fetch_id").alias("_old_fetch"), F.col("model_id").alias("_old_model"))
-    probe = current.join(key, "url", "left")
     stale = F.col("_old_fetch").isNull() | (F.col("_old_fetch") != F.col("fetch_id")) \
         | (F.col("_old_model") != F.lit(model.uid))
-    changed = probe.filter(stale).drop("_old_fetch", "_old_model")
-    if changed.limit(1).count() == 0:
-        return False
-    judged = with_sentiment(verdicts_for_pages(model, changed), outputs, model_version) \
-        .withColumn("model_id", F.lit(model.uid))
-    columns = RESULTS_SCHEMA.fieldNames()
-    kept = existing.join(changed.select("url"), "url", "left_anti")
-    table.commit(kept.select(*columns).unionByName(judged.select(*columns)), next_version(table))
-    return True
+    changed = latest.join(key, "url", "left").filter(stale).drop("_old_fetch", "_old_model") \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if changed.isEmpty():
+            return False
+        pages = fetchlog.with_page_text(changed).drop("body")
+        judged = with_sentiment(verdicts_for_pages(model, pages), outputs, model_version) \
+            .withColumn("model_id", F.lit(model.uid))
+        columns = RESULTS_SCHEMA.fieldNames()
+        kept = existing.join(changed.select("url"), "url", "left_anti")
+        table.commit(kept.select(*columns).unionByName(judged.select(*columns)), next_version(table))
+        return True
+    finally:
+        changed.unpersist()
 
 
 def rescore_snapshot(spark: SparkSession, tables_dir: str, table_path: str | None = None,
@@ -222,8 +228,9 @@ def rescore_snapshot(spark: SparkSession, tables_dir: str, table_path: str | Non
     upsert the verdicts into a results table keyed by url."""
     model, folder = saved_detector(spark, tables_dir)
     table = VersionedTable(spark, table_path or f"{folder}/page_verdicts", RESULTS_SCHEMA)
-    current = fetchlog.current_pages(tables.page_fetches(spark, tables_dir))
-    rescore_into(table, current, model, tables.sentiment_outputs(spark, tables_dir), model_version)
+    latest = fetchlog.latest_fetches(tables.page_fetches(spark, tables_dir),
+                                     ("fetch_id", "fetched_at", "status_code", "body"))
+    rescore_into(table, latest, model, tables.sentiment_outputs(spark, tables_dir), model_version)
     return table.read().select("url", "fetch_id", "fetched_at", "status", "verdict", "sentiment")
 
 

@@ -106,3 +106,27 @@ def test_answer_submissions_marks_invalid_and_unknown(spark):
            for r in jobs.answer_submissions(subs, results).collect()}
     assert got == {1: ("https://a.example/x", "ok", True, "Positive"), 2: (None, "invalid", None, None),
                    3: ("https://new.example/", "failed", None, None)}
+
+
+def test_rescore_upsert_only_changes_what_changed(spark, fetch_df, tmp_path):
+    from lurelens.operators import detector as D
+    from lurelens.operators import split
+    from lurelens.plans.detection import RESULTS_SCHEMA, rescore_into
+    # Made-up training texts for a tiny detector.
+    rows = [(i, (f"hurry only {i} left" if i % 2 else f"plain cotton shirt {i}"), i % 2) for i in range(40)]
+    train = split.hash_split(spark.createDataFrame(rows, "page_id long, text string, label_index int"))
+    model = D.train_detector(train, num_trees=3, partitions=2).detector
+    outputs = spark.createDataFrame([(4, "seqcls-2026.01", [0.1, 0.9], 5)],
+                                    "fetch_id long, model_version string, logits array<float>, input_tokens int")
+    table = VersionedTable(spark, str(tmp_path / "verdicts"), RESULTS_SCHEMA)
+    first = fetch_df.filter("fetch_id <= 5")
+    latest = fetchlog.latest_fetches(first, ("fetch_id", "fetched_at", "status_code", "body"))
+    assert rescore_into(table, latest, model, outputs)
+    assert not rescore_into(table, latest, model, outputs)
+    assert table.versions() == [0]
+    everything = fetchlog.latest_fetches(fetch_df, ("fetch_id", "fetched_at", "status_code", "body"))
+    assert rescore_into(table, everything, model, outputs)
+    got = {r.url: (r.fetch_id, r.status, r.sentiment) for r in table.read().collect()}
+    assert got["https://b.example/y"] == (4, "ok", "Positive")
+    assert got["https://c.example/z"] == (5, "failed", None)
+    assert got["https://d.example/"] == (7, "failed", None)
