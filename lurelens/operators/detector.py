@@ -8,6 +8,7 @@ Python -- however many rows are scored.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -33,6 +34,7 @@ class FeatureStages:
 
     stages: list
     terms: list[str]
+    vocabulary: V.Vocabulary | None = None
 
     @property
     def featurizer(self) -> TextFeaturizer:
@@ -65,13 +67,12 @@ def featurize(df: DataFrame, text_col: str = "text", lexicon: str = "default") -
 def fit_feature_stages(featurized: DataFrame, text_col: str = "text", lexicon: str = "default",
                        vocab_size: int = V.DEFAULT_VOCAB_SIZE,
                        min_df: int = V.DEFAULT_MIN_DF) -> FeatureStages:
-    """Fit vocabulary and IDF on an already featurized table."""
-    terms = V.vocabulary_terms(V.fit_vocabulary(featurized, vocab_size=vocab_size, min_df=min_df),
-                               limit=vocab_size)
-    counter = V.count_vectorizer(terms)
-    idf = V.fit_idf(counter.transform(featurized))
-    return FeatureStages([TextFeaturizer(inputCol=text_col, lexicon=lexicon), counter, idf,
-                          V.assembler()], terms)
+    """Fit vocabulary and IDF weights on an already featurized table, in one
+    pass over it."""
+    vocabulary = V.choose_vocabulary(featurized, vocab_size=vocab_size, min_df=min_df)
+    stages = [TextFeaturizer(inputCol=text_col, lexicon=lexicon), V.count_vectorizer(vocabulary.terms),
+              V.idf_scaler(vocabulary), V.assembler()]
+    return FeatureStages(stages, vocabulary.terms, vocabulary)
 
 
 def class_one_probability(col: str = "probability"):
@@ -112,54 +113,56 @@ def train_detector(training_rows: DataFrame, text_col: str = "text", split_col:
     train side only (``'train'``).  Returns the detector (feature stages and
     the winning classifier) and a metrics table with one row per model:
     model, accuracy, auroc, is_best, train_rows, test_rows.
+
+    The texts are read twice -- once to choose the vocabulary and count
+    document frequencies, once to build the feature vectors -- and only the
+    compact feature vectors are kept for the iterative fits.
     """
     spark = training_rows.sparkSession
     n = partitions or max(10, spark.sparkContext.defaultParallelism)
-    base = spread(training_rows, n)
-    featurized = featurize(base, text_col, lexicon).select(
-        *[c for c in training_rows.columns if c not in (text_col,)], text_col,
-        "words_array", *V.STYLE_FEATURES)
-    featurized = featurized.persist(StorageLevel.MEMORY_AND_DISK)
+    featurized = featurize(spread(training_rows, n), text_col, lexicon)
+    fit_on = featurized if fit_features_on == "all" else featurized.filter(F.col(split_col) == "train")
+    features = fit_feature_stages(fit_on, text_col, lexicon, vocab_size, min_df)
+    counter, idf, assembler = features.stages[1:4]
+    assembled = assembler.transform(idf.transform(counter.transform(featurized)))
+    assembled = assembled.select(*[c for c in training_rows.columns if c != text_col], FEATURES)
+    assembled = assembled.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        fit_on = featurized if fit_features_on == "all" else featurized.filter(F.col(split_col) == "train")
-        features = fit_feature_stages(fit_on, text_col, lexicon, vocab_size, min_df)
-        counter, idf, assembler = features.stages[1:4]
-        assembled = assembler.transform(idf.transform(counter.transform(featurized)))
-        assembled = assembled.select(*[c for c in training_rows.columns if c != text_col], FEATURES)
-        assembled = assembled.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            train = assembled.filter(F.col(split_col) == "train")
-            test = assembled.filter(F.col(split_col) == "test")
-            fitted = {M.LOGISTIC: logistic_regression(max_iter).fit(train),
-                      M.FOREST: random_forest(num_trees, max_depth, seed).fit(train)}
-            scored = None
-            for name, model in fitted.items():
-                part = predict(model, test).select(F.lit(name).alias("model"), F.col(LABEL).alias("label"),
-                                                   F.col("probability").alias("score"), "prediction")
-                scored = part if scored is None else scored.unionByName(part)
-            acc = M.accuracy(scored, ["model"]).drop("rows")
-            area = M.auroc(scored, ["model"])
-            sizes = assembled.groupBy().agg(
-                F.sum((F.col(split_col) == "train").cast("long")).alias("train_rows"),
-                F.sum((F.col(split_col) == "test").cast("long")).alias("test_rows")).first()
-            table = M.choose_best(acc.join(area, "model", "left"), []) \
-                .select("model", "accuracy", "auroc", "is_best")
-            # Two rows, one per model.
-            rows = table.collect()
-            if not rows:
-                raise ValueError("the test side of the split is empty; no model can be chosen")
-            best = next(r.model for r in rows if r.is_best)
-            metrics = spark.createDataFrame(
-                [(r.model, r.accuracy, r.auroc, r.is_best, int(sizes.train_rows or 0),
-                  int(sizes.test_rows or 0)) for r in rows],
-                "model string, accuracy double, auroc double, is_best boolean, "
-                "train_rows bigint, test_rows bigint")
-            detector = PipelineModel(stages=[*features.stages, fitted[best]])
-            return TrainingResult(detector, metrics, best)
-        finally:
-            assembled.unpersist()
+        train = assembled.filter(F.col(split_col) == "train")
+        test = assembled.filter(F.col(split_col) == "test")
+        # The two fits are independent; submitting them together lets their
+        # jobs share the cluster instead of running one after the other.
+        estimators = {M.LOGISTIC: logistic_regression(max_iter),
+                      M.FOREST: random_forest(num_trees, max_depth, seed)}
+        with ThreadPoolExecutor(max_workers=len(estimators)) as pool:
+            futures = {name: pool.submit(est.fit, train) for name, est in estimators.items()}
+            fitted = {name: future.result() for name, future in futures.items()}
+        scored = None
+        for name, model in fitted.items():
+            part = predict(model, test).select(F.lit(name).alias("model"), F.col(LABEL).alias("label"),
+                                               F.col("probability").alias("score"), "prediction")
+            scored = part if scored is None else scored.unionByName(part)
+        acc = M.accuracy(scored, ["model"]).drop("rows")
+        area = M.auroc(scored, ["model"])
+        sizes = assembled.groupBy().agg(
+            F.sum((F.col(split_col) == "train").cast("long")).alias("train_rows"),
+            F.sum((F.col(split_col) == "test").cast("long")).alias("test_rows")).first()
+        table = M.choose_best(acc.join(area, "model", "left"), []) \
+            .select("model", "accuracy", "auroc", "is_best")
+        # Two rows, one per model.
+        rows = table.collect()
+        if not rows:
+            raise ValueError("the test side of the split is empty; no model can be chosen")
+        best = next(r.model for r in rows if r.is_best)
+        metrics = spark.createDataFrame(
+            [(r.model, r.accuracy, r.auroc, r.is_best, int(sizes.train_rows or 0),
+              int(sizes.test_rows or 0)) for r in rows],
+            "model string, accuracy double, auroc double, is_best boolean, "
+            "train_rows bigint, test_rows bigint")
+        detector = PipelineModel(stages=[*features.stages, fitted[best]])
+        return TrainingResult(detector, metrics, best)
     finally:
-        featurized.unpersist()
+        assembled.unpersist()
 
 
 def classifier_of(detector: PipelineModel):

@@ -2,14 +2,20 @@
 
 The vocabulary is chosen with a plain aggregation (each partition combines
 its own counts before the shuffle) and a bounded top-k, with ties broken by
-term so the result never depends on partitioning.  Only the chosen terms --
-at most ``vocab_size`` strings -- reach the driver; counting and weighting
-then run as MLlib model transforms, row by row with no shuffle.
+term so the result never depends on partitioning.  The same pass counts the
+documents and each term's document frequency, so the IDF weights need no
+second pass over the corpus.  Only the chosen terms -- at most
+``vocab_size`` of them -- reach the driver; counting and weighting then run
+as MLlib model transforms, row by row with no shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import CountVectorizerModel, IDF, IDFModel, VectorAssembler
+import math
+from dataclasses import dataclass
+
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, VectorAssembler
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,13 +27,17 @@ STYLE_FEATURES = ("urgency_score", "scarcity_score", "social_proof_score",
                   "text_length", "caps_ratio")
 
 
-def term_statistics(df: DataFrame, tokens_col: str = "words_array") -> DataFrame:
+def term_statistics(df: DataFrame, tokens_col: str = "words_array",
+                    extra: DataFrame | None = None) -> DataFrame:
     """(term, total occurrences, documents containing it) over all rows."""
     occurrences = df.select(F.explode(tokens_col).alias("term"),
                             F.lit(1).alias("occ"), F.lit(0).alias("doc"))
     presence = df.select(F.explode(F.array_distinct(tokens_col)).alias("term"),
                          F.lit(0).alias("occ"), F.lit(1).alias("doc"))
-    return (occurrences.unionByName(presence)
+    rows = occurrences.unionByName(presence)
+    if extra is not None:
+        rows = rows.unionByName(extra)
+    return (rows
             .groupBy("term")
             .agg(F.sum("occ").cast("long").alias("total"), F.sum("doc").cast("long").alias("doc_freq")))
 
@@ -50,31 +60,56 @@ def fit_vocabulary(df: DataFrame, tokens_col: str = "words_array",
                          "term", "total", "doc_freq")
 
 
-def vocabulary_terms(vocabulary: DataFrame, limit: int = DEFAULT_VOCAB_SIZE) -> list[str]:
-    """The vocabulary as an ordered list (bounded by ``limit``)."""
-    rows = vocabulary.orderBy("term_index").limit(limit).select("term").collect()
-    return [r.term for r in rows]
+@dataclass
+class Vocabulary:
+    """Chosen terms in index order, their document frequencies, and the
+    number of documents they were counted over."""
 
+    terms: list[str]
+    doc_freq: list[int]
+    documents: int
+
+    def idf(self) -> list[float]:
+        """ln((documents + 1) / (doc_freq + 1)) per term."""
+        return [math.log((self.documents + 1.0) / (df + 1.0)) for df in self.doc_freq]
 
-def count_vectorizer(terms: list[str], input_col: str = "words_array",
-                     output_col: str = "word_counts") -> CountVectorizerModel:
-    """A fitted term counter for a fixed vocabulary."""
-    return CountVectorizerModel.from_vocabulary(terms, inputCol=input_col, outputCol=output_col)
 
+def choose_vocabulary(df: DataFrame, tokens_col: str = "words_array",
+                      vocab_size: int = DEFAULT_VOCAB_SIZE, min_df: int = DEFAULT_MIN_DF) -> Vocabulary:
+    """Fit the vocabulary and count documents in one aggregation.
+
+    A marker row per document (with a NULL term) rides along with the term
+    rows, so the document count comes out of the same shuffle; at most
+    ``vocab_size + 1`` rows are collected.
+    """
+    marker = df.select(F.lit(None).cast("string").alias("term"), F.lit(0).alias("occ"), F.lit(1).alias("doc"))
+    stats = term_statistics(df, tokens_col, extra=marker)
+    chosen = (stats.filter(F.col("term").isNull() | (F.col("doc_freq") >= min_df))
+              .orderBy(F.col("term").isNotNull(), F.desc("total"), F.asc("term"))
+              .limit(vocab_size + 1).collect())
+    documents = next((int(r.doc_freq) for r in chosen if r.term is None), 0)
+    kept = [r for r in chosen if r.term is not None][:vocab_size]
+    return Vocabulary([r.term for r in kept], [int(r.doc_freq) for r in kept], documents)
 
-def fit_idf(counts: DataFrame, input_col: str = "word_counts",
-            output_col: str = "tfidf_features") -> IDFModel:
-    """IDF weights ln((N + 1) / (df + 1)) over every row, empty ones included."""
-    return IDF(inputCol=input_col, outputCol=output_col, minDocFreq=0).fit(counts)
 
+def idf_scaler(vocabulary: Vocabulary, input_col: str = "word_counts",
+               output_col: str = "tfidf_features") -> ElementwiseProduct:
+    """Multiplies term counts by their IDF weights (no normalisation)."""
+    return ElementwiseProduct(scalingVec=Vectors.dense(vocabulary.idf()), inputCol=input_col,
+                              outputCol=output_col)
 
-def idf_table(spark: SparkSession, terms: list[str], idf_model: IDFModel) -> DataFrame:
-    """(term_index, term, doc_freq, idf) for a fitted IDF model."""
-    weights = idf_model.idf.toArray().tolist()
-    doc_freq = list(idf_model.docFreq)
-    rows = [(i, t, int(doc_freq[i]), float(weights[i])) for i, t in enumerate(terms)]
-    schema = "term_index int, term string, doc_freq bigint, idf double"
-    return spark.createDataFrame(rows, schema)
+
+def vocabulary_table(spark: SparkSession, vocabulary: Vocabulary) -> DataFrame:
+    """(term_index, term, doc_freq, idf) of a chosen vocabulary."""
+    rows = [(i, t, df, w) for i, (t, df, w) in
+            enumerate(zip(vocabulary.terms, vocabulary.doc_freq, vocabulary.idf()))]
+    return spark.createDataFrame(rows, "term_index int, term string, doc_freq bigint, idf double")
+
+
+def count_vectorizer(terms: list[str], input_col: str = "words_array",
+                     output_col: str = "word_counts") -> CountVectorizerModel:
+    """A fitted term counter for a fixed vocabulary."""
+    return CountVectorizerModel.from_vocabulary(terms, inputCol=input_col, outputCol=output_col)
 
 
 def assembler(tfidf_col: str = "tfidf_features", output_col: str = "features") -> VectorAssembler:

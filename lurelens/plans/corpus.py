@@ -158,36 +158,32 @@ def fit_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _vector_stages(spark: SparkSession, tables_dir: str):
     rows = featurized_training_rows(spark, tables_dir)
-    terms = vectorize.vocabulary_terms(vectorize.fit_vocabulary(rows))
-    counter = vectorize.count_vectorizer(terms)
-    counts = counter.transform(rows)
-    idf = vectorize.fit_idf(counts)
-    return rows, terms, counter, idf
+    vocabulary = vectorize.choose_vocabulary(rows)
+    return rows, vocabulary, vectorize.count_vectorizer(vocabulary.terms), vectorize.idf_scaler(vocabulary)
 
 
 def term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = featurized_training_rows(spark, tables_dir)
-    terms = vectorize.vocabulary_terms(vectorize.fit_vocabulary(rows))
-    counts = vectorize.count_vectorizer(terms).transform(rows).select("page_id", "word_counts")
-    return vectorize.with_nonzero_entries(counts, "word_counts", len(terms), "indices", "counts") \
+    rows, vocabulary, counter, _ = _vector_stages(spark, tables_dir)
+    counts = counter.transform(rows).select("page_id", "word_counts")
+    return vectorize.with_nonzero_entries(counts, "word_counts", len(vocabulary.terms), "indices", "counts") \
         .select("page_id", "indices", "counts")
 
 
 def fit_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, terms, _, idf = _vector_stages(spark, tables_dir)
-    return vectorize.idf_table(spark, terms, idf)
+    rows = featurized_training_rows(spark, tables_dir)
+    return vectorize.vocabulary_table(spark, vectorize.choose_vocabulary(rows))
 
 
 def tfidf(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows, terms, counter, idf = _vector_stages(spark, tables_dir)
+    rows, vocabulary, counter, idf = _vector_stages(spark, tables_dir)
     weighted = idf.transform(counter.transform(rows)).select("page_id", "tfidf_features")
-    return vectorize.with_nonzero_entries(weighted, "tfidf_features", len(terms)) \
+    return vectorize.with_nonzero_entries(weighted, "tfidf_features", len(vocabulary.terms)) \
         .select("page_id", "indices", "values")
 
 
 def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows, terms, counter, idf = _vector_stages(spark, tables_dir)
-    size = len(terms) + len(vectorize.STYLE_FEATURES)
+    rows, vocabulary, counter, idf = _vector_stages(spark, tables_dir)
+    size = len(vocabulary.terms) + len(vectorize.STYLE_FEATURES)
     assembled = vectorize.assembler().transform(idf.transform(counter.transform(rows))) \
         .select("page_id", "features")
     return vectorize.with_nonzero_entries(assembled, "features", size) \

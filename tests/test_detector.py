@@ -23,10 +23,12 @@ def test_tfidf_hand_example(spark):
     rows = _docs(spark, ["a a b c", "a b d", "a c c c c", ""])
     vocab = V.fit_vocabulary(rows).orderBy("term_index").collect()
     assert [(r.term, r.total, r.doc_freq) for r in vocab] == [("c", 5, 2), ("a", 4, 3), ("b", 2, 2)]
-    terms = [r.term for r in vocab]
+    vocabulary = V.choose_vocabulary(rows)
+    terms = vocabulary.terms
+    assert terms == ["c", "a", "b"] and vocabulary.documents == 4
     counter = V.count_vectorizer(terms)
-    idf = V.fit_idf(counter.transform(rows))
-    table = {r.term: r for r in V.idf_table(spark, terms, idf).collect()}
+    idf = V.idf_scaler(vocabulary)
+    table = {r.term: r for r in V.vocabulary_table(spark, vocabulary).collect()}
     assert table["c"].idf == pytest.approx(math.log(5 / 3)) and table["a"].idf == pytest.approx(math.log(5 / 4))
     weighted = V.with_nonzero_entries(idf.transform(counter.transform(rows)), "tfidf_features", len(terms))
     first = weighted.filter("page_id = 0").first()
