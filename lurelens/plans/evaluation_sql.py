@@ -48,3 +48,14 @@ SELECT fetch_id, model_version,
             WHEN logits[2] > logits[1] THEN 'Positive' ELSE 'Negative' END AS sentiment
 FROM sentiment_outputs
 """
+
+SENTIMENT_AGREEMENT_SQL = """
+WITH l AS (SELECT fetch_id, model_version,
+                  CASE WHEN logits[2] > logits[1] THEN 'Positive' ELSE 'Negative' END AS sentiment
+           FROM sentiment_outputs
+           WHERE logits IS NOT NULL AND logits[1] IS NOT NULL AND logits[2] IS NOT NULL)
+SELECT a.model_version AS version_a, b.model_version AS version_b, count(*) AS fetches,
+       avg(CASE WHEN a.sentiment = b.sentiment THEN 1.0 ELSE 0.0 END) AS agreement
+FROM l a JOIN l b ON a.fetch_id = b.fetch_id AND a.model_version < b.model_version
+GROUP BY a.model_version, b.model_version
+"""

@@ -40,6 +40,7 @@ CASES = {
     "model_comparison": (evaluation.model_comparison, evaluation_sql.MODEL_COMPARISON_SQL),
     "verdict": (evaluation.verdict, evaluation_sql.VERDICT_SQL),
     "sentiment_label": (sentiment.sentiment_label, evaluation_sql.SENTIMENT_LABEL_SQL),
+    "sentiment_agreement": (sentiment.sentiment_agreement, evaluation_sql.SENTIMENT_AGREEMENT_SQL),
     "validate_urls": (pages.validate_urls, pages_sql.VALIDATE_URLS_SQL),
     "ingest_submissions": (pages.ingest_submissions, pages_sql.INGEST_SUBMISSIONS_SQL),
     "top_submitted_urls": (pages.top_submitted_urls, pages_sql.TOP_SUBMITTED_URLS_SQL),
