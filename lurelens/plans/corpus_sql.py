@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the corpus jobs.
+"""Expected-result SQL (DuckDB dialect) for the corpus jobs.
 
 Each constant states, over a view named ``labeled_texts``, what the job of
 the same name returns; tests compare the two.  The keyword expressions are

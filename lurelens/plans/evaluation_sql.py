@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the jobs over recorded classifier
+"""Expected-result SQL (DuckDB dialect) for the jobs over recorded classifier
 outputs (view ``holdout_scores``) and sentiment logits (view
 ``sentiment_outputs``)."""
 

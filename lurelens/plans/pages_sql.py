@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the submission and fetch-log jobs
+"""Expected-result SQL (DuckDB dialect) for the submission and fetch-log jobs
 (views ``url_submissions`` and ``page_fetches``).  Jobs that parse HTML have
 no entry here; their tests compare against the standard-library parser."""
 

@@ -131,7 +131,7 @@ def test_scoring_plan_has_no_shuffle(spark, trained):
     assert "Exchange" not in plan
 
 
-def test_training_rows_match_reference_counts(spark):
+def test_training_labels_are_binary(spark):
     tables_dir = os.path.join(data_root(), "sf0.01")
     rows = corpus.training_rows(spark, tables_dir)
     labels = {r.label_index for r in rows.select("label_index").distinct().collect()}

@@ -1,4 +1,4 @@
-"""Jobs compared with reference SQL run by DuckDB over the same tables."""
+"""Jobs compared with expected-result SQL run by DuckDB over the same tables."""
 
 import os
 
@@ -53,7 +53,7 @@ CASES = {
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, name, scale):
+def test_job_matches_expected_sql(spark, name, scale):
     tables_dir = os.path.join(data_root(), scale)
     job, sql = CASES[name]
     assert_same_rows(job(spark, tables_dir), duck(tables_dir), sql)
