@@ -28,6 +28,9 @@ from lurelens.session import file_exists, scratch_path, touch, work_dir
 from lurelens.sources import tables
 
 _DONE = "_COMPLETE"
+# Part of the saved detector's folder name; change it whenever the stages of
+# the detector change, so an older saved detector is never reused.
+DETECTOR_LAYOUT = "text-counts-idf-assembler-classifier-2"
 
 
 def train_and_save(spark: SparkSession, corpus: DataFrame, out_dir: str, **params) -> D.TrainingResult:
@@ -54,7 +57,7 @@ def train_detector(spark: SparkSession, tables_dir: str, out_dir: str | None = N
 
 
 def _fingerprint(df: DataFrame) -> str:
-    files = "\n".join(sorted(df.inputFiles()))
+    files = "\n".join([DETECTOR_LAYOUT, *sorted(df.inputFiles())])
     return hashlib.sha1(files.encode("utf-8")).hexdigest()[:16]
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,7 +35,9 @@ def work_dir(spark: SparkSession) -> str:
 
     It is the folder the cluster names in ``spark.checkpoint.dir`` (or the
     one given to ``SparkContext.setCheckpointDir``).  Jobs write every table
-    they need to keep beneath it, so a lost executor never loses state.
+    they need to keep beneath it, so a lost executor never loses state.  A
+    local-mode session without one gets a fresh temporary folder; on a
+    cluster the setting is required.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -42,6 +45,10 @@ def work_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        # One machine runs every task, so a fresh local folder is shared.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="lurelens-"))
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "No shared work folder: set spark.checkpoint.dir (or call "
         "SparkContext.setCheckpointDir) to a folder every executor can reach.")
