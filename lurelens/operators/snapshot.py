@@ -3,7 +3,8 @@
 Each version is a complete Parquet folder ``<path>/v=<number>`` that is
 written once and never modified, so readers always see a consistent table
 and a batch that is applied again (for example after a failure) produces
-exactly the same version.  A merge keeps, per key, the newest row by a
+exactly the same version.  Older versions are kept; pruning them is left to
+the table's owner.  A merge keeps, per key, the newest row by a
 total order, so applying old or repeated rows changes nothing and the
 result does not depend on batch order.
 """
@@ -32,19 +33,25 @@ class VersionedTable:
     def version_path(self, version: int) -> str:
         return f"{self.path}/{_PREFIX}{version:012d}"
 
+    def _written(self) -> list[int]:
+        names = list_dir(self.spark, self.path)
+        return sorted(int(n[len(_PREFIX):]) for n in names
+                      if n.startswith(_PREFIX) and n[len(_PREFIX):].isdigit())
+
+    def _committed(self, version: int) -> bool:
+        return file_exists(self.spark, f"{self.version_path(version)}/_SUCCESS")
+
     def versions(self) -> list[int]:
         """Committed versions, oldest first."""
-        found = []
-        for name in list_dir(self.spark, self.path):
-            if name.startswith(_PREFIX) and name[len(_PREFIX):].isdigit():
-                version = int(name[len(_PREFIX):])
-                if file_exists(self.spark, f"{self.version_path(version)}/_SUCCESS"):
-                    found.append(version)
-        return sorted(found)
+        return [v for v in self._written() if self._committed(v)]
 
     def latest_version(self, before: int | None = None) -> int | None:
-        candidates = [v for v in self.versions() if before is None or v < before]
-        return candidates[-1] if candidates else None
+        """The newest committed version (below ``before`` if given); only the
+        newest folders are checked, so the cost does not grow with history."""
+        for version in reversed(self._written()):
+            if (before is None or version < before) and self._committed(version):
+                return version
+        return None
 
     def read(self, version: int | None = None) -> DataFrame:
         """A version (default: the latest); an empty table when none exists."""
