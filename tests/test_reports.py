@@ -117,3 +117,43 @@ def test_submissions_with_results_and_analysis(spark, tables_dir):
             lg = logits.get(extracted[url].fetch_id)
             expected = None if lg is None else ("Positive" if lg[1] > lg[0] else "Negative")
             assert row.sentiment == expected
+
+
+def test_binned_auroc_close_to_exact_on_recorded_scores(spark, tables_dir):
+    from lurelens.plans import evaluation
+    exact = {(r.run_id, r.model): r.auroc for r in evaluation.auroc(spark, tables_dir).collect()}
+    binned = {(r.run_id, r.model): r.auroc for r in evaluation.auroc_binned(spark, tables_dir).collect()}
+    assert set(exact) == set(binned)
+    for key, value in exact.items():
+        if value is None:
+            assert binned[key] is None
+        else:
+            assert binned[key] == pytest.approx(value, rel=0.02)
+
+
+def test_materialize_spreads_and_keeps(spark, tables_dir):
+    from lurelens.plans import corpus
+    df = corpus.materialize(spark, tables_dir)
+    try:
+        assert df.rdd.getNumPartitions() == 10 and df.is_cached
+        assert df.count() == corpus.drop_bad_labels(spark, tables_dir).count()
+    finally:
+        df.unpersist()
+
+
+def test_verdicts_by_host_agree_with_page_scores(spark, tables_dir):
+    from lurelens.operators import detector as D, fetchlog
+    from lurelens.functions.urls import url_host
+    from lurelens.sources import tables
+    model, _ = detection.saved_detector(spark, tables_dir)
+    scored = D.score_texts(model, fetchlog.ok_pages(tables.page_fetches(spark, tables_dir))) \
+        .withColumn("host", url_host("url")).collect()
+    expected = {}
+    for r in scored:
+        n, flagged = expected.get(r.host, (0, 0))
+        expected[r.host] = (n + 1, flagged + int(r.verdict))
+    got = {r.host: (r.pages, r.flagged_pages) for r in detection.verdicts_by_host(spark, tables_dir).collect()}
+    assert got == expected
+    drift = detection.detector_drift(spark, tables_dir).collect()
+    ok_fetches = pages.text_gate(spark, tables_dir).filter("status = 'ok'").count()
+    assert sum(r.pages for r in drift) == ok_fetches
