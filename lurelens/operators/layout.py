@@ -11,6 +11,9 @@ def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
 
     Large inputs already arrive in many splits and are left alone; a small
     input stored as one row group would otherwise be processed by one task.
+    Streaming inputs are left as they arrive.
     """
+    if df.isStreaming:
+        return df
     target = partitions or df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(target) if df.rdd.getNumPartitions() < target else df

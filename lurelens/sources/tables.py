@@ -73,23 +73,25 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, spread_rows: bool = True) -> DataFrame:
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread_rows: bool = False) -> DataFrame:
     """Read one Parquet table of the folder with its declared schema.
 
     With ``spread_rows`` a table stored in fewer splits than the cluster has
-    cores is spread over all of them, since every job does CPU-heavy
-    per-row work (regular expressions, HTML parsing) right after the scan.
+    cores is spread over all of them, for jobs that do CPU-heavy per-row
+    work (regular expressions) right after the scan.
     """
     df = spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
     return spread(df) if spread_rows else df
 
 
 def labeled_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "labeled_texts")
+    """The labelled corpus, spread for the text features computed on it."""
+    return read_table(spark, tables_dir, "labeled_texts", spread_rows=True)
 
 
 def url_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "url_submissions")
+    """The submission feed, spread for the URL checks computed on it."""
+    return read_table(spark, tables_dir, "url_submissions", spread_rows=True)
 
 
 def page_fetches(spark: SparkSession, tables_dir: str) -> DataFrame:
