@@ -95,7 +95,8 @@ def url_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def page_fetches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "page_fetches")
+    """The fetch log, spread so parsing and per-URL combining run in parallel."""
+    return read_table(spark, tables_dir, "page_fetches", spread_rows=True)
 
 
 def holdout_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
