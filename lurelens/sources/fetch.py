@@ -3,7 +3,8 @@
 Each distinct fetchable URL is requested once, inside ``mapInPandas`` tasks,
 through a *transport*: a function ``(url, timeout, max_bytes) -> Response``.
 The default transport uses the standard library with a timeout, a size cap
-and no redirects to other schemes; tests and offline runs inject their own.
+and redirects only to public http(s) hosts; tests and offline runs inject
+their own.
 A URL that fails yields a row with ``error`` set instead of failing the job.
 
 Fetching has side effects and task retries repeat requests, so write the
@@ -12,17 +13,17 @@ fetched table once and run every later step from that table.
 
 from __future__ import annotations
 
-import time
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-
-import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lurelens.functions import http as _http
+from lurelens.functions.http import FetchError, Response, Transport, urllib_transport
 from lurelens.functions.urls import fetchable_url, normalize_url, url_host
 
+cloudpickle.register_pickle_by_value(_http)
+
 FETCHED = T.StructType([
     T.StructField("url", T.StringType()),
     T.StructField("final_url", T.StringType()),
@@ -34,60 +35,7 @@ FETCHED = T.StructType([
     T.StructField("elapsed_ms", T.IntegerType()),
 ])
 
-
-@dataclass
-class Response:
-    status_code: int
-    body: bytes
-    content_type: str | None = None
-    final_url: str | None = None
-
-
-Transport = Callable[[str, float, int], Response]
-
-
-class FetchError(Exception):
-    """A transport failure reported as the ``error`` column (e.g. 'timeout')."""
-
-
-def urllib_transport(url: str, timeout: float, max_bytes: int) -> Response:
-    """GET with the standard library; bodies over ``max_bytes`` fail."""
-    import socket
-    import urllib.error
-    import urllib.request
-
-    request = urllib.request.Request(url, headers={"User-Agent": "lurelens/0.1"})
-    try:
-        with urllib.request.urlopen(request, timeout=timeout) as reply:
-            body = reply.read(max_bytes + 1)
-            status, headers, final = reply.status, reply.headers, reply.geturl()
-    except urllib.error.HTTPError as err:
-        return Response(err.code, err.read(max_bytes + 1)[:max_bytes], err.headers.get("Content-Type"), url)
-    except (socket.timeout, TimeoutError) as err:
-        raise FetchError("timeout") from err
-    except urllib.error.URLError as err:
-        raise FetchError(f"connection: {err.reason}") from err
-    if len(body) > max_bytes:
-        raise FetchError("size_limit")
-    return Response(status, body, headers.get("Content-Type"), final)
-
-
-def _fetch_batches(transport: Transport, timeout: float, max_bytes: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for url in batch["url"]:
-                started = time.time()
-                try:
-                    reply = transport(url, timeout, max_bytes)
-                    row = (url, reply.final_url or url, pd.Timestamp.now(tz="UTC"), int(reply.status_code),
-                           reply.content_type, bytes(reply.body) if reply.body is not None else b"", None)
-                except Exception as err:  # every failure becomes a row
-                    message = str(err) if isinstance(err, FetchError) else f"{type(err).__name__}: {err}"
-                    row = (url, None, pd.Timestamp.now(tz="UTC"), None, None, None, message)
-                rows.append(row + (int((time.time() - started) * 1000),))
-            yield pd.DataFrame(rows, columns=FETCHED.fieldNames())
-    return run
+__all__ = ["FETCHED", "FetchError", "Response", "Transport", "fetch_urls", "urllib_transport"]
 
 
 def fetch_urls(urls: DataFrame, url_col: str = "url", transport: Transport | None = None,
@@ -108,4 +56,4 @@ def fetch_urls(urls: DataFrame, url_col: str = "url", transport: Transport | Non
               .select(normalize_url("url").alias("url")).distinct())
     spread_key = F.pmod(F.xxhash64("url"), F.lit(tasks_per_host))
     placed = wanted.repartition(n, url_host("url"), spread_key)
-    return placed.mapInPandas(_fetch_batches(send, timeout, max_bytes), FETCHED)
+    return placed.mapInPandas(_http.fetch_batches(send, timeout, max_bytes), FETCHED)
