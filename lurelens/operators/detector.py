@@ -36,10 +36,6 @@ class FeatureStages:
     terms: list[str]
     vocabulary: V.Vocabulary | None = None
 
-    @property
-    def featurizer(self) -> TextFeaturizer:
-        return self.stages[0]
-
     @property
     def idf(self):
         return self.stages[2]
@@ -163,13 +159,3 @@ def train_detector(training_rows: DataFrame, text_col: str = "text", split_col:
         return TrainingResult(detector, metrics, best)
     finally:
         assembled.unpersist()
-
-
-def classifier_of(detector: PipelineModel):
-    """The classifier stage of a detector."""
-    return detector.stages[-1]
-
-
-def feature_stages_of(detector: PipelineModel) -> FeatureStages:
-    stages = detector.stages[:FEATURE_STAGE_COUNT]
-    return FeatureStages(list(stages), list(stages[1].vocabulary))

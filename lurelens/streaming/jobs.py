@@ -182,10 +182,17 @@ def start_page_verdicts(fetches: DataFrame, detector: PipelineModel, table_path:
 def answer_submissions(batch: DataFrame, page_results: DataFrame) -> DataFrame:
     """submission_id, url, status, verdict, sentiment for one batch of
     submissions, looked up in the per-URL results (url, status, verdict,
-    sentiment); refused requests are 'invalid', unknown URLs 'failed'."""
+    sentiment); refused requests are 'invalid', unknown URLs 'failed'.
+
+    The results table is first cut down to the batch's URLs with a semi join
+    (whose small side adaptive execution broadcasts), so a small micro-batch
+    never shuffles the whole results table.
+    """
     checked = check_urls(batch.select("submission_id", "url"), "url", "url", "reason")
-    results = page_results.select("url", F.col("status").alias("_status"),
-                                  F.col("verdict").alias("_verdict"), F.col("sentiment").alias("_sentiment"))
+    wanted = checked.filter(F.col("url").isNotNull()).select("url").distinct()
+    results = page_results.join(wanted, "url", "left_semi").select(
+        "url", F.col("status").alias("_status"), F.col("verdict").alias("_verdict"),
+        F.col("sentiment").alias("_sentiment"))
     joined = checked.join(results, "url", "left")
     invalid = F.col("reason").isNotNull()
     return joined.select(
