@@ -110,7 +110,7 @@ def model_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None =
     out = out_dir or scratch_path(spark, "roundtrip")
     result = train_and_save(spark, tables.labeled_texts(spark, tables_dir), out)
     other = spark.newSession()
-    reloaded = PipelineModel.load(f"{out}/model")
+    reloaded = PipelineModel.read().session(other).load(f"{out}/model")
     rows = test_side(other, out).select("page_id", "text")
     before = D.score_texts(result.detector, rows).select(
         "page_id", "text", F.col("probability").alias("probability_before"),
@@ -159,7 +159,8 @@ def train_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def verdicts_for_pages(model: PipelineModel, pages: DataFrame) -> DataFrame:
     """Add ``verdict``: scored for 'ok' rows, NULL for failed ones (which are
-    never shown to the model)."""
+    never shown to the model).  ``pages`` is read once per branch, so pass a
+    persisted or written table when computing it is costly."""
     ok = pages.filter(F.col("status") == "ok")
     failed = pages.filter(F.col("status") != "ok")
     scored = D.score_texts(model, ok).drop("probability")
@@ -178,10 +179,14 @@ def analyze_pages(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     written as a results table and returned."""
     out = out_dir or scratch_path(spark, "analysis")
     model, _ = saved_detector(spark, tables_dir)
-    pages = subs.extract_pages(tables.url_submissions(spark, tables_dir), tables.page_fetches(spark, tables_dir))
-    judged = with_sentiment(verdicts_for_pages(model, pages),
-                            tables.sentiment_outputs(spark, tables_dir), model_version)
-    judged.select("url", "fetch_id", "status", "verdict", "sentiment").write.mode("overwrite").parquet(out)
+    pages = subs.extract_pages(tables.url_submissions(spark, tables_dir), tables.page_fetches(spark, tables_dir)) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        judged = with_sentiment(verdicts_for_pages(model, pages),
+                                tables.sentiment_outputs(spark, tables_dir), model_version)
+        judged.select("url", "fetch_id", "status", "verdict", "sentiment").write.mode("overwrite").parquet(out)
+    finally:
+        pages.unpersist()
     return spark.read.parquet(out).select("url", "status", "verdict", "sentiment")
 
 
@@ -214,12 +219,15 @@ def rescore_into(table: VersionedTable, latest: DataFrame, model: PipelineModel,
     try:
         if changed.isEmpty():
             return False
-        pages = fetchlog.with_page_text(changed).drop("body")
-        judged = with_sentiment(verdicts_for_pages(model, pages), outputs, model_version) \
-            .withColumn("model_id", F.lit(model.uid))
-        columns = RESULTS_SCHEMA.fieldNames()
-        kept = existing.join(changed.select("url"), "url", "left_anti")
-        table.commit(kept.select(*columns).unionByName(judged.select(*columns)), next_version(table))
+        pages = fetchlog.with_page_text(changed).drop("body").persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            judged = with_sentiment(verdicts_for_pages(model, pages), outputs, model_version) \
+                .withColumn("model_id", F.lit(model.uid))
+            columns = RESULTS_SCHEMA.fieldNames()
+            kept = existing.join(changed.select("url"), "url", "left_anti")
+            table.commit(kept.select(*columns).unionByName(judged.select(*columns)), next_version(table))
+        finally:
+            pages.unpersist()
         return True
     finally:
         changed.unpersist()

@@ -17,6 +17,7 @@ large deployments should run with the RocksDB state store provider.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -154,12 +155,15 @@ def merge_page_verdicts(table: VersionedTable, batch: DataFrame, batch_id: int,
     newer = F.col("_at").isNull() | (F.col("fetched_at") > F.col("_at")) \
         | ((F.col("fetched_at") == F.col("_at")) & (F.col("fetch_id") > F.col("_id")))
     winners = newest.join(stored, "url", "left").filter(newer).drop("_at", "_id")
-    pages = fetchlog.with_page_text(winners).drop("body")
-    ok = score_texts(detector, pages.filter(F.col("status") == "ok")).drop("probability")
-    failed = pages.filter(F.col("status") != "ok").withColumn("verdict", F.lit(None).cast("boolean"))
-    fresh = ok.unionByName(failed).select(*PAGE_VERDICTS_SCHEMA.fieldNames())
-    kept = current.join(fresh.select("url"), "url", "left_anti")
-    table.commit(kept.unionByName(fresh), batch_id)
+    pages = fetchlog.with_page_text(winners).drop("body").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ok = score_texts(detector, pages.filter(F.col("status") == "ok")).drop("probability")
+        failed = pages.filter(F.col("status") != "ok").withColumn("verdict", F.lit(None).cast("boolean"))
+        fresh = ok.unionByName(failed).select(*PAGE_VERDICTS_SCHEMA.fieldNames())
+        kept = current.join(fresh.select("url"), "url", "left_anti")
+        table.commit(kept.unionByName(fresh), batch_id)
+    finally:
+        pages.unpersist()
 
 
 def start_page_verdicts(fetches: DataFrame, detector: PipelineModel, table_path: str,
