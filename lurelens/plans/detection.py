@@ -63,7 +63,7 @@ def _fingerprint(df: DataFrame) -> str:
 
 def detector_dir(spark: SparkSession, tables_dir: str) -> str:
     """The folder holding the detector saved for this training input."""
-    corpus = tables.labeled_texts(spark, tables_dir)
+    corpus = tables.read_table(spark, tables_dir, "labeled_texts")
     return f"{work_dir(spark)}/detector-{_fingerprint(corpus)}"
 
 
