@@ -120,3 +120,18 @@ def test_word_separators_are_exactly_python_white_space(spark):
     got = {r.i: r.n for r in df.select("i", word_count("text").alias("n")).collect()}
     for i, c in enumerate(candidates):
         assert got[i] == (2 if c.isspace() else 1), hex(ord(c))
+
+
+def test_every_lexicon_entry_counts(spark):
+    # Made-up texts: each lexicon entry once, in changing case, inside other words.
+    from lurelens.functions.lexicons import lexicon
+    lex = lexicon("extended")
+    items = sorted({t for terms in lex.values() for t in terms})
+    texts = [f"xx{t.upper() if i % 2 else t.title()}yy and more" for i, t in enumerate(items)]
+    texts.append(" ".join(items))
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string")
+    rows = df.select("i", *[keyword_score("text", lex[c]).alias(c) for c in lex]).collect()
+    for r in rows:
+        low = texts[r.i].lower()
+        for c in lex:
+            assert r[c] == sum(1 for t in lex[c] if t in low), (texts[r.i], c)
