@@ -72,11 +72,13 @@ def split_by_label_quality(df: DataFrame, text_col: str = "text",
     return kept, rejected
 
 
-def materialize(df: DataFrame, partitions: int = 10,
+def materialize(df: DataFrame, partitions: int | None = None,
                 level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> DataFrame:
-    """Rebalance over ``partitions`` and keep the table for reuse.
+    """Rebalance over ``partitions`` (default: at least ten, and at least
+    the cluster's parallelism) and keep the table for reuse.
 
     Rows are unchanged.  Blocks lost with an executor are rebuilt from the
     lineage; call ``unpersist()`` on the result once it is no longer needed.
     """
-    return df.repartition(partitions).persist(level)
+    n = partitions or max(10, df.sparkSession.sparkContext.defaultParallelism)
+    return df.repartition(n).persist(level)
