@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from lurelens.operators import metrics as M
 from lurelens.operators import vectorize as V
-from lurelens.operators.layout import spread
 from lurelens.operators.stages import TextFeaturizer
 
 LABEL = "label_index"
@@ -99,7 +98,7 @@ class TrainingResult:
 
 def train_detector(training_rows: DataFrame, text_col: str = "text", split_col: str = "split",
                    lexicon: str = "default", max_iter: int = 20, num_trees: int = 20,
-                   max_depth: int = 5, seed: int = 42, partitions: int | None = None,
+                   max_depth: int = 5, seed: int = 42,
                    vocab_size: int = V.DEFAULT_VOCAB_SIZE, min_df: int = V.DEFAULT_MIN_DF,
                    fit_features_on: str = "all") -> TrainingResult:
     """Fit both classifiers on the 'train' side and keep the better one.
@@ -115,8 +114,7 @@ def train_detector(training_rows: DataFrame, text_col: str = "text", split_col:
     compact feature vectors are kept for the iterative fits.
     """
     spark = training_rows.sparkSession
-    n = partitions or max(10, spark.sparkContext.defaultParallelism)
-    featurized = featurize(spread(training_rows, n), text_col, lexicon)
+    featurized = featurize(training_rows, text_col, lexicon)
     fit_on = featurized if fit_features_on == "all" else featurized.filter(F.col(split_col) == "train")
     features = fit_feature_stages(fit_on, text_col, lexicon, vocab_size, min_df)
     counter, idf, assembler = features.stages[1:4]

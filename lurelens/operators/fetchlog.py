@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from lurelens.functions.pages import decoded_page, page_text
 from lurelens.functions.urls import url_host
-from lurelens.operators.layout import spread
 
 LATEST_ORDER = ("fetched_at", "fetch_id")
 
@@ -46,10 +45,11 @@ def status_gate(fetches: DataFrame) -> DataFrame:
 def with_page_text(df: DataFrame, out_col: str = "text") -> DataFrame:
     """Add the visible text of accepted (status 200) bodies and the status.
 
-    Input read as too few splits is spread over the cluster first, since
-    parsing is the costliest step of every page job.
+    Parsing is the costliest step of every page job and runs in the input's
+    partitions: give it a table read in many splits (``tables.page_fetches``
+    spreads a small one) or the output of a shuffle.
     """
-    return (spread(df).withColumn(out_col, page_text(accepted_body()))
+    return (df.withColumn(out_col, page_text(accepted_body()))
             .withColumn("status", ok_status(out_col)))
 
 
@@ -65,14 +65,14 @@ def text_gate(fetches: DataFrame) -> DataFrame:
 
 def decode_page_body(fetches: DataFrame) -> DataFrame:
     """(fetch_id, charset, html) for every fetch with a body."""
-    rows = spread(fetches.select("fetch_id", "body").filter(F.col("body").isNotNull()))
+    rows = fetches.select("fetch_id", "body").filter(F.col("body").isNotNull())
     decoded = rows.select("fetch_id", decoded_page("body").alias("d")).select("fetch_id", "d.charset", "d.html")
     return distinct_fetches(decoded)
 
 
 def html_to_text(fetches: DataFrame) -> DataFrame:
     """(fetch_id, text) for every fetch with a body, whatever its status."""
-    rows = spread(fetches.select("fetch_id", "body").filter(F.col("body").isNotNull()))
+    rows = fetches.select("fetch_id", "body").filter(F.col("body").isNotNull())
     return distinct_fetches(rows.select("fetch_id", page_text("body").alias("text")))
 
 

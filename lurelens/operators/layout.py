@@ -11,7 +11,8 @@ def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
 
     Large inputs already arrive in many splits and are left alone; a small
     input stored as one row group would otherwise be processed by one task.
-    Streaming inputs are left as they arrive.
+    Streaming inputs are left as they arrive.  Apply it to table reads: on a
+    plan with shuffles, counting partitions would run those shuffles.
     """
     if df.isStreaming:
         return df

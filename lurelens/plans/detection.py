@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from lurelens.operators import detector as D
 from lurelens.operators import fetchlog, prepare, split, vectorize as V
 from lurelens.operators import submissions as subs
+from lurelens.operators.layout import spread
 from lurelens.operators.snapshot import VersionedTable, next_version
 from lurelens.plans.corpus import featurized_training_rows
 from lurelens.plans.sentiment import sentiment_for
@@ -40,7 +41,9 @@ def train_and_save(spark: SparkSession, corpus: DataFrame, out_dir: str, **param
     rejected.select("page_id", "text", "label", "reason").write.mode("overwrite") \
         .parquet(f"{out_dir}/rejected")
     split.hash_split(kept).write.mode("overwrite").parquet(f"{out_dir}/training_rows")
-    rows = spark.read.parquet(f"{out_dir}/training_rows")
+    # Read back in at least ten tasks: the texts are featurized twice.
+    rows = spread(spark.read.parquet(f"{out_dir}/training_rows"),
+                  max(10, spark.sparkContext.defaultParallelism))
     result = D.train_detector(rows, **params)
     result.detector.write().overwrite().save(f"{out_dir}/model")
     result.metrics.write.mode("overwrite").parquet(f"{out_dir}/metrics")

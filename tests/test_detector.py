@@ -83,7 +83,7 @@ def trained(spark):
         template = (PUSHY if label else PLAIN)[i % 3]
         rows.append((i, template.format(i), label))
     df = spark.createDataFrame(rows, "page_id long, text string, label_index int")
-    result = D.train_detector(split.hash_split(df), max_iter=20, num_trees=10, partitions=4)
+    result = D.train_detector(split.hash_split(df).repartition(4), max_iter=20, num_trees=10)
     return df, result
 
 

@@ -115,7 +115,7 @@ def test_rescore_upsert_only_changes_what_changed(spark, fetch_df, tmp_path):
     # Made-up training texts for a tiny detector.
     rows = [(i, (f"hurry only {i} left" if i % 2 else f"plain cotton shirt {i}"), i % 2) for i in range(40)]
     train = split.hash_split(spark.createDataFrame(rows, "page_id long, text string, label_index int"))
-    model = D.train_detector(train, num_trees=3, partitions=2).detector
+    model = D.train_detector(train, num_trees=3).detector
     outputs = spark.createDataFrame([(4, "seqcls-2026.01", [0.1, 0.9], 5)],
                                     "fetch_id long, model_version string, logits array<float>, input_tokens int")
     table = VersionedTable(spark, str(tmp_path / "verdicts"), RESULTS_SCHEMA)
