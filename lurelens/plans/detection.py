@@ -236,15 +236,23 @@ def rescore_into(table: VersionedTable, latest: DataFrame, model: PipelineModel,
         changed.unpersist()
 
 
-def rescore_snapshot(spark: SparkSession, tables_dir: str, table_path: str | None = None,
-                     model_version: str = DEFAULT_MODEL_VERSION) -> DataFrame:
-    """Score every fetched URL's current page with the saved detector and
-    upsert the verdicts into a results table keyed by url."""
+def page_verdict_table(spark: SparkSession, tables_dir: str, table_path: str | None = None,
+                       model_version: str = DEFAULT_MODEL_VERSION) -> VersionedTable:
+    """The per-URL verdict table, brought up to date with the fetch log and
+    the saved detector (only changed pages are scored again)."""
     model, folder = saved_detector(spark, tables_dir)
     table = VersionedTable(spark, table_path or f"{folder}/page_verdicts", RESULTS_SCHEMA)
     latest = fetchlog.latest_fetches(tables.page_fetches(spark, tables_dir),
                                      ("fetch_id", "fetched_at", "status_code", "body"))
     rescore_into(table, latest, model, tables.sentiment_outputs(spark, tables_dir), model_version)
+    return table
+
+
+def rescore_snapshot(spark: SparkSession, tables_dir: str, table_path: str | None = None,
+                     model_version: str = DEFAULT_MODEL_VERSION) -> DataFrame:
+    """Score every fetched URL's current page with the saved detector and
+    upsert the verdicts into a results table keyed by url."""
+    table = page_verdict_table(spark, tables_dir, table_path, model_version)
     return table.read().select("url", "fetch_id", "fetched_at", "status", "verdict", "sentiment")
 
 

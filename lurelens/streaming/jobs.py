@@ -206,20 +206,23 @@ def answer_submissions(batch: DataFrame, page_results: DataFrame) -> DataFrame:
         F.when(~invalid, F.col("_sentiment")).alias("sentiment"))
 
 
-def start_analyze_submissions(submissions: DataFrame, page_results: DataFrame, sink_path: str,
-                              checkpoint_path: str, available_now: bool = False,
+def start_analyze_submissions(submissions: DataFrame, page_results: DataFrame | VersionedTable,
+                              sink_path: str, checkpoint_path: str, available_now: bool = False,
                               processing_time: str | None = None,
                               name: str | None = None) -> StreamingQuery:
-    """Answer every new submission once from the per-URL results table.
+    """Answer every new submission once from the per-URL results.
 
-    Each micro-batch is written to its own ``batch_id=<n>`` folder with
-    overwrite, so a replayed batch replaces its own output and nothing is
-    duplicated.
+    ``page_results`` is a table (url, status, verdict, sentiment) or a
+    versioned results table, whose newest version is read for every
+    micro-batch so answers follow rescoring.  Each micro-batch is written to
+    its own ``batch_id=<n>`` folder with overwrite, so a replayed batch
+    replaces its own output and nothing is duplicated.
     """
     once = submissions.select("submission_id", "url").dropDuplicates(["submission_id"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        answer_submissions(batch, page_results).write.mode("overwrite") \
+        results = page_results.read() if isinstance(page_results, VersionedTable) else page_results
+        answer_submissions(batch, results).write.mode("overwrite") \
             .parquet(f"{sink_path}/batch_id={batch_id}")
 
     writer = once.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(write)
