@@ -8,6 +8,7 @@ training input under the shared work folder and trains it only once.
 from __future__ import annotations
 
 import hashlib
+import threading
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
@@ -71,6 +72,7 @@ def detector_dir(spark: SparkSession, tables_dir: str) -> str:
 
 
 _LOADED: dict[tuple[str, str], PipelineModel] = {}
+_LOADING = threading.Lock()
 
 
 def saved_detector(spark: SparkSession, tables_dir: str) -> tuple[PipelineModel, str]:
@@ -79,10 +81,11 @@ def saved_detector(spark: SparkSession, tables_dir: str) -> tuple[PipelineModel,
     rest of the application."""
     folder = detector_dir(spark, tables_dir)
     key = (spark.sparkContext.applicationId, folder)
-    if key not in _LOADED:
-        if not file_exists(spark, f"{folder}/{_DONE}"):
-            train_and_save(spark, tables.labeled_texts(spark, tables_dir), folder)
-        _LOADED[key] = PipelineModel.load(f"{folder}/model")
+    with _LOADING:
+        if key not in _LOADED:
+            if not file_exists(spark, f"{folder}/{_DONE}"):
+                train_and_save(spark, tables.labeled_texts(spark, tables_dir), folder)
+            _LOADED[key] = PipelineModel.load(f"{folder}/model")
     return _LOADED[key], folder
 
 
