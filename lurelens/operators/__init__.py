@@ -1,0 +1 @@
+"""DataFrame -> DataFrame steps used by the jobs."""

@@ -57,3 +57,12 @@ def test_result_folders_round_trip(spark, tmp_path):
         results.write_results(df, path, fmt)
         back = sorted(tuple(r) for r in results.read_results(spark, path, fmt, schema).collect())
         assert back == sorted(rows), fmt
+
+
+def test_command_line_lists_and_runs(spark, tmp_path):
+    from lurelens.__main__ import JOBS, main
+    assert "analyze_pages" in JOBS and "page_keyword_scores" in JOBS
+    tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    out = str(tmp_path / "scores")
+    assert main(["page_keyword_scores", tables_dir, out, "--format", "csv"]) == 0
+    assert spark.read.option("header", "true").csv(out).count() > 0
