@@ -14,9 +14,9 @@ from lurelens.plans import detection, pages
 from lurelens.plans.corpus_sql import TRAINING_ROWS_SQL
 
 
-@pytest.fixture(scope="module")
-def tables_dir():
-    return os.path.join(data_root(), "sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables_dir(request):
+    return os.path.join(data_root(), request.param)
 
 
 def _latest_ok_pages(tables_dir):
