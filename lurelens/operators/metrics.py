@@ -45,7 +45,12 @@ def running_totals(df: DataFrame, group_cols: Sequence[str], order_col: str,
     """
     groups = list(group_cols)
     n = ranges or max(df.sparkSession.sparkContext.defaultParallelism, 2)
-    ranged = df.repartitionByRange(n, *groups, order_col).withColumn("_range", F.spark_partition_id())
+    # The range number must be the same wherever it is read below, and a
+    # partition id read through adaptive execution's shuffle readers is not
+    # guaranteed to be, so the numbered rows are checkpointed (written once
+    # to the shared checkpoint folder) before both uses.
+    ranged = df.repartitionByRange(n, *groups, order_col).withColumn("_range", F.spark_partition_id()) \
+        .checkpoint(eager=True)
     earlier = Window.partitionBy("_range", *groups).orderBy(order_col) \
         .rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.select("*", *[F.coalesce(F.sum(v).over(earlier), F.lit(0)).alias(f"_{v}_in_range")

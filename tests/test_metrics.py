@@ -78,3 +78,19 @@ def test_select_best_ties_go_to_logistic(spark):
 def test_verdict_any_nonzero_class(spark):
     df = spark.createDataFrame([(0.0,), (1.0,), (2.0,), (None,)], "prediction double")
     assert [r.v for r in df.select(M.verdict("prediction").alias("v")).collect()] == [False, True, True, None]
+
+
+def test_running_totals_keep_every_group_when_range_bounds_would_move(spark):
+    # Range bounds are sampled from rows whose order within a partition is
+    # not fixed after a shuffle; every group must still come back exactly.
+    rng = random.Random(5)
+    rows = []
+    for g in range(16):
+        for _ in range(1300):
+            s = rng.random() if g % 2 else round(rng.random() * 20) / 20
+            rows.append((f"g{g}", rng.randint(0, 1), s, 0.0))
+    df = _frame(spark, rows).repartition(8)
+    got = {r.g: r.auroc for r in M.auroc(df, ["g"]).collect()}
+    assert len(got) == 16
+    for g, value in got.items():
+        assert value == pytest.approx(_brute_auroc([(y, s) for gg, y, s, _ in rows if gg == g]), rel=1e-12)
