@@ -32,7 +32,7 @@ from lurelens.sources import tables
 _DONE = "_COMPLETE"
 # Part of the saved detector's folder name; change it whenever the stages of
 # the detector change, so an older saved detector is never reused.
-DETECTOR_LAYOUT = "text-counts-idf-assembler-classifier-2"
+DETECTOR_LAYOUT = "text-counts-idf-assembler-classifier-3"
 
 
 def train_and_save(spark: SparkSession, corpus: DataFrame, out_dir: str, **params) -> D.TrainingResult:
