@@ -91,6 +91,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run one job and write its result."""
     parser = argparse.ArgumentParser(prog="python -m lurelens", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("job", nargs="?", help="job name (see --list)")

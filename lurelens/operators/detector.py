@@ -56,6 +56,7 @@ def random_forest(num_trees: int = 20, max_depth: int = 5, seed: int = 42) -> Ra
 
 
 def featurize(df: DataFrame, text_col: str = "text", lexicon: str = "default") -> DataFrame:
+    """Add the seven text feature columns (as the detector's first stage does)."""
     return TextFeaturizer(inputCol=text_col, lexicon=lexicon).transform(df)
 
 
@@ -71,6 +72,7 @@ def fit_feature_stages(featurized: DataFrame, text_col: str = "text", lexicon: s
 
 
 def class_one_probability(col: str = "probability"):
+    """The class-1 entry of an MLlib probability vector column."""
     return vector_to_array(F.col(col))[1]
 
 

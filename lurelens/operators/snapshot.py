@@ -88,5 +88,6 @@ def merge_newest(table: VersionedTable, batch: DataFrame, version: int,
 
 
 def next_version(table: VersionedTable) -> int:
+    """The version number a new commit to ``table`` should take."""
     latest = table.latest_version()
     return 0 if latest is None else latest + 1

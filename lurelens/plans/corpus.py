@@ -38,22 +38,27 @@ def split_training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The corpus without its page id column (text, label)."""
     return prepare.drop_id(_corpus(spark, tables_dir))
 
 
 def drop_incomplete(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Corpus rows whose text and label are both present, unchanged."""
     return prepare.drop_incomplete(_corpus(spark, tables_dir))
 
 
 def rename_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The corpus with label renamed to label_index, values untouched."""
     return prepare.rename_label(_corpus(spark, tables_dir))
 
 
 def cast_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """page_id, raw label and its integer class (NULL when unusable)."""
     return _corpus(spark, tables_dir).select("page_id", "label", cast_label_expr("label").alias("label_index"))
 
 
 def drop_bad_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows with text, label and a usable integer class: page_id, text, label_index."""
     return prepare.drop_bad_labels(_corpus(spark, tables_dir)).select("page_id", "text", "label_index")
 
 
@@ -72,42 +77,52 @@ def _scored(spark: SparkSession, tables_dir: str, name: str, column) -> DataFram
 
 
 def clean_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each text with its cleaned, lower-cased form (text_cleaned)."""
     return _scored(spark, tables_dir, "text_cleaned", TF.clean_text("text"))
 
 
 def keyword_score(spark: SparkSession, tables_dir: str, terms=EXAMPLE_TERMS) -> DataFrame:
+    """Each text with the number of ``terms`` entries it contains (score)."""
     return _scored(spark, tables_dir, "score", TF.keyword_score("text", terms))
 
 
 def urgency_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each text with its urgency keyword score."""
     return _scored(spark, tables_dir, "urgency_score", TF.keyword_score("text", URGENCY))
 
 
 def scarcity_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each text with its scarcity keyword score."""
     return _scored(spark, tables_dir, "scarcity_score", TF.keyword_score("text", SCARCITY))
 
 
 def social_proof_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each text with its social-proof keyword score (13 entries)."""
     return _scored(spark, tables_dir, "social_proof_score", TF.keyword_score("text", SOCIAL_PROOF))
 
 
 def social_proof_score_variant(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each text with its social-proof score over the list extended by 'fake'."""
     return _scored(spark, tables_dir, "social_proof_score", TF.keyword_score("text", SOCIAL_PROOF_EXTENDED))
 
 
 def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each text with its number of white-space separated pieces (text_length)."""
     return _scored(spark, tables_dir, "text_length", TF.word_count("text"))
 
 
 def caps_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each text with its share of upper-case characters."""
     return _scored(spark, tables_dir, "caps_ratio", TF.caps_ratio("text"))
 
 
 def tokenize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each text with its ordered word tokens (words_array)."""
     return _scored(spark, tables_dir, "words_array", TF.tokenize("text"))
 
 
 def text_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The corpus with all seven text feature columns added."""
     return featurize(_corpus(spark, tables_dir))
 
 
@@ -135,15 +150,18 @@ def materialize(spark: SparkSession, tables_dir: str, partitions: int = 10) -> D
 
 
 def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training rows with their hash-split side ('train' or 'test')."""
     return split_training_rows(spark, tables_dir).select("page_id", "text", "label_index", "split")
 
 
 def random_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training rows with a seeded random side ('train' or 'test')."""
     return split.random_split(training_rows(spark, tables_dir)).select(
         "page_id", "text", "label_index", "split")
 
 
 def label_balance_by_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and share of each class within each side of the hash split."""
     return split.label_balance(split_training_rows(spark, tables_dir))
 
 
@@ -153,6 +171,7 @@ def featurized_training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fit_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The vocabulary fitted on the training rows: term_index, term, total, doc_freq."""
     return vectorize.fit_vocabulary(featurized_training_rows(spark, tables_dir))
 
 
@@ -163,6 +182,7 @@ def _vector_stages(spark: SparkSession, tables_dir: str):
 
 
 def term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per training row, the vocabulary terms it contains and their counts."""
     rows, vocabulary, counter, _ = _vector_stages(spark, tables_dir)
     counts = counter.transform(rows).select("page_id", "word_counts")
     return vectorize.with_nonzero_entries(counts, "word_counts", len(vocabulary.terms), "indices", "counts") \
@@ -170,11 +190,13 @@ def term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fit_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vocabulary term, its document frequency and IDF weight."""
     rows = featurized_training_rows(spark, tables_dir)
     return vectorize.vocabulary_table(spark, vectorize.choose_vocabulary(rows))
 
 
 def tfidf(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per training row, its non-zero TF-IDF weights (indices, values)."""
     rows, vocabulary, counter, idf = _vector_stages(spark, tables_dir)
     weighted = idf.transform(counter.transform(rows)).select("page_id", "tfidf_features")
     return vectorize.with_nonzero_entries(weighted, "tfidf_features", len(vocabulary.terms)) \
@@ -182,6 +204,7 @@ def tfidf(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per training row, its model input vector in long form (size, indices, values)."""
     rows, vocabulary, counter, idf = _vector_stages(spark, tables_dir)
     size = len(vocabulary.terms) + len(vectorize.STYLE_FEATURES)
     assembled = vectorize.assembler().transform(idf.transform(counter.transform(rows))) \

@@ -17,33 +17,40 @@ UPPER = r"[\p{Lu}\x{2160}-\x{216f}\x{24b6}-\x{24cf}\x{1f130}-\x{1f149}\x{1f150}-
 
 
 def quote(value: str) -> str:
+    """A SQL string literal."""
     return "'" + value.replace("'", "''") + "'"
 
 
 def keyword_score_sql(text: str, terms) -> str:
+    """SQL counting the entries of ``terms`` found in ``text``."""
     hits = [f"(CASE WHEN contains(lower(coalesce({text}, '')), {quote(t.lower())}) THEN 1 ELSE 0 END)"
             for t in terms]
     return "CAST(" + " + ".join(hits) + " AS INTEGER)" if hits else "0"
 
 
 def clean_text_sql(text: str) -> str:
+    """SQL for the cleaned text."""
     return rf"regexp_replace(lower({text}), '[^a-z0-9 \t\n\x0b\f\r]', ' ', 'g')"
 
 
 def word_count_sql(text: str) -> str:
+    """SQL for the number of white-space separated pieces."""
     return f"CAST(len(regexp_extract_all(coalesce({text}, ''), '[^{WS}]+')) AS INTEGER)"
 
 
 def caps_ratio_sql(text: str) -> str:
+    """SQL for the share of upper-case characters (as FLOAT)."""
     t = f"coalesce({text}, '')"
     return f"CAST(len(regexp_extract_all({t}, '{UPPER}')) / greatest(length({t}), 1) AS FLOAT)"
 
 
 def tokenize_sql(text: str) -> str:
+    """SQL for the ordered word tokens."""
     return f"regexp_extract_all(lower(coalesce({text}, '')), '[a-z0-9]+')"
 
 
 def cast_label_sql(label: str) -> str:
+    """SQL for the integer class of a raw label."""
     trimmed = f"regexp_replace({label}, '^[{WS}]+|[{WS}]+$', '', 'g')"
     return (f"CASE WHEN regexp_matches({trimmed}, '^[+-]?[0-9]+(\\.[0-9]+)?$') "
             f"THEN TRY_CAST(regexp_extract({trimmed}, '^([+-]?[0-9]+)', 1) AS INTEGER) END")

@@ -90,6 +90,7 @@ def saved_detector(spark: SparkSession, tables_dir: str) -> tuple[PipelineModel,
 
 
 def test_side(spark: SparkSession, folder: str) -> DataFrame:
+    """The test side of the training rows saved with a detector."""
     return spark.read.parquet(f"{folder}/training_rows").filter(F.col("split") == "test")
 
 

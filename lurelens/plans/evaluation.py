@@ -16,27 +16,33 @@ def _scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per (run_id, model): rows and accuracy of the recorded predictions."""
     return M.accuracy(_scores(spark, tables_dir), RUN_MODEL)
 
 
 def auroc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per (run_id, model): exact area under the ROC curve of the recorded scores."""
     return M.auroc(_scores(spark, tables_dir), RUN_MODEL)
 
 
 def auroc_binned(spark: SparkSession, tables_dir: str, num_bins: int = 1000) -> DataFrame:
+    """Per (run_id, model): area under a ROC curve of at most ``num_bins`` points."""
     return M.auroc_binned(_scores(spark, tables_dir), RUN_MODEL, num_bins=num_bins)
 
 
 def select_best(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run: both accuracies and the model to keep."""
     return M.select_best(accuracy(spark, tables_dir))
 
 
 def model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per (run_id, model): accuracy, exact AUROC and whether it is kept."""
     scores = _scores(spark, tables_dir)
     table = M.accuracy(scores, RUN_MODEL).drop("rows").join(M.auroc(scores, RUN_MODEL), list(RUN_MODEL))
     return M.choose_best(table, ["run_id"]).select("run_id", "model", "accuracy", "auroc", "is_best")
 
 
 def verdict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per recorded prediction: the yes/no verdict."""
     return _scores(spark, tables_dir).select("run_id", "model", "page_id",
                                              M.verdict("prediction").alias("verdict"))

@@ -30,30 +30,37 @@ def _fetches(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- fetch log ---------------------------------------------------------------
 
 def status_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per distinct fetch: status code and the body only when the status is 200."""
     return fetchlog.status_gate(_fetches(spark, tables_dir))
 
 
 def text_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per distinct fetch: 'ok' when its accepted body has visible text, else 'failed'."""
     return fetchlog.text_gate(_fetches(spark, tables_dir))
 
 
 def decode_page_body(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per distinct fetch with a body: detected charset and decoded HTML."""
     return fetchlog.decode_page_body(_fetches(spark, tables_dir))
 
 
 def html_to_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per distinct fetch with a body: its visible text."""
     return fetchlog.html_to_text(_fetches(spark, tables_dir))
 
 
 def latest_fetch_per_url(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per fetched URL: latest attempt, attempts and successful responses."""
     return fetchlog.latest_fetch_per_url(_fetches(spark, tables_dir))
 
 
 def fetch_health_by_host(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per host: attempts split into ok, HTTP errors, transport errors and empty pages."""
     return fetchlog.fetch_health_by_host(_fetches(spark, tables_dir))
 
 
 def page_keyword_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per distinct status-200 fetch: keyword scores, word count and capitals ratio."""
     return keywords.page_keyword_scores(_fetches(spark, tables_dir))
 
 
@@ -63,22 +70,26 @@ def ok_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keyword_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per current ok page: the lexicon entries it contains, by category."""
     pages = ok_pages(spark, tables_dir)
     return keywords.keyword_matches(pages).select("url", "urgency_terms", "scarcity_terms",
                                                   "social_proof_terms")
 
 
 def keyword_scores_by_host(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per host: current ok pages using each kind of language, and mean scores."""
     return keywords.keyword_scores_by_host(ok_pages(spark, tables_dir))
 
 
 def lexicon_entry_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per lexicon entry: training texts and current ok pages containing it."""
     return keywords.lexicon_entry_hits(training_rows(spark, tables_dir), ok_pages(spark, tables_dir))
 
 
 # -- submissions ---------------------------------------------------------------
 
 def validate_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per distinct submitted URL string: normalised URL or refusal reason."""
     return subs.validate_urls(_subs(spark, tables_dir))
 
 
@@ -98,22 +109,27 @@ def ingest_submissions(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 
 def top_submitted_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 most requested valid URLs with their first and last request times."""
     return subs.top_submitted_urls(_subs(spark, tables_dir))
 
 
 def urls_to_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid submitted URLs never fetched, with host and request counts."""
     return subs.urls_to_fetch(_subs(spark, tables_dir), _fetches(spark, tables_dir))
 
 
 def fetch_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per distinct valid submitted URL: its latest logged response, or 'not_fetched'."""
     return subs.fetch_pages(_subs(spark, tables_dir), _fetches(spark, tables_dir))
 
 
 def extract_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per distinct valid submitted URL: its page text, or a failure."""
     return subs.extract_pages(_subs(spark, tables_dir), _fetches(spark, tables_dir))
 
 
 def submissions_with_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every submission once, with the outcome of its URL."""
     ingested = subs.ingest_submissions(_subs(spark, tables_dir))
     return subs.submissions_with_results(ingested, extract_pages(spark, tables_dir))
 

@@ -45,6 +45,7 @@ FROM t3
 
 
 def host_sql(url: str) -> str:
+    """SQL for the host part of a normalised URL."""
     return f"lower(regexp_extract({url}, '://([^/?#:]*)', 1))"
 
 

@@ -13,6 +13,7 @@ from lurelens.sources import tables
 
 
 def sentiment_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per (fetch_id, model_version): the label of the recorded logits."""
     outputs = tables.sentiment_outputs(spark, tables_dir)
     return outputs.select("fetch_id", "model_version", S.sentiment_label("logits").alias("sentiment"))
 
@@ -24,6 +25,7 @@ def ok_fetch_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def encode_texts(spark: SparkSession, tables_dir: str, max_length: int = 512) -> DataFrame:
+    """Per distinct ok fetch: subword ids and attention mask of its page text."""
     vocab = S.vocabulary_map(tables.subword_vocab(spark, tables_dir))
     encoded = S.encode_texts(ok_fetch_texts(spark, tables_dir), vocab, max_length=max_length)
     return encoded.select("fetch_id", "input_ids", "attention_mask")

@@ -70,6 +70,7 @@ SCHEMAS = {
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Location of ``<name>.parquet`` inside a tables folder."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -100,12 +101,15 @@ def page_fetches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def holdout_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recorded classifier outputs on held-out pages."""
     return read_table(spark, tables_dir, "holdout_scores")
 
 
 def sentiment_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recorded two-class sentiment logits per fetch and model version."""
     return read_table(spark, tables_dir, "sentiment_outputs")
 
 
 def subword_vocab(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sentiment tokenizer's subword vocabulary."""
     return read_table(spark, tables_dir, "subword_vocab")

@@ -41,11 +41,13 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType,
 
 
 def read_fetch_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A streaming read of fetch-log files (declared schema)."""
     return read_stream(spark, path, PAGE_FETCHES, max_files_per_trigger)
 
 
 def read_submission_stream(spark: SparkSession, path: str,
                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """A streaming read of submission files (declared schema)."""
     return read_stream(spark, path, URL_SUBMISSIONS, max_files_per_trigger)
 
 
@@ -92,6 +94,7 @@ def text_features_stream(fetches: DataFrame) -> DataFrame:
 def start_text_features(fetches: DataFrame, sink_path: str, checkpoint_path: str,
                         available_now: bool = False, processing_time: str | None = None,
                         name: str | None = None) -> StreamingQuery:
+    """Append the keyword and style scores of every new status-200 fetch."""
     return _append(text_features_stream(fetches), sink_path, checkpoint_path, available_now,
                    processing_time, name)
 
