@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lurelens.session import work_dir
+
 LOGISTIC = "logistic_regression"
 FOREST = "random_forest"
 # Selection order among equally accurate models: earlier wins.
@@ -45,6 +47,7 @@ def running_totals(df: DataFrame, group_cols: Sequence[str], order_col: str,
     """
     groups = list(group_cols)
     n = ranges or max(df.sparkSession.sparkContext.defaultParallelism, 2)
+    work_dir(df.sparkSession)  # makes sure a checkpoint folder is set
     # The range number must be the same wherever it is read below, and a
     # partition id read through adaptive execution's shuffle readers is not
     # guaranteed to be, so the numbered rows are checkpointed (written once
