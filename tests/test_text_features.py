@@ -135,3 +135,15 @@ def test_every_lexicon_entry_counts(spark):
         low = texts[r.i].lower()
         for c in lex:
             assert r[c] == sum(1 for t in lex[c] if t in low), (texts[r.i], c)
+
+
+def test_special_case_mappings_match_python(spark):
+    # Kelvin sign, dotted capital I, capital sharp s, final sigma, title case,
+    # a roman numeral and a ligature.
+    cases = ["K", "İstanbul", "ẞ", "ΟΔΟΣ ΟΔΟΣ", "ǅ", "Ⅻ", "ﬃ", "Σ"]
+    df = spark.createDataFrame([(c,) for c in cases], "t string")
+    for r in df.select("t", clean_text("t").alias("c"), caps_ratio("t").alias("r"),
+                       tokenize("t").alias("w")).collect():
+        _, _, ratio, tokens, cleaned = _python_features(r.t)
+        assert (r.c, r.w) == (cleaned, tokens), r.t
+        assert r.r == pytest.approx(ratio, rel=1e-6)
