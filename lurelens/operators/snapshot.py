@@ -1,9 +1,11 @@
 """Keyed tables kept current by merging batches into new versions.
 
-Each version is a complete Parquet folder ``<path>/v=<number>`` that is
-written once and never modified, so readers always see a consistent table
-and a batch that is applied again (for example after a failure) produces
-exactly the same version.  Older versions are kept; pruning them is left to
+Each version is a complete Parquet folder ``<path>/v=<number>-<attempt>``
+that is written once and never modified, so readers always see a consistent
+table.  A version is committed when its folder holds ``_SUCCESS``; a batch
+applied again (for example after a failure) finds its version committed and
+changes nothing, and an unfinished attempt is simply ignored -- nothing is
+ever deleted.  Older versions are kept; pruning them is left to
 the table's owner.  A merge keeps, per key, the newest row by a
 total order, so applying old or repeated rows changes nothing and the
 result does not depend on batch order.
@@ -11,6 +13,7 @@ result does not depend on batch order.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,40 +33,53 @@ class VersionedTable:
         self.path = path.rstrip("/")
         self.schema = schema
 
-    def version_path(self, version: int) -> str:
-        return f"{self.path}/{_PREFIX}{version:012d}"
-
-    def _written(self) -> list[int]:
-        names = list_dir(self.spark, self.path)
-        return sorted(int(n[len(_PREFIX):]) for n in names
-                      if n.startswith(_PREFIX) and n[len(_PREFIX):].isdigit())
-
-    def _committed(self, version: int) -> bool:
-        return file_exists(self.spark, f"{self.version_path(version)}/_SUCCESS")
+    def _attempts(self) -> list[tuple[int, str]]:
+        """(version, folder name) of every attempt written, oldest first."""
+        found = []
+        for name in list_dir(self.spark, self.path):
+            number = name[len(_PREFIX):].split("-", 1)[0]
+            if name.startswith(_PREFIX) and number.isdigit():
+                found.append((int(number), name))
+        return sorted(found)
+
+    def _committed(self, name: str) -> bool:
+        return file_exists(self.spark, f"{self.path}/{name}/_SUCCESS")
+
+    def version_path(self, version: int) -> str | None:
+        """Folder of the committed attempt of ``version`` (None if absent)."""
+        for number, name in self._attempts():
+            if number == version and self._committed(name):
+                return f"{self.path}/{name}"
+        return None
 
     def versions(self) -> list[int]:
         """Committed versions, oldest first."""
-        return [v for v in self._written() if self._committed(v)]
+        return sorted({v for v, name in self._attempts() if self._committed(name)})
 
     def latest_version(self, before: int | None = None) -> int | None:
         """The newest committed version (below ``before`` if given); only the
         newest folders are checked, so the cost does not grow with history."""
-        for version in reversed(self._written()):
-            if (before is None or version < before) and self._committed(version):
+        for version, name in reversed(self._attempts()):
+            if (before is None or version < before) and self._committed(name):
                 return version
         return None
 
     def read(self, version: int | None = None) -> DataFrame:
         """A version (default: the latest); an empty table when none exists."""
         v = self.latest_version() if version is None else version
-        if v is None:
+        path = None if v is None else self.version_path(v)
+        if path is None:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.version_path(v))
-
-    def commit(self, df: DataFrame, version: int) -> None:
-        """Write ``df`` as ``version`` (replacing an unfinished attempt)."""
-        df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite") \
-            .parquet(self.version_path(version))
+        return self.spark.read.schema(self.schema).parquet(path)
+
+    def commit(self, df: DataFrame, version: int) -> bool:
+        """Write ``df`` as ``version`` in a fresh attempt folder.  Returns
+        False, writing nothing, when the version is already committed."""
+        if self.version_path(version) is not None:
+            return False
+        target = f"{self.path}/{_PREFIX}{version:012d}-{uuid.uuid4().hex[:12]}"
+        df.select(*[f.name for f in self.schema.fields]).write.parquet(target)
+        return True
 
 
 def newest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:

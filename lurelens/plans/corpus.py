@@ -67,8 +67,8 @@ def quarantine_bad_labels(spark: SparkSession, tables_dir: str, out_dir: str | N
     tables and return the rejected rows."""
     out = out_dir or scratch_path(spark, "labels")
     kept, rejected = prepare.split_by_label_quality(_corpus(spark, tables_dir))
-    kept.write.mode("overwrite").parquet(f"{out}/training_rows")
-    rejected.select("page_id", "text", "label", "reason").write.mode("overwrite").parquet(f"{out}/rejected")
+    kept.write.parquet(f"{out}/training_rows")
+    rejected.select("page_id", "text", "label", "reason").write.parquet(f"{out}/rejected")
     return spark.read.parquet(f"{out}/rejected")
 
 
@@ -137,7 +137,7 @@ def prepare_training_features(spark: SparkSession, tables_dir: str, out_path: st
     out = out_path or scratch_path(spark, "prepared")
     cleaned = prepare.drop_bad_labels(_corpus(spark, tables_dir))
     features = featurize(cleaned, lexicon="extended").select(*PREPARED_COLUMNS)
-    features.repartition(partitions).write.mode("overwrite").parquet(out)
+    features.repartition(partitions).write.parquet(out)
     return spark.read.parquet(out)
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import threading
+import uuid
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
@@ -26,7 +27,7 @@ from lurelens.operators.snapshot import VersionedTable, next_version
 from lurelens.plans.corpus import featurized_training_rows
 from lurelens.plans.sentiment import sentiment_for
 from lurelens.operators.sentiment import DEFAULT_MODEL_VERSION
-from lurelens.session import file_exists, scratch_path, touch, work_dir
+from lurelens.session import file_exists, list_dir, scratch_path, touch, work_dir
 from lurelens.sources import tables
 
 _DONE = "_COMPLETE"
@@ -35,29 +36,40 @@ _DONE = "_COMPLETE"
 DETECTOR_LAYOUT = "text-counts-idf-assembler-classifier-3"
 
 
-def train_and_save(spark: SparkSession, corpus: DataFrame, out_dir: str, **params) -> D.TrainingResult:
-    """Quarantine bad labels, split, train, and save under ``out_dir``:
-    ``model`` (the detector), ``metrics``, ``training_rows`` and ``rejected``."""
+def train_and_save(spark: SparkSession, corpus: DataFrame, out_dir: str,
+                   **params) -> tuple[D.TrainingResult, str]:
+    """Quarantine bad labels, split, train, and save in a fresh attempt
+    folder under ``out_dir``: ``model`` (the detector), ``metrics``,
+    ``training_rows`` and ``rejected``, then the completion marker.  Returns
+    the result and the attempt folder; nothing existing is overwritten."""
+    attempt = f"{out_dir}/attempt-{uuid.uuid4().hex[:12]}"
     kept, rejected = prepare.split_by_label_quality(corpus)
-    rejected.select("page_id", "text", "label", "reason").write.mode("overwrite") \
-        .parquet(f"{out_dir}/rejected")
-    split.hash_split(kept).write.mode("overwrite").parquet(f"{out_dir}/training_rows")
+    rejected.select("page_id", "text", "label", "reason").write.parquet(f"{attempt}/rejected")
+    split.hash_split(kept).write.parquet(f"{attempt}/training_rows")
     # Read back in at least ten tasks: the texts are featurized twice.
-    rows = spread(spark.read.parquet(f"{out_dir}/training_rows"),
+    rows = spread(spark.read.parquet(f"{attempt}/training_rows"),
                   max(10, spark.sparkContext.defaultParallelism))
     result = D.train_detector(rows, **params)
-    result.detector.write().overwrite().save(f"{out_dir}/model")
-    result.metrics.write.mode("overwrite").parquet(f"{out_dir}/metrics")
-    touch(spark, f"{out_dir}/{_DONE}")
-    return result
+    result.detector.write().save(f"{attempt}/model")
+    result.metrics.write.parquet(f"{attempt}/metrics")
+    touch(spark, f"{attempt}/{_DONE}")
+    return result, attempt
+
+
+def completed_attempt(spark: SparkSession, out_dir: str) -> str | None:
+    """The first completed training attempt under ``out_dir``, if any."""
+    for name in list_dir(spark, out_dir):
+        if name.startswith("attempt-") and file_exists(spark, f"{out_dir}/{name}/{_DONE}"):
+            return f"{out_dir}/{name}"
+    return None
 
 
 def train_detector(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train the detector on the labelled corpus and save it; returns the
     metrics table (model, accuracy, auroc, is_best, train_rows, test_rows)."""
     out = out_dir or scratch_path(spark, "detector")
-    train_and_save(spark, tables.labeled_texts(spark, tables_dir), out)
-    return spark.read.parquet(f"{out}/metrics")
+    _, attempt = train_and_save(spark, tables.labeled_texts(spark, tables_dir), out)
+    return spark.read.parquet(f"{attempt}/metrics")
 
 
 def _fingerprint(df: DataFrame) -> str:
@@ -71,22 +83,23 @@ def detector_dir(spark: SparkSession, tables_dir: str) -> str:
     return f"{work_dir(spark)}/detector-{_fingerprint(corpus)}"
 
 
-_LOADED: dict[tuple[str, str], PipelineModel] = {}
+_LOADED: dict[tuple[str, str], tuple[PipelineModel, str]] = {}
 _LOADING = threading.Lock()
 
 
 def saved_detector(spark: SparkSession, tables_dir: str) -> tuple[PipelineModel, str]:
-    """(detector, folder): the saved detector for this input, trained first
-    if it does not exist yet.  A detector loaded once stays loaded for the
-    rest of the application."""
+    """(detector, folder): the saved detector for this input and the folder
+    holding it, trained first if it does not exist yet.  A detector loaded
+    once stays loaded for the rest of the application."""
     folder = detector_dir(spark, tables_dir)
     key = (spark.sparkContext.applicationId, folder)
     with _LOADING:
         if key not in _LOADED:
-            if not file_exists(spark, f"{folder}/{_DONE}"):
-                train_and_save(spark, tables.labeled_texts(spark, tables_dir), folder)
-            _LOADED[key] = PipelineModel.load(f"{folder}/model")
-    return _LOADED[key], folder
+            attempt = completed_attempt(spark, folder)
+            if attempt is None:
+                _, attempt = train_and_save(spark, tables.labeled_texts(spark, tables_dir), folder)
+            _LOADED[key] = (PipelineModel.load(f"{attempt}/model"), attempt)
+    return _LOADED[key]
 
 
 def test_side(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,10 +128,10 @@ def model_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """Train, save, reload the detector in a separate session, and score the
     test side with both copies."""
     out = out_dir or scratch_path(spark, "roundtrip")
-    result = train_and_save(spark, tables.labeled_texts(spark, tables_dir), out)
+    result, attempt = train_and_save(spark, tables.labeled_texts(spark, tables_dir), out)
     other = spark.newSession()
-    reloaded = PipelineModel.read().session(other).load(f"{out}/model")
-    rows = test_side(other, out).select("page_id", "text")
+    reloaded = PipelineModel.read().session(other).load(f"{attempt}/model")
+    rows = test_side(other, attempt).select("page_id", "text")
     before = D.score_texts(result.detector, rows).select(
         "page_id", "text", F.col("probability").alias("probability_before"),
         F.col("verdict").alias("verdict_before"))
@@ -191,7 +204,7 @@ def analyze_pages(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     try:
         judged = with_sentiment(verdicts_for_pages(model, pages),
                                 tables.sentiment_outputs(spark, tables_dir), model_version)
-        judged.select("url", "fetch_id", "status", "verdict", "sentiment").write.mode("overwrite").parquet(out)
+        judged.select("url", "fetch_id", "status", "verdict", "sentiment").write.parquet(out)
     finally:
         pages.unpersist()
     return spark.read.parquet(out).select("url", "status", "verdict", "sentiment")

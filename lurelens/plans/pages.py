@@ -98,13 +98,13 @@ def ingest_submissions(spark: SparkSession, tables_dir: str, out_dir: str | None
     requests (with raw URL and reason); return all requests once each."""
     out = out_dir or scratch_path(spark, "submissions")
     ingested = subs.ingest_submissions(_subs(spark, tables_dir))
-    ingested.write.mode("overwrite").parquet(f"{out}/all")
+    ingested.write.parquet(f"{out}/all")
     written = spark.read.parquet(f"{out}/all")
     written.filter(F.col("reason").isNotNull()) \
         .select("submission_id", "raw_url", "submitted_at", "received_at", "channel", "reason") \
-        .write.mode("overwrite").parquet(f"{out}/quarantine")
+        .write.parquet(f"{out}/quarantine")
     written.filter(F.col("reason").isNull()).drop("raw_url", "reason") \
-        .write.mode("overwrite").parquet(f"{out}/clean")
+        .write.parquet(f"{out}/clean")
     return written.select("submission_id", "url", "submitted_at", "received_at", "channel", "reason")
 
 
@@ -150,14 +150,14 @@ def write_results(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     format, url, status, status_code, text."""
     out = out_dir or scratch_path(spark, "results")
     results = extract_pages(spark, tables_dir).select(*RESULT_SCHEMA.fieldNames())
-    # Computed once, then written three times.
-    staged = f"{out}/_staged"
-    results.write.mode("overwrite").parquet(staged)
+    # Computed once (into a folder of this run), then written three times.
+    staged = scratch_path(spark, "staged-results")
+    results.write.parquet(staged)
     staged_df = spark.read.parquet(staged)
     back = None
     for fmt in FORMATS:
         path = f"{out}/{fmt}"
-        write_folder(staged_df, path, fmt)
+        write_folder(staged_df, path, fmt, mode="overwrite")
         part = read_results(spark, path, fmt, RESULT_SCHEMA).select(F.lit(fmt).alias("format"), "*")
         back = part if back is None else back.unionByName(part)
     return back

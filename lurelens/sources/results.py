@@ -11,8 +11,9 @@ _CSV = {"header": "true", "multiLine": "true", "quote": '"', "escape": '"', "enc
         "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-def write_results(df: DataFrame, path: str, fmt: str, mode: str = "overwrite") -> None:
-    """Write a result table as one folder of the given format."""
+def write_results(df: DataFrame, path: str, fmt: str, mode: str = "errorifexists") -> None:
+    """Write a result table as one folder of the given format; pass
+    ``mode='overwrite'`` to replace the folder's earlier contents."""
     writer = df.write.mode(mode)
     if fmt == "parquet":
         writer.parquet(path)

@@ -33,7 +33,7 @@ def read_labeled_tsv(spark: SparkSession, path: str,
     return spark.read.schema(schema).options(**options).csv(path)
 
 
-def write_labeled_tsv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_labeled_tsv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a corpus as tab-separated text with a header, quoting fields
     that hold a tab, line break or quote."""
     options = dict(TSV_OPTIONS)

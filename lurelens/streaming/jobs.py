@@ -17,6 +17,8 @@ large deployments should run with the RocksDB state store provider.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +30,7 @@ from lurelens.functions.urls import check_urls, fetchable_url, normalize_url
 from lurelens.operators import fetchlog, keywords
 from lurelens.operators.detector import score_texts
 from lurelens.operators.snapshot import VersionedTable, newest_per_key
+from lurelens.session import file_exists, list_dir
 from lurelens.sources.tables import PAGE_FETCHES, URL_SUBMISSIONS
 
 
@@ -186,6 +189,15 @@ def start_page_verdicts(fetches: DataFrame, detector: PipelineModel, table_path:
     return _trigger(writer, available_now, processing_time).start()
 
 
+ANSWERS_SCHEMA = T.StructType([
+    T.StructField("submission_id", T.LongType()),
+    T.StructField("url", T.StringType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("verdict", T.BooleanType()),
+    T.StructField("sentiment", T.StringType()),
+])
+
+
 def answer_submissions(batch: DataFrame, page_results: DataFrame) -> DataFrame:
     """submission_id, url, status, verdict, sentiment for one batch of
     submissions, looked up in the per-URL results (url, status, verdict,
@@ -218,15 +230,19 @@ def start_analyze_submissions(submissions: DataFrame, page_results: DataFrame |
     ``page_results`` is a table (url, status, verdict, sentiment) or a
     versioned results table, whose newest version is read for every
     micro-batch so answers follow rescoring.  Each micro-batch is written to
-    its own ``batch_id=<n>`` folder with overwrite, so a replayed batch
-    replaces its own output and nothing is duplicated.
+    a fresh ``batch=<n>-<attempt>`` folder; a replayed batch whose answers are
+    already committed writes nothing, so nothing is duplicated or deleted.
     """
     once = submissions.select("submission_id", "url").dropDuplicates(["submission_id"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        prefix = f"batch={batch_id}-"
+        for name in list_dir(batch.sparkSession, sink_path):
+            if name.startswith(prefix) and file_exists(batch.sparkSession, f"{sink_path}/{name}/_SUCCESS"):
+                return
         results = page_results.read() if isinstance(page_results, VersionedTable) else page_results
-        answer_submissions(batch, results).write.mode("overwrite") \
-            .parquet(f"{sink_path}/batch_id={batch_id}")
+        answer_submissions(batch, results).write \
+            .parquet(f"{sink_path}/{prefix}{uuid.uuid4().hex[:12]}")
 
     writer = once.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(write)
     if name:
@@ -235,5 +251,9 @@ def start_analyze_submissions(submissions: DataFrame, page_results: DataFrame |
 
 
 def read_answers(spark: SparkSession, sink_path: str) -> DataFrame:
-    """All answers written by ``start_analyze_submissions``."""
-    return spark.read.parquet(sink_path).drop("batch_id")
+    """All committed answers written by ``start_analyze_submissions``."""
+    committed = [f"{sink_path}/{name}" for name in list_dir(spark, sink_path)
+                 if name.startswith("batch=") and file_exists(spark, f"{sink_path}/{name}/_SUCCESS")]
+    if not committed:
+        return spark.createDataFrame([], ANSWERS_SCHEMA)
+    return spark.read.schema(ANSWERS_SCHEMA).parquet(*committed)

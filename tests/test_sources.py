@@ -54,7 +54,7 @@ def test_result_folders_round_trip(spark, tmp_path):
     for fmt in results.FORMATS:
         path = os.path.join(str(tmp_path), fmt)
         results.write_results(df, path, fmt)
-        results.write_results(df, path, fmt)
+        results.write_results(df, path, fmt, mode="overwrite")
         back = sorted(tuple(r) for r in results.read_results(spark, path, fmt, schema).collect())
         assert back == sorted(rows), fmt
 
