@@ -1,11 +1,11 @@
 """N-gram Jaccard join: documents whose sets of word shingles overlap enough.
 
 1. Every document is reduced to a sketch: the size and a fingerprint of its
-   shingle set, and its ``signatures``, hashes of neighbouring pairs among the
-   set's smallest shingle hashes.  Documents with equal sets are one from here on.
-2. Documents that share a signature belong to one family.  A pair at the
-   threshold 0.8 shares none with probability below 1e-9, since half of the
-   neighbouring pairs or more survive in both sets.
+   shingle set, and ``signatures``, each a hash of several MinHash values.
+   Documents with equal sets are one from here on.
+2. Documents that share a signature belong to one family.  There are so many
+   signatures that a pair at the threshold shares none with probability below
+   1e-7, and each takes so many values that a common passage makes no family.
 3. Within a family, a T-occurrence search finds the links.  For a document with
    inverted lists of its shingles, the short lists are merged and the long ones
    (DivideSkip) only probed by binary search for documents that can still reach
@@ -22,6 +22,7 @@ and not NULL; an empty table gives an empty result.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,9 +33,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from lurelens.llm.components import connected_components
-from lurelens.llm.shared import per_batch, read_table, saved, window_hashes
+from lurelens.llm.shared import per_batch, read_table, row_hashes, saved, window_hashes
 
-N_SIGNATURES = 32
+N_VALUES = 6  # MinHash values in a signature
 
 
 class Shingler:
@@ -57,16 +58,33 @@ class Shingler:
             yield np.unique(window_hashes(values, min(self.size, max(1, len(words)))))
 
 
-def _sketch(size: int):
+def signatures_needed(percent: int, miss: float = 1e-7) -> int:
+    """Signatures so that a pair at the threshold shares one, but for probability ``miss``."""
+    return math.ceil(math.log(miss) / math.log(1 - (percent / 100) ** N_VALUES))
+
+
+def min_hashes(held: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """The least of a set's 32-bit hashes times each factor."""
+    low = (held >> np.uint64(32)).astype(np.uint32)
+    return np.min([(low[k:k + 512, None] * factors).min(axis=0) for k in range(0, len(low), 512)], axis=0)
+
+
+def _sketch(size: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler = Shingler(size)
+        shingler, bands = Shingler(size), signatures_needed(percent)
+        factors = np.random.default_rng(1).integers(0, 1 << 31, bands * N_VALUES, np.uint32) * np.uint32(2) + np.uint32(1)
 
         def sketch(batch: pa.RecordBatch) -> pa.RecordBatch:
             counts, prints, signatures = [], [], []
             for held in shingler.sets(batch.column("text").to_pylist()):
                 counts.append(len(held))
                 prints.append(int((held ^ (held >> np.uint64(31))).sum(dtype=np.uint64).view(np.int64)))
-                signatures.append(np.unique(window_hashes(held[:N_SIGNATURES + 1], 2)).view(np.int64))
+                if len(held):
+                    values = min_hashes(held, factors).reshape(bands, N_VALUES).astype(np.uint64)
+                    values[:, 0] |= np.arange(bands, dtype=np.uint64) << np.uint64(32)
+                    signatures.append(row_hashes(values).view(np.int64))
+                else:
+                    signatures.append(np.zeros(0, np.int64))
             return pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(prints, pa.int64()),
                  pa.array(signatures, pa.list_(pa.int64()))], names=["doc_id", "n_shingles", "print", "signatures"])
@@ -134,7 +152,7 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, b
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     sketches = saved(texts.mapInArrow(
-        _sketch(shingle_words), "doc_id long, n_shingles long, print long, signatures array<long>"), "sketches")
+        _sketch(shingle_words, percent), "doc_id long, n_shingles long, print long, signatures array<long>"), "sketches")
     alike = sketches.filter("n_shingles > 0").groupBy("n_shingles", "print").agg(F.min("doc_id").alias("first"))
     signed = sketches.join(alike.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").select(
         "doc_id", F.explode("signatures").alias("signature"))
@@ -148,7 +166,8 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, b
         F.array_except(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), F.array("block")))
     placed = (families.join(blocks, "component").withColumn("block", own)
               .select(F.col("node").alias("doc_id"), "component", "block", F.explode(others).alias("other")))
-    links = (texts.join(placed, "doc_id")
+    # The placed documents grow with the input, so they are never broadcast.
+    links = (texts.join(placed.hint("merge"), "doc_id")
              .groupBy("component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
              .applyInPandas(_links(shingle_words, percent), "a long, b long"))
     joined = connected_components(links)
@@ -161,7 +180,7 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = 5, percent: int = 8
     """The rows of ``docs``, with all their columns, without those that are near
     duplicates of a document with a smaller id."""
     later = similar_groups(docs, shingle_words, percent).filter("doc_id > component_id").select("doc_id")
-    return docs.join(later, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(later.hint("merge"), "doc_id", "left_anti").select(docs.columns)
 
 
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

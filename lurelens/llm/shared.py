@@ -28,6 +28,11 @@ def window_hashes(values: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
+def row_hashes(values: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each row of a table of unsigned 64-bit values."""
+    return window_hashes(values.ravel(), values.shape[1])[::values.shape[1]]
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of a tables folder."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
