@@ -30,13 +30,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lurelens.llm.shared import per_batch, read_table, saved
 
 ANCHOR = 32
 _STEP = 1 << 19  # windows looked at together in a long text
+_BITS = 10  # of a stretch's place for each of its number of windows and the way to its anchor
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -109,10 +110,10 @@ def _stretches(length: int):
             if not copy and text:
                 found.append(anchored_stretches(np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8), length))
                 ids.append(np.full(found[-1].shape[1], doc_id, np.int64))
-        rows = np.hstack(found) if found else np.zeros((4, 0), np.int64)
-        return pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate(ids) if ids else rows[0]), *(pa.array(r) for r in rows)],
-            names=["doc_id", "anchor", "start", "windows", "lead"])
+        anchor, start, windows, lead = np.hstack(found) if found else np.zeros((4, 0), np.int64)
+        place = (start << _BITS | windows) << _BITS | lead
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(ids) if ids else start), pa.array(anchor),
+                                           pa.array(place)], names=["doc_id", "anchor", "place"])
     return run
 
 
@@ -121,9 +122,10 @@ def _cut(length: int):
         rows = []
         for doc_id, text, parts in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "parts"))):
             if parts:
-                raw = text.encode("utf-8", "surrogatepass")
-                rows += [(p["anchor"], doc_id, p["start"], p["lead"],
-                          raw[p["start"]:p["start"] + p["windows"] + length - 1]) for p in parts]
+                raw, low = text.encode("utf-8", "surrogatepass"), (1 << _BITS) - 1
+                for part in parts:
+                    start, windows, lead = (part["place"] >> 2 * _BITS, part["place"] >> _BITS & low, part["place"] & low)
+                    rows.append((part["anchor"], doc_id, start, lead, raw[start:start + windows + length - 1]))
         return pa.RecordBatch.from_arrays(
             [pa.array(v, k) for v, k in zip(zip(*rows) if rows else [[]] * 5, [pa.int64()] * 4 + [pa.binary()])],
             names=["anchor", "doc_id", "start", "lead", "part"])
@@ -204,20 +206,18 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     firsts = prints.groupBy("a", "b").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).filter("n > 1")
     copies = saved(prints.join(firsts, ["a", "b"]).filter("doc_id > first")
                    .select("doc_id", F.lit(True).alias("copy")), "copies")
-    # Every step that needs texts joins them by document id, so one shuffle of them serves all.
-    stretches = texts.join(copies, "doc_id", "left").mapInArrow(
-        per_batch(_stretches(length)), "doc_id long, anchor long, start long, windows long, lead long")
-    one, other = stretches.alias("one"), stretches.alias("other")
-    again = one.join(other, (F.col("one.anchor") == F.col("other.anchor")) & (
-        (F.col("one.doc_id") != F.col("other.doc_id")) | (F.col("one.start") != F.col("other.start"))), "left_semi")
-    parts = again.groupBy("doc_id").agg(
-        F.collect_list(F.struct("anchor", "start", "windows", "lead")).alias("parts"))
-    ranges = (texts.join(parts, "doc_id", "left")
+    # Texts are joined by document id three times with tables that grow with the
+    # documents; as merge joins these share one shuffle of the texts.
+    stretches = texts.join(copies.hint("merge"), "doc_id", "left").mapInArrow(
+        per_batch(_stretches(length)), "doc_id long, anchor long, place long")
+    again = stretches.withColumn("n", F.count("*").over(Window.partitionBy("anchor"))).filter("n > 1")
+    parts = again.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "place")).alias("parts"))
+    ranges = (texts.join(parts.hint("merge"), "doc_id", "left")
               .mapInArrow(per_batch(_cut(length)), "anchor long, doc_id long, start long, lead long, part binary")
               .repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start")
               .mapInArrow(_removed_ranges(length), "doc_id long, from long, to long")
               .groupBy("doc_id").agg(F.collect_list(F.struct("from", "to")).alias("ranges")))
-    return texts.join(copies, "doc_id", "left").join(ranges, "doc_id", "left").mapInArrow(
+    return texts.join(ranges.join(copies, "doc_id", "full").hint("merge"), "doc_id", "left").mapInArrow(
         per_batch(_digest(length)), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, "
                                     "removed array<struct<from: long, to: long>>")
 
