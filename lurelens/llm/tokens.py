@@ -60,8 +60,8 @@ class PieceEncoder:
                 ["".join(f" {p}" for p in some)], add_special_tokens=False)[0].ids, "<i4")
             starts = np.flatnonzero(self.opens[ids])
             if len(starts) == len(some):
-                ends = [*starts[1:], len(ids)]
-                self.seen.update((p, ids[a:b].tobytes()) for p, a, b in zip(some, starts, ends))
+                raw, cuts = ids.tobytes(), [*(4 * starts).tolist(), 4 * len(ids)]
+                self.seen.update((p, raw[a:b]) for p, a, b in zip(some, cuts, cuts[1:]))
             else:
                 self.seen.update(zip(some, self.whole([f" {p}" for p in some])))
 
