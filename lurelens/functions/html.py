@@ -10,25 +10,37 @@ import re
 from html.parser import HTMLParser
 
 _BOM = b"\xef\xbb\xbf"
-# First charset named by a <meta charset=...> or an http-equiv content-type.
-_META_CHARSET = re.compile(rb"""<meta\b[^>]*?charset\s*=\s*["']?\s*([A-Za-z0-9_.:-]+)""",
-                           re.IGNORECASE)
+_META = re.compile(rb"<!--.*?(?:-->|$)|<meta\b([^>]*)>", re.IGNORECASE | re.DOTALL)
+_ATTRIBUTE = re.compile(rb"""([a-z-]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+_CHARSET = re.compile(rb"""charset\s*=\s*["']?\s*([a-z0-9_.:-]+)""", re.IGNORECASE)
 _UTF8_NAMES = {"utf-8", "utf8"}
 _WINDOWS_1252_NAMES = {"iso-8859-1", "iso8859-1", "latin1", "latin-1", "l1",
                        "windows-1252", "cp1252", "us-ascii", "ascii"}
 
 
+def _declared_charset(body: bytes) -> str | None:
+    """The first charset named by a <meta charset=...> or an http-equiv
+    content-type, outside comments."""
+    for tag in _META.finditer(body):
+        values = {m[1].lower(): m[2] or m[3] or m[4] or b"" for m in _ATTRIBUTE.finditer(tag[1] or b"")}
+        name = values.get(b"charset", b"").strip()
+        if not name and values.get(b"http-equiv", b"").strip().lower() == b"content-type":
+            found = _CHARSET.search(values.get(b"content", b""))
+            name = found[1] if found else b""
+        if name:
+            return name.decode("ascii", "replace").lower()
+    return None
+
+
 def detect_charset(body: bytes) -> str:
     """'utf-8' or 'windows-1252', as a browser-like parser would choose."""
     if body.startswith(_BOM):
         return "utf-8"
-    match = _META_CHARSET.search(body)
-    if match:
-        name = match.group(1).decode("ascii", "replace").lower()
-        if name in _UTF8_NAMES:
-            return "utf-8"
-        if name in _WINDOWS_1252_NAMES:
-            return "windows-1252"
+    name = _declared_charset(body)
+    if name in _UTF8_NAMES:
+        return "utf-8"
+    if name in _WINDOWS_1252_NAMES:
+        return "windows-1252"
     try:
         body.decode("utf-8")
         return "utf-8"
@@ -99,6 +111,8 @@ def visible_text(html: str) -> str:
     """Text nodes of an HTML document, stripped and joined with one space."""
     parser = _VisibleText()
     parser.feed(html)
+    if parser.rawdata.startswith("<!--"):  # a comment the page does not close
+        parser.rawdata = ""
     parser.close()
     parser._flush()
     return " ".join(parser.nodes)

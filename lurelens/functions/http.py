@@ -22,61 +22,75 @@ class Response:
     final_url: str | None = None
 
 
-Transport = Callable[[str, float, int], Response]
+Transport = Callable[[str, float, "int | None"], Response]
 
 
 class FetchError(Exception):
     """A transport failure reported as the ``error`` column (e.g. 'timeout')."""
 
 
-def public_http_url(url: str) -> bool:
-    """True for http(s) URLs whose host is not loopback, private or
-    link-local (checked again on every redirect)."""
+def _resolve(host: str) -> list[str]:
+    """Every address of a host name, as the system resolves it (it also reads
+    short, decimal and hexadecimal forms of an address)."""
+    import socket
+    return [info[4][0] for info in socket.getaddrinfo(host, None)]
+
+
+def public_http_url(url: str, resolve: Callable[[str], list[str]] = _resolve) -> bool:
+    """True for http(s) URLs whose host has only public addresses."""
     import ipaddress
     from urllib.parse import urlsplit
 
     parts = urlsplit(url)
-    host = (parts.hostname or "").lower()
-    if parts.scheme.lower() not in ("http", "https") or not host or host == "localhost":
+    host = (parts.hostname or "").lower().rstrip(".")
+    if parts.scheme.lower() not in ("http", "https") or not host or host.split(".")[-1] == "localhost":
         return False
     try:
-        address = ipaddress.ip_address(host)
-    except ValueError:
-        return True
-    return not (address.is_loopback or address.is_private or address.is_link_local)
+        found = [ipaddress.ip_address(address.split("%")[0]) for address in resolve(host)]
+    except (OSError, UnicodeError, ValueError):
+        return False
+    found = [getattr(address, "ipv4_mapped", None) or address for address in found]
+    return bool(found) and all(address.is_global and not address.is_multicast for address in found)
 
 
-def urllib_transport(url: str, timeout: float, max_bytes: int) -> Response:
-    """GET with the standard library; bodies over ``max_bytes`` fail, and a
-    redirect to a non-public or non-http(s) URL is refused."""
+def urllib_transport(url: str, timeout: float, max_bytes: int | None = None,
+                     resolve: Callable[[str], list[str]] = _resolve) -> Response:
+    """GET with the standard library.  Hosts with a private address are refused,
+    on the first request and on every redirect; a body over ``max_bytes``, if
+    that is given, fails and is never cut."""
     import socket
     import urllib.error
     import urllib.request
 
     class _PublicRedirects(urllib.request.HTTPRedirectHandler):
         def redirect_request(self, req, fp, code, msg, headers, newurl):
-            if not public_http_url(newurl):
+            if not public_http_url(newurl, resolve):
                 raise FetchError("redirect_refused")
             return super().redirect_request(req, fp, code, msg, headers, newurl)
 
-    opener = urllib.request.build_opener(_PublicRedirects)
+    def read(reply) -> bytes:
+        body = reply.read() if max_bytes is None else reply.read(max_bytes + 1)
+        if max_bytes is not None and len(body) > max_bytes:
+            raise FetchError("size_limit")
+        return body
+
+    if not public_http_url(url, resolve):
+        raise FetchError("host_refused")
+    # Without proxies, so that the host that was checked is the one asked.
+    opener = urllib.request.build_opener(urllib.request.ProxyHandler({}), _PublicRedirects)
     request = urllib.request.Request(url, headers={"User-Agent": "lurelens/0.1"})
     try:
         with opener.open(request, timeout=timeout) as reply:
-            body = reply.read(max_bytes + 1)
-            status, headers, final = reply.status, reply.headers, reply.geturl()
+            return Response(reply.status, read(reply), reply.headers.get("Content-Type"), reply.geturl())
     except urllib.error.HTTPError as err:
-        return Response(err.code, err.read(max_bytes + 1)[:max_bytes], err.headers.get("Content-Type"), url)
+        return Response(err.code, read(err), err.headers.get("Content-Type"), url)
     except (socket.timeout, TimeoutError) as err:
         raise FetchError("timeout") from err
     except urllib.error.URLError as err:
         raise FetchError(f"connection: {err.reason}") from err
-    if len(body) > max_bytes:
-        raise FetchError("size_limit")
-    return Response(status, body, headers.get("Content-Type"), final)
 
 
-def fetch_batches(transport: Transport, timeout: float, max_bytes: int):
+def fetch_batches(transport: Transport, timeout: float, max_bytes: int | None):
     """A ``mapInPandas`` function requesting every URL of each batch once."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

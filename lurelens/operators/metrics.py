@@ -46,7 +46,7 @@ def running_totals(df: DataFrame, group_cols: Sequence[str], order_col: str,
     in one task, however large it is.
     """
     groups = list(group_cols)
-    n = ranges or max(df.sparkSession.sparkContext.defaultParallelism, 2)
+    n = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     work_dir(df.sparkSession)  # makes sure a checkpoint folder is set
     # The range number must be the same wherever it is read below, and a
     # partition id read through adaptive execution's shuffle readers is not

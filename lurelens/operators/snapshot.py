@@ -72,12 +72,17 @@ class VersionedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(path)
 
-    def commit(self, df: DataFrame, version: int) -> bool:
-        """Write ``df`` as ``version`` in a fresh attempt folder.  Returns
-        False, writing nothing, when the version is already committed."""
+    def has_batch(self, batch: str) -> bool:
+        """Whether a version made from this named batch is committed."""
+        return any(f"-{batch}-" in name and self._committed(name) for _, name in self._attempts())
+
+    def commit(self, df: DataFrame, version: int, batch: str = "batch") -> bool:
+        """Write ``df`` as ``version`` in a fresh attempt folder, which also
+        carries the name of the batch it came from.  Returns False, writing
+        nothing, when the version is already committed."""
         if self.version_path(version) is not None:
             return False
-        target = f"{self.path}/{_PREFIX}{version:012d}-{uuid.uuid4().hex[:12]}"
+        target = f"{self.path}/{_PREFIX}{version:012d}-{batch}-{uuid.uuid4().hex[:12]}"
         df.select(*[f.name for f in self.schema.fields]).write.parquet(target)
         return True
 

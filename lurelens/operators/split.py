@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,13 +28,15 @@ def hash_split(df: DataFrame, key: str = "text", test_fraction: float = 0.2,
 
 
 def random_split(df: DataFrame, test_fraction: float = 0.2, seed: int = 42,
-                 out_col: str = "split") -> DataFrame:
+                 out_col: str = "split", position: Sequence[str] = ()) -> DataFrame:
     """Tag each row 'test' independently with probability ``test_fraction``.
 
-    Like ``DataFrame.randomSplit`` it depends on the input layout, but the
-    same layout always gives the same split.
+    With ``position``, columns that name a row's place in its input file, the
+    draw is a hash of it, and the split is the same on any cluster.  Without,
+    it depends on the partitioning, like ``DataFrame.randomSplit``.
     """
-    side = F.when(F.rand(seed) < test_fraction, F.lit("test")).otherwise(F.lit("train"))
+    draw = F.pmod(F.xxhash64(F.lit(seed), *position), F.lit(1 << 30)) / (1 << 30) if position else F.rand(seed)
+    side = F.when(draw < test_fraction, F.lit("test")).otherwise(F.lit("train"))
     return df.withColumn(out_col, side)
 
 

@@ -156,8 +156,10 @@ def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def random_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training rows with a seeded random side ('train' or 'test')."""
-    return split.random_split(training_rows(spark, tables_dir)).select(
-        "page_id", "text", "label_index", "split")
+    rows = tables.read_table(spark, tables_dir, "labeled_texts").select(
+        "*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    kept, _ = prepare.split_by_label_quality(rows)
+    return split.random_split(kept, position=("_file", "_row")).select("page_id", "text", "label_index", "split")
 
 
 def label_balance_by_split(spark: SparkSession, tables_dir: str) -> DataFrame:

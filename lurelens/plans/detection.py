@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import threading
+import time
 import uuid
 from collections.abc import Sequence
 
@@ -42,7 +43,7 @@ def train_and_save(spark: SparkSession, corpus: DataFrame, out_dir: str,
     folder under ``out_dir``: ``model`` (the detector), ``metrics``,
     ``training_rows`` and ``rejected``, then the completion marker.  Returns
     the result and the attempt folder; nothing existing is overwritten."""
-    attempt = f"{out_dir}/attempt-{uuid.uuid4().hex[:12]}"
+    attempt = f"{out_dir}/attempt-{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
     kept, rejected = prepare.split_by_label_quality(corpus)
     rejected.select("page_id", "text", "label", "reason").write.parquet(f"{attempt}/rejected")
     split.hash_split(kept).write.parquet(f"{attempt}/training_rows")
@@ -57,24 +58,27 @@ def train_and_save(spark: SparkSession, corpus: DataFrame, out_dir: str,
 
 
 def completed_attempt(spark: SparkSession, out_dir: str) -> str | None:
-    """The first completed training attempt under ``out_dir``, if any."""
-    for name in list_dir(spark, out_dir):
+    """The newest completed training attempt under ``out_dir``, if any."""
+    for name in reversed(list_dir(spark, out_dir)):
         if name.startswith("attempt-") and file_exists(spark, f"{out_dir}/{name}/{_DONE}"):
             return f"{out_dir}/{name}"
     return None
 
 
 def train_detector(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Train the detector on the labelled corpus and save it; returns the
-    metrics table (model, accuracy, auroc, is_best, train_rows, test_rows)."""
-    out = out_dir or scratch_path(spark, "detector")
+    """Train the detector on the labelled corpus and save it where the scoring
+    jobs look for it; returns the metrics table (model, accuracy, auroc,
+    is_best, train_rows, test_rows)."""
+    out = out_dir or detector_dir(spark, tables_dir)
     _, attempt = train_and_save(spark, tables.labeled_texts(spark, tables_dir), out)
     return spark.read.parquet(f"{attempt}/metrics")
 
 
 def _fingerprint(df: DataFrame) -> str:
-    files = "\n".join([DETECTOR_LAYOUT, *sorted(df.inputFiles())])
-    return hashlib.sha1(files.encode("utf-8")).hexdigest()[:16]
+    """Changes with the name, size or time of any file of a table."""
+    files = df.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    found = files.agg(F.count("*"), F.sum(F.xxhash64(*files.columns) % (1 << 40))).first()
+    return hashlib.sha1(f"{DETECTOR_LAYOUT} {tuple(found)}".encode()).hexdigest()[:16]
 
 
 def detector_dir(spark: SparkSession, tables_dir: str) -> str:
@@ -83,23 +87,23 @@ def detector_dir(spark: SparkSession, tables_dir: str) -> str:
     return f"{work_dir(spark)}/detector-{_fingerprint(corpus)}"
 
 
-_LOADED: dict[tuple[str, str], tuple[PipelineModel, str]] = {}
+_LOADED: dict[tuple[str, str], PipelineModel] = {}
 _LOADING = threading.Lock()
 
 
 def saved_detector(spark: SparkSession, tables_dir: str) -> tuple[PipelineModel, str]:
-    """(detector, folder): the saved detector for this input and the folder
-    holding it, trained first if it does not exist yet.  A detector loaded
+    """(detector, folder): the newest saved detector for this input and the
+    folder holding it, trained first if none exists yet.  A detector loaded
     once stays loaded for the rest of the application."""
     folder = detector_dir(spark, tables_dir)
-    key = (spark.sparkContext.applicationId, folder)
     with _LOADING:
+        attempt = completed_attempt(spark, folder)
+        if attempt is None:
+            _, attempt = train_and_save(spark, tables.labeled_texts(spark, tables_dir), folder)
+        key = (spark.sparkContext.applicationId, attempt)
         if key not in _LOADED:
-            attempt = completed_attempt(spark, folder)
-            if attempt is None:
-                _, attempt = train_and_save(spark, tables.labeled_texts(spark, tables_dir), folder)
-            _LOADED[key] = (PipelineModel.load(f"{attempt}/model"), attempt)
-    return _LOADED[key]
+            _LOADED[key] = PipelineModel.load(f"{attempt}/model")
+        return _LOADED[key], attempt
 
 
 def test_side(spark: SparkSession, folder: str) -> DataFrame:
@@ -231,9 +235,10 @@ def rescore_into(table: VersionedTable, latest: DataFrame, model: PipelineModel,
     writes nothing, when no row changes.
     """
     existing = table.read()
+    scored_by = f"{model.uid}/{model_version}"  # a change of either model makes a row stale
     key = existing.select("url", F.col("fetch_id").alias("_old_fetch"), F.col("model_id").alias("_old_model"))
     stale = F.col("_old_fetch").isNull() | (F.col("_old_fetch") != F.col("fetch_id")) \
-        | (F.col("_old_model") != F.lit(model.uid))
+        | (F.col("_old_model") != F.lit(scored_by))
     changed = latest.join(key, "url", "left").filter(stale).drop("_old_fetch", "_old_model") \
         .persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -242,7 +247,7 @@ def rescore_into(table: VersionedTable, latest: DataFrame, model: PipelineModel,
         pages = fetchlog.with_page_text(changed).drop("body").persist(StorageLevel.MEMORY_AND_DISK)
         try:
             judged = with_sentiment(verdicts_for_pages(model, pages), outputs, model_version) \
-                .withColumn("model_id", F.lit(model.uid))
+                .withColumn("model_id", F.lit(scored_by))
             columns = RESULTS_SCHEMA.fieldNames()
             kept = existing.join(changed.select("url"), "url", "left_anti")
             table.commit(kept.select(*columns).unionByName(judged.select(*columns)), next_version(table))

@@ -48,33 +48,19 @@ def sentiment_for(outputs: DataFrame, model_version: str = S.DEFAULT_MODEL_VERSI
         .select("fetch_id", S.sentiment_label("logits").alias("sentiment"))
 
 
-MAX_MODEL_VERSIONS = 64
+def agreement_by_version(outputs: DataFrame) -> DataFrame:
+    """Per pair of model versions that labelled a fetch in common: the fetches
+    labelled by both (non-NULL) and the share on which the labels agree."""
+    labels = outputs.select("fetch_id", "model_version", S.sentiment_label("logits").alias("sentiment")) \
+        .filter(F.col("sentiment").isNotNull())
+    # A fetch has one row per version, so the join stays near the table's size.
+    a, b = (labels.select("fetch_id", F.col("model_version").alias(f"version_{x}"),
+                          F.col("sentiment").alias(f"sentiment_{x}")) for x in "ab")
+    return (a.join(b, "fetch_id").filter("version_a < version_b").groupBy("version_a", "version_b")
+            .agg(F.count("*").alias("fetches"),
+                 F.avg((F.col("sentiment_a") == F.col("sentiment_b")).cast("double")).alias("agreement")))
 
 
 def sentiment_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per pair of model versions: fetches labelled by both (non-NULL) and
-    the share on which the two labels agree."""
-    labels = tables.sentiment_outputs(spark, tables_dir).select(
-        "fetch_id", "model_version", S.sentiment_label("logits").alias("sentiment")) \
-        .filter(F.col("sentiment").isNotNull())
-    versions = [r.model_version for r in labels.select("model_version").distinct()
-                .orderBy("model_version").limit(MAX_MODEL_VERSIONS + 1).collect()]
-    if len(versions) > MAX_MODEL_VERSIONS:
-        raise ValueError(f"more than {MAX_MODEL_VERSIONS} model versions to compare")
-    # One row per fetch with a column per version (pivot values are known).
-    wide = labels.groupBy("fetch_id").pivot("model_version", versions).agg(F.first("sentiment"))
-    pairs = [(a, b) for i, a in enumerate(versions) for b in versions[i + 1:]]
-    if not pairs:
-        return spark.createDataFrame([], "version_a string, version_b string, fetches bigint, agreement double")
-    sums = []
-    for i, (a, b) in enumerate(pairs):
-        both = F.col(f"`{a}`").isNotNull() & F.col(f"`{b}`").isNotNull()
-        sums += [F.sum(both.cast("long")).alias(f"n{i}"),
-                 F.sum((both & (F.col(f"`{a}`") == F.col(f"`{b}`"))).cast("long")).alias(f"m{i}")]
-    totals = wide.agg(*sums)
-    rows = F.explode(F.array(*[
-        F.struct(F.lit(a).alias("version_a"), F.lit(b).alias("version_b"),
-                 F.coalesce(F.col(f"n{i}"), F.lit(0)).alias("fetches"),
-                 (F.col(f"m{i}") / F.col(f"n{i}")).cast("double").alias("agreement"))
-        for i, (a, b) in enumerate(pairs)]))
-    return totals.select(rows.alias("p")).select("p.*")
+    """How often each two sentiment model versions agree."""
+    return agreement_by_version(tables.sentiment_outputs(spark, tables_dir))

@@ -2,9 +2,9 @@
 
 Each distinct fetchable URL is requested once, inside ``mapInPandas`` tasks,
 through a *transport*: a function ``(url, timeout, max_bytes) -> Response``.
-The default transport uses the standard library with a timeout, a size cap
-and redirects only to public http(s) hosts; tests and offline runs inject
-their own.
+The default transport uses the standard library with a timeout and asks only
+hosts whose addresses are all public, also after redirects; tests and offline
+runs inject their own.
 A URL that fails yields a row with ``error`` set instead of failing the job.
 
 Fetching has side effects and task retries repeat requests, so write the
@@ -39,7 +39,7 @@ __all__ = ["FETCHED", "FetchError", "Response", "Transport", "fetch_urls", "urll
 
 
 def fetch_urls(urls: DataFrame, url_col: str = "url", transport: Transport | None = None,
-               timeout: float = 10.0, max_bytes: int = 5 * 1024 * 1024,
+               timeout: float = 10.0, max_bytes: int | None = None,
                partitions: int | None = None, tasks_per_host: int = 4) -> DataFrame:
     """Fetch every distinct fetchable URL of ``urls`` once.
 
@@ -47,7 +47,8 @@ def fetch_urls(urls: DataFrame, url_col: str = "url", transport: Transport | Non
     ports) are never requested.  Rows are spread by host with at most
     ``tasks_per_host`` tasks per host, which bounds the load on any one shop
     while a very large host is still split.  Output columns: url, final_url,
-    fetched_at, status_code, content_type, body, error, elapsed_ms.
+    fetched_at, status_code, content_type, body, error, elapsed_ms.  With
+    ``max_bytes`` a longer page becomes a row with the error ``size_limit``.
     """
     send = transport or urllib_transport
     spark = urls.sparkSession

@@ -29,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lurelens.functions.urls import check_urls, fetchable_url, normalize_url
 from lurelens.operators import fetchlog, keywords
 from lurelens.operators.detector import score_texts
-from lurelens.operators.snapshot import VersionedTable, newest_per_key
+from lurelens.operators.snapshot import VersionedTable, newest_per_key, next_version
 from lurelens.session import file_exists, list_dir
 from lurelens.sources.tables import PAGE_FETCHES, URL_SUBMISSIONS
 
@@ -71,11 +71,25 @@ def _append(df: DataFrame, sink_path: str, checkpoint_path: str, available_now:
     return _trigger(writer, available_now, processing_time).start()
 
 
+def _batch_name(batch: DataFrame, batch_id: int) -> str:
+    """Names a micro-batch across checkpoints, which all count from 0: by the
+    id that Spark keeps in the checkpoint, and the number."""
+    query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"{(query or 'query').replace('-', '')}.{batch_id}"
+
+
+def _pass_over(batch: DataFrame) -> None:
+    """Read a batch whose output is already committed: Spark commits the state
+    of a replayed batch only when its rows are consumed."""
+    batch.write.format("noop").mode("overwrite").save()
+
+
 def extract_pages_stream(fetches: DataFrame) -> DataFrame:
     """One row per distinct fetch: fetch_id, url, fetched_at, status, text."""
     once = fetches.select("fetch_id", "url", "fetched_at", "status_code", "body") \
         .dropDuplicates(["fetch_id"])
-    return fetchlog.with_page_text(once).select("fetch_id", "url", "fetched_at", "status", "text")
+    return fetchlog.with_page_text(once).select(
+        "fetch_id", "url", "fetched_at", "status", F.when(F.col("status") == "ok", F.col("text")).alias("text"))
 
 
 def start_extract_pages(fetches: DataFrame, sink_path: str, checkpoint_path: str,
@@ -122,12 +136,16 @@ def start_distinct_urls(submissions: DataFrame, table_path: str, checkpoint_path
                         available_now: bool = False, processing_time: str | None = None,
                         name: str | None = None) -> StreamingQuery:
     """Keep the distinct-URL table at ``table_path`` current: each batch's
-    complete result is committed as the version named by its batch id."""
+    complete result is committed as a new version."""
     spark = submissions.sparkSession
     table = VersionedTable(spark, table_path, DISTINCT_URLS_SCHEMA)
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        table.commit(batch, batch_id)
+        name = _batch_name(batch, batch_id)
+        if table.has_batch(name):
+            _pass_over(batch)
+        else:
+            table.commit(batch, next_version(table), name)
 
     writer = (distinct_urls_stream(submissions).writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint_path).foreachBatch(commit))
@@ -145,14 +163,14 @@ PAGE_VERDICTS_SCHEMA = T.StructType([
 ])
 
 
-def merge_page_verdicts(table: VersionedTable, batch: DataFrame, batch_id: int,
-                        detector: PipelineModel) -> None:
+def merge_page_verdicts(table: VersionedTable, batch: DataFrame, version: int,
+                        detector: PipelineModel, name: str = "batch") -> None:
     """Merge one batch of fetch-log rows into the per-URL verdict table.
 
     Only URLs whose newest fetch in the batch is newer than the stored one
     are parsed and scored; everything else is carried over unchanged.
     """
-    base_version = table.latest_version(before=batch_id)
+    base_version = table.latest_version(before=version)
     current = table.read(base_version) if base_version is not None else \
         table.spark.createDataFrame([], table.schema)
     newest = newest_per_key(batch.select("url", "fetch_id", "fetched_at", "status_code", "body"),
@@ -167,7 +185,7 @@ def merge_page_verdicts(table: VersionedTable, batch: DataFrame, batch_id: int,
         failed = pages.filter(F.col("status") != "ok").withColumn("verdict", F.lit(None).cast("boolean"))
         fresh = ok.unionByName(failed).select(*PAGE_VERDICTS_SCHEMA.fieldNames())
         kept = current.join(fresh.select("url"), "url", "left_anti")
-        table.commit(kept.unionByName(fresh), batch_id)
+        table.commit(kept.unionByName(fresh), version, name)
     finally:
         pages.unpersist()
 
@@ -181,7 +199,11 @@ def start_page_verdicts(fetches: DataFrame, detector: PipelineModel, table_path:
     table = VersionedTable(spark, table_path, PAGE_VERDICTS_SCHEMA)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_page_verdicts(table, batch, batch_id, detector)
+        name = _batch_name(batch, batch_id)
+        if table.has_batch(name):
+            _pass_over(batch)
+        else:
+            merge_page_verdicts(table, batch, next_version(table), detector, name)
 
     writer = fetches.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(merge)
     if name:
@@ -230,16 +252,16 @@ def start_analyze_submissions(submissions: DataFrame, page_results: DataFrame |
     ``page_results`` is a table (url, status, verdict, sentiment) or a
     versioned results table, whose newest version is read for every
     micro-batch so answers follow rescoring.  Each micro-batch is written to
-    a fresh ``batch=<n>-<attempt>`` folder; a replayed batch whose answers are
-    already committed writes nothing, so nothing is duplicated or deleted.
+    a fresh ``batch=<query>.<n>-<attempt>`` folder; a replayed batch whose answers
+    are already committed writes nothing, so nothing is duplicated or deleted.
     """
     once = submissions.select("submission_id", "url").dropDuplicates(["submission_id"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        prefix = f"batch={batch_id}-"
+        prefix = f"batch={_batch_name(batch, batch_id)}-"
         for name in list_dir(batch.sparkSession, sink_path):
             if name.startswith(prefix) and file_exists(batch.sparkSession, f"{sink_path}/{name}/_SUCCESS"):
-                return
+                return _pass_over(batch)
         results = page_results.read() if isinstance(page_results, VersionedTable) else page_results
         answer_submissions(batch, results).write \
             .parquet(f"{sink_path}/{prefix}{uuid.uuid4().hex[:12]}")

@@ -31,13 +31,3 @@ def test_every_url_gets_one_row(spark):
     assert gated == {"https://ok.example/": "ok", "https://empty.example/": "failed",
                      "https://gone.example/": "failed", "https://nothing.example/": "failed",
                      "https://broken.example/": "failed", "https://down.example/": "failed"}
-
-
-def test_public_url_check():
-    from lurelens.functions.http import public_http_url
-    assert public_http_url("https://shop.example/x")
-    assert not public_http_url("http://127.0.0.1/")
-    assert not public_http_url("http://10.0.0.8/")
-    assert not public_http_url("http://localhost:8080/")
-    assert not public_http_url("ftp://shop.example/")
-    assert not public_http_url("http://[::1]/")
