@@ -68,6 +68,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     # submissions and fetch log
     "validate_urls": pages.validate_urls,
     "ingest_submissions": pages.ingest_submissions,
+    "submission_latency": pages.submission_latency,
     "top_submitted_urls": pages.top_submitted_urls,
     "urls_to_fetch": pages.urls_to_fetch,
     "fetch_pages": pages.fetch_pages,

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lurelens.operators.metrics import running_totals
 from lurelens.functions.urls import check_urls, fetchable_url, normalize_url, url_host
 from lurelens.operators import fetchlog
 
@@ -32,6 +33,28 @@ def distinct_submissions(submissions: DataFrame) -> DataFrame:
     return submissions.dropDuplicates(["submission_id"])
 
 
+def submission_latency(submissions: DataFrame, percents: tuple[int, ...] = (50, 95, 99)) -> DataFrame:
+    """Per channel and UTC day of submission: requests, and how many seconds
+    they took to reach the queue (``pNN``: the smallest delay that at least NN
+    percent do not exceed).
+
+    Equal delays are counted first and ranked over range partitions, so a busy
+    channel is never sorted in one task.
+    """
+    sent, got = F.unix_micros("submitted_at"), F.unix_micros("received_at")
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(sent / F.lit(86_400_000_000)).cast("int"))
+    counts = (distinct_submissions(submissions).select("channel", day.alias("day"), (got - sent).alias("delay"))
+              .groupBy("channel", "day", "delay").agg(F.count("*").alias("n")))
+    ranked = running_totals(counts, ["channel", "day"], "delay", ["n"])
+    totals = counts.groupBy("channel", "day").agg(F.sum("n").alias("submissions"), F.max("delay").alias("longest"))
+    reached = 100 * (F.col("n_before") + F.col("n"))
+    return (ranked.join(totals, ["channel", "day"]).groupBy("channel", "day", "submissions", "longest")
+            .agg(*[(F.min(F.when(reached >= p * F.col("submissions"), F.col("delay"))) / 1e6).alias(f"p{p}")
+                   for p in percents])
+            .select("channel", "day", "submissions", *[f"p{p}" for p in percents],
+                    (F.col("longest") / 1e6).alias("max_delay")))
+
+
 def ingest_submissions(submissions: DataFrame) -> DataFrame:
     """Each request once, with its normalised URL and refusal reason.
 

@@ -108,6 +108,11 @@ def ingest_submissions(spark: SparkSession, tables_dir: str, out_dir: str | None
     return written.select("submission_id", "url", "submitted_at", "received_at", "channel", "reason")
 
 
+def submission_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per channel and day, how long submissions take to reach the queue."""
+    return subs.submission_latency(_subs(spark, tables_dir))
+
+
 def top_submitted_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 most requested valid URLs with their first and last request times."""
     return subs.top_submitted_urls(_subs(spark, tables_dir))

@@ -95,3 +95,15 @@ SELECT u.url, l.fetch_id, l.status_code, l.body,
        CASE WHEN l.fetch_id IS NULL THEN 'not_fetched' ELSE l.error END AS error
 FROM urls u LEFT JOIN latest l USING (url)
 """
+
+SUBMISSION_LATENCY_SQL = """
+WITH once AS (SELECT DISTINCT submission_id, submitted_at, received_at, channel FROM url_submissions),
+delays AS (SELECT channel, CAST(submitted_at AS DATE) AS day, epoch_us(received_at) - epoch_us(submitted_at) AS d
+           FROM once),
+ranked AS (SELECT *, count(*) OVER (PARTITION BY channel, day ORDER BY d) AS reached,
+                  count(*) OVER (PARTITION BY channel, day) AS n FROM delays)
+SELECT channel, day, count(*) AS submissions,
+       min(d) FILTER (100 * reached >= 50 * n) / 1e6 AS p50, min(d) FILTER (100 * reached >= 95 * n) / 1e6 AS p95,
+       min(d) FILTER (100 * reached >= 99 * n) / 1e6 AS p99, max(d) / 1e6 AS max_delay
+FROM ranked GROUP BY channel, day
+"""

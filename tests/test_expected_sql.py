@@ -43,6 +43,7 @@ CASES = {
     "sentiment_agreement": (sentiment.sentiment_agreement, evaluation_sql.SENTIMENT_AGREEMENT_SQL),
     "validate_urls": (pages.validate_urls, pages_sql.VALIDATE_URLS_SQL),
     "ingest_submissions": (pages.ingest_submissions, pages_sql.INGEST_SUBMISSIONS_SQL),
+    "submission_latency": (pages.submission_latency, pages_sql.SUBMISSION_LATENCY_SQL),
     "top_submitted_urls": (pages.top_submitted_urls, pages_sql.TOP_SUBMITTED_URLS_SQL),
     "urls_to_fetch": (pages.urls_to_fetch, pages_sql.URLS_TO_FETCH_SQL),
     "latest_fetch_per_url": (pages.latest_fetch_per_url, pages_sql.LATEST_FETCH_PER_URL_SQL),
