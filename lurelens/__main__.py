@@ -55,6 +55,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "analyze_pages": detection.analyze_pages,
     "rescore_snapshot": detection.rescore_snapshot,
     "page_top_terms": detection.page_top_terms,
+    "flagged_pages_explained": detection.flagged_pages_explained,
     "vocabulary_coverage": detection.vocabulary_coverage,
     "verdicts_by_host": detection.verdicts_by_host,
     "detector_drift": detection.detector_drift,

@@ -76,11 +76,13 @@ def html_to_text(fetches: DataFrame) -> DataFrame:
     return distinct_fetches(rows.select("fetch_id", page_text("body").alias("text")))
 
 
-def fetch_texts(fetches: DataFrame, columns: tuple[str, ...] = ("url", "fetched_at")) -> DataFrame:
-    """One row per fetch: fetch_id, the given columns, status_code, status and
-    text (visible text of status-200 bodies, else NULL)."""
+def ok_fetches(fetches: DataFrame, columns: tuple[str, ...] = ()) -> DataFrame:
+    """fetch_id, the given columns and the text of every fetch whose page has text.
+
+    Repeated log rows are still there: compute what is wanted of the texts first,
+    then apply ``distinct_fetches`` to that, so texts are not shuffled."""
     rows = fetches.select("fetch_id", *columns, "status_code", "body")
-    return distinct_fetches(with_page_text(rows).drop("body"))
+    return with_page_text(rows).filter(F.col("status") == "ok").select("fetch_id", *columns, "text")
 
 
 def latest_fetches(fetches: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:

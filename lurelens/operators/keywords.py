@@ -29,8 +29,8 @@ def page_keyword_scores(fetches: DataFrame) -> DataFrame:
     """Per distinct status-200 fetch with a body: fetch_id, url and the five
     keyword and style scores of its visible text."""
     accepted = fetches.filter((F.col("status_code") == 200) & F.col("body").isNotNull())
-    pages = fetchlog.fetch_texts(accepted, ("url",))
-    return keyword_scores(pages).select("fetch_id", "url", *SCORE_COLUMNS)
+    pages = fetchlog.with_page_text(accepted.select("fetch_id", "url", "status_code", "body"))
+    return fetchlog.distinct_fetches(keyword_scores(pages).select("fetch_id", "url", *SCORE_COLUMNS))
 
 
 def keyword_matches(pages: DataFrame, text_col: str = "text", lexicon_name: str = "default") -> DataFrame:

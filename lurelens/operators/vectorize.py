@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, VectorAssembler
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,17 +27,16 @@ STYLE_FEATURES = ("urgency_score", "scarcity_score", "social_proof_score",
                   "text_length", "caps_ratio")
 
 
-def term_statistics(df: DataFrame, tokens_col: str = "words_array",
-                    extra: DataFrame | None = None) -> DataFrame:
-    """(term, total occurrences, documents containing it) over all rows."""
-    occurrences = df.select(F.explode(tokens_col).alias("term"),
-                            F.lit(1).alias("occ"), F.lit(0).alias("doc"))
-    presence = df.select(F.explode(F.array_distinct(tokens_col)).alias("term"),
-                         F.lit(0).alias("occ"), F.lit(1).alias("doc"))
-    rows = occurrences.unionByName(presence)
-    if extra is not None:
-        rows = rows.unionByName(extra)
-    return (rows
+def term_statistics(df: DataFrame, tokens_col: str = "words_array") -> DataFrame:
+    """(term, total occurrences, documents containing it) over all rows, in one
+    pass.  The row with a NULL term counts the documents themselves."""
+    tokens = F.coalesce(F.col(tokens_col), F.array().cast("array<string>"))
+
+    def entries(terms: Column, occ: int, doc: int) -> Column:
+        return F.transform(terms, lambda t: F.struct(t.alias("term"), F.lit(occ).alias("occ"), F.lit(doc).alias("doc")))
+
+    marked = F.concat(F.array_distinct(tokens), F.array(F.lit(None).cast("string")))
+    return (df.select(F.inline(F.concat(entries(tokens, 1, 0), entries(marked, 0, 1))))
             .groupBy("term")
             .agg(F.sum("occ").cast("long").alias("total"), F.sum("doc").cast("long").alias("doc_freq")))
 
@@ -51,7 +50,7 @@ def fit_vocabulary(df: DataFrame, tokens_col: str = "words_array",
     order), so the vocabulary is the same for any partitioning.
     """
     ranked = (term_statistics(df, tokens_col)
-              .filter(F.col("doc_freq") >= min_df)
+              .filter(F.col("term").isNotNull() & (F.col("doc_freq") >= min_df))
               .orderBy(F.desc("total"), F.asc("term"))
               .limit(vocab_size))
     # At most vocab_size rows remain, so one ordered window is cheap.
@@ -78,12 +77,9 @@ def choose_vocabulary(df: DataFrame, tokens_col: str = "words_array",
                       vocab_size: int = DEFAULT_VOCAB_SIZE, min_df: int = DEFAULT_MIN_DF) -> Vocabulary:
     """Fit the vocabulary and count documents in one aggregation.
 
-    A marker row per document (with a NULL term) rides along with the term
-    rows, so the document count comes out of the same shuffle; at most
-    ``vocab_size + 1`` rows are collected.
+    At most ``vocab_size + 1`` rows are collected.
     """
-    marker = df.select(F.lit(None).cast("string").alias("term"), F.lit(0).alias("occ"), F.lit(1).alias("doc"))
-    stats = term_statistics(df, tokens_col, extra=marker)
+    stats = term_statistics(df, tokens_col)
     chosen = (stats.filter(F.col("term").isNull() | (F.col("doc_freq") >= min_df))
               .orderBy(F.col("term").isNotNull(), F.desc("total"), F.asc("term"))
               .limit(vocab_size + 1).collect())
@@ -112,9 +108,9 @@ def count_vectorizer(terms: list[str], input_col: str = "words_array",
     return CountVectorizerModel.from_vocabulary(terms, inputCol=input_col, outputCol=output_col)
 
 
-def assembler(tfidf_col: str = "tfidf_features", output_col: str = "features") -> VectorAssembler:
-    """TF-IDF followed by the five keyword and style features."""
-    return VectorAssembler(inputCols=[tfidf_col, *STYLE_FEATURES], outputCol=output_col)
+def assembler(tfidf_col: str | None = "tfidf_features", output_col: str = "features") -> VectorAssembler:
+    """TF-IDF (if there is such a column) followed by the five keyword and style features."""
+    return VectorAssembler(inputCols=[*([tfidf_col] if tfidf_col else []), *STYLE_FEATURES], outputCol=output_col)
 
 
 def with_nonzero_entries(df: DataFrame, vector_col: str, size: int, indices_out: str = "indices",

@@ -177,17 +177,21 @@ def fit_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vectorize.fit_vocabulary(featurized_training_rows(spark, tables_dir))
 
 
-def _vector_stages(spark: SparkSession, tables_dir: str):
+def _vectorized_rows(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, int]:
+    """Training rows with their term counts and TF-IDF weights, and the size of
+    the vocabulary.  An empty vocabulary adds no vectors."""
     rows = featurized_training_rows(spark, tables_dir)
     vocabulary = vectorize.choose_vocabulary(rows)
-    return rows, vocabulary, vectorize.count_vectorizer(vocabulary.terms), vectorize.idf_scaler(vocabulary)
+    if vocabulary.terms:
+        counted = vectorize.count_vectorizer(vocabulary.terms).transform(rows)
+        rows = vectorize.idf_scaler(vocabulary).transform(counted)
+    return rows, len(vocabulary.terms)
 
 
 def term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per training row, the vocabulary terms it contains and their counts."""
-    rows, vocabulary, counter, _ = _vector_stages(spark, tables_dir)
-    counts = counter.transform(rows).select("page_id", "word_counts")
-    return vectorize.with_nonzero_entries(counts, "word_counts", len(vocabulary.terms), "indices", "counts") \
+    rows, size = _vectorized_rows(spark, tables_dir)
+    return vectorize.with_nonzero_entries(rows, "word_counts", size, "indices", "counts") \
         .select("page_id", "indices", "counts")
 
 
@@ -199,17 +203,15 @@ def fit_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tfidf(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per training row, its non-zero TF-IDF weights (indices, values)."""
-    rows, vocabulary, counter, idf = _vector_stages(spark, tables_dir)
-    weighted = idf.transform(counter.transform(rows)).select("page_id", "tfidf_features")
-    return vectorize.with_nonzero_entries(weighted, "tfidf_features", len(vocabulary.terms)) \
+    rows, size = _vectorized_rows(spark, tables_dir)
+    return vectorize.with_nonzero_entries(rows, "tfidf_features", size) \
         .select("page_id", "indices", "values")
 
 
 def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per training row, its model input vector in long form (size, indices, values)."""
-    rows, vocabulary, counter, idf = _vector_stages(spark, tables_dir)
-    size = len(vocabulary.terms) + len(vectorize.STYLE_FEATURES)
-    assembled = vectorize.assembler().transform(idf.transform(counter.transform(rows))) \
-        .select("page_id", "features")
+    rows, terms = _vectorized_rows(spark, tables_dir)
+    size = terms + len(vectorize.STYLE_FEATURES)
+    assembled = vectorize.assembler("tfidf_features" if terms else None).transform(rows).select("page_id", "features")
     return vectorize.with_nonzero_entries(assembled, "features", size) \
         .select("page_id", F.lit(size).alias("size"), "indices", "values")

@@ -16,12 +16,12 @@ from collections.abc import Sequence
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lurelens.operators import detector as D
-from lurelens.operators import fetchlog, prepare, split, vectorize as V
+from lurelens.operators import fetchlog, keywords, metrics as M, prepare, split, vectorize as V
 from lurelens.operators import submissions as subs
 from lurelens.operators.layout import spread
 from lurelens.operators.snapshot import VersionedTable, next_version
@@ -123,9 +123,8 @@ def score_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct status-200 fetch with page text, scored by the saved
     detector: fetch_id, probability, verdict."""
     model, _ = saved_detector(spark, tables_dir)
-    pages = fetchlog.fetch_texts(tables.page_fetches(spark, tables_dir), ()) \
-        .filter(F.col("status") == "ok").select("fetch_id", "text")
-    return D.score_texts(model, pages).select("fetch_id", "probability", "verdict")
+    pages = fetchlog.ok_fetches(tables.page_fetches(spark, tables_dir))
+    return fetchlog.distinct_fetches(D.score_texts(model, pages).select("fetch_id", "probability", "verdict"))
 
 
 def model_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -284,6 +283,20 @@ def _page_feature_stages(spark: SparkSession, tables_dir: str):
     return D.fit_feature_stages(featurized_training_rows(spark, tables_dir))
 
 
+def _top_terms(terms: Sequence[str], k: int) -> Column:
+    """The ``k`` terms with the highest weights above 0 in ``tfidf_features``, ties
+    by term, as an array of structs with ``term`` and ``tfidf``."""
+    if not terms:
+        return F.array().cast("array<struct<neg:double,term:string,tfidf:double>>")
+    names = F.array(*[F.lit(t) for t in terms])
+    pairs = F.arrays_zip(names.alias("term"), vector_to_array(F.col("tfidf_features")).alias("tfidf"))
+    # Sorting (-weight, term) ascending ranks by weight, then by term.
+    keyed = F.transform(F.filter(pairs, lambda p: p["tfidf"] > 0),
+                        lambda p: F.struct((-p["tfidf"]).alias("neg"), p["term"].alias("term"),
+                                           p["tfidf"].alias("tfidf")))
+    return F.slice(F.sort_array(keyed), 1, k)
+
+
 def page_top_terms(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """Each ok page's k vocabulary terms with the highest TF-IDF weight:
     url, rank, term, tfidf."""
@@ -291,20 +304,22 @@ def page_top_terms(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFram
     counter, idf = features.stages[1], features.stages[2]
     pages = D.featurize(fetchlog.ok_pages(tables.page_fetches(spark, tables_dir)))
     weighted = idf.transform(counter.transform(pages.select("url", "words_array")))
-    if not features.terms:
-        return spark.createDataFrame([], "url string, rank int, term string, tfidf double")
-    terms = F.array(*[F.lit(t) for t in features.terms])
-    pairs = F.arrays_zip(terms.alias("term"), vector_to_array(F.col("tfidf_features")).alias("tfidf"))
-    # Sorting (-weight, term) ascending ranks by weight, then by term.
-    keyed = F.transform(F.filter(pairs, lambda p: p["tfidf"] > 0),
-                        lambda p: F.struct((-p["tfidf"]).alias("neg"), p["term"].alias("term"),
-                                           p["tfidf"].alias("tfidf")))
-    top = F.slice(F.sort_array(keyed), 1, k)
-    ranked = weighted.select("url", F.posexplode(top).alias("pos", "e"))
+    ranked = weighted.select("url", F.posexplode(_top_terms(features.terms, k)).alias("pos", "e"))
     return ranked.select("url", (F.col("pos") + 1).cast("int").alias("rank"),
                          F.col("e.term").alias("term"), F.col("e.tfidf").alias("tfidf"))
 
 
+def flagged_pages_explained(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Every current page that the saved detector flags, with its class-1
+    probability, the lexicon entries it contains and its ``k`` top TF-IDF terms."""
+    model, _ = saved_detector(spark, tables_dir)
+    scored = model.transform(fetchlog.ok_pages(tables.page_fetches(spark, tables_dir)))
+    flagged = keywords.keyword_matches(scored.filter(M.verdict("prediction")))
+    top = F.transform(_top_terms(model.stages[1].vocabulary, k), lambda e: e["term"])
+    return flagged.select("url", "fetch_id", D.class_one_probability().alias("probability"), "urgency_terms",
+                          "scarcity_terms", "social_proof_terms", top.alias("top_terms"))
+
+
 def vocabulary_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per ok page: tokens, tokens in the training vocabulary, coverage."""
     features = _page_feature_stages(spark, tables_dir)
@@ -338,10 +353,9 @@ def detector_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per fetch day: ok fetches, the share the saved detector flags and the
     mean class-1 probability, to watch the detector against new pages."""
     model, _ = saved_detector(spark, tables_dir)
-    fetched = fetchlog.fetch_texts(tables.page_fetches(spark, tables_dir), ("fetched_at",)) \
-        .filter(F.col("status") == "ok").select("fetched_at", "text")
-    scored = D.score_texts(model, fetched).withColumn("day", F.to_date("fetched_at"))
-    return scored.groupBy("day").agg(
+    fetched = fetchlog.ok_fetches(tables.page_fetches(spark, tables_dir), ("fetched_at",))
+    scored = D.score_texts(model, fetched).select("fetch_id", F.to_date("fetched_at").alias("day"), "probability", "verdict")
+    return fetchlog.distinct_fetches(scored).groupBy("day").agg(
         F.count(F.lit(1)).alias("pages"),
         F.avg(F.col("verdict").cast("double")).alias("flagged_share"),
         F.avg("probability").alias("mean_probability"))

@@ -18,24 +18,19 @@ def sentiment_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     return outputs.select("fetch_id", "model_version", S.sentiment_label("logits").alias("sentiment"))
 
 
-def ok_fetch_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """(fetch_id, text) of every distinct fetch whose page has text."""
-    texts = fetchlog.fetch_texts(tables.page_fetches(spark, tables_dir), ())
-    return texts.filter(F.col("status") == "ok").select("fetch_id", "text")
-
-
 def encode_texts(spark: SparkSession, tables_dir: str, max_length: int = 512) -> DataFrame:
     """Per distinct ok fetch: subword ids and attention mask of its page text."""
     vocab = S.vocabulary_map(tables.subword_vocab(spark, tables_dir))
-    encoded = S.encode_texts(ok_fetch_texts(spark, tables_dir), vocab, max_length=max_length)
-    return encoded.select("fetch_id", "input_ids", "attention_mask")
+    pages = fetchlog.ok_fetches(tables.page_fetches(spark, tables_dir))
+    encoded = S.encode_texts(pages, vocab, max_length=max_length)
+    return fetchlog.distinct_fetches(encoded.select("fetch_id", "input_ids", "attention_mask"))
 
 
 def sentiment_logits(spark: SparkSession, tables_dir: str, make_predict_fn: Callable,
                      max_length: int = 512, batch_size: int = 32) -> DataFrame:
     """(fetch_id, logits) of every ok page from a caller-supplied model."""
     vocab = S.vocabulary_map(tables.subword_vocab(spark, tables_dir))
-    encoded = S.encode_texts(ok_fetch_texts(spark, tables_dir), vocab, max_length=max_length)
+    encoded = encode_texts(spark, tables_dir, max_length)
     pad_id = vocab.get("[PAD]", 0)
     scored = S.sentiment_logits(encoded, make_predict_fn, pad_id=pad_id, max_length=max_length,
                                 batch_size=batch_size)
