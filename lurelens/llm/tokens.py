@@ -13,8 +13,10 @@ from __future__ import annotations
 
 import os
 import re
+import sys
 import zlib
 from collections.abc import Iterator
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -76,9 +78,19 @@ class PieceEncoder:
         return [head + b"".join(map(self.seen.__getitem__, parts[1:])) for head, parts in zip(heads, cut)]
 
 
+def _worker_encoder(path: str) -> PieceEncoder:
+    """The encoder of this worker process.  Spark reuses Python workers, so later
+    tasks start with the pieces that earlier ones learned.  It is kept as a module
+    of its own because functions shipped by value bring new globals each time."""
+    kept = vars(sys.modules.setdefault("lurelens_encoders", ModuleType("lurelens_encoders")))
+    if path not in kept:
+        kept[path] = PieceEncoder(path)
+    return kept[path]
+
+
 def _encode_rows(tokenizer_path: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(tokenizer_path)
+        encoder = _worker_encoder(tokenizer_path)
         end = np.array([end_id], "<i4").tobytes()
 
         def encode(batch: pa.RecordBatch) -> pa.RecordBatch:
