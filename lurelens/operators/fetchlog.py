@@ -1,12 +1,12 @@
 """Steps over a log of HTTP fetches (fetch_id, url, fetched_at, status_code,
 content_type, body, error, elapsed_ms, ...).
 
-Repeated log rows share a fetch_id and are identical.  Pages are parsed
-where they are read and only the small per-fetch result is deduplicated (a
-hash shuffle on fetch_id), so page bodies are not shuffled for that.
-"Latest fetch per URL" is an aggregation whose map side keeps one row per
-URL and partition, so a URL fetched very often (a hot flash-sale page) never
-piles up in one task, and only the winning bodies are parsed.
+Repeated log rows share a fetch_id and are identical.  Jobs with a small result
+per fetch parse pages where they are read and deduplicate that result; jobs that
+return bodies or texts shuffle only the rows that occur more than once.
+The latest fetch of every URL is chosen from ids and times; only the bodies of
+these fetches are shuffled and parsed, and a URL fetched very often (a hot
+flash-sale page) never piles up in one task.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from lurelens.functions.pages import decoded_page, page_text
 from lurelens.functions.urls import url_host
+from lurelens.operators.keyed import newest_per_key, once_per_key
 
 LATEST_ORDER = ("fetched_at", "fetch_id")
 
@@ -36,10 +37,15 @@ def distinct_fetches(fetches: DataFrame) -> DataFrame:
     return fetches.dropDuplicates(["fetch_id"])
 
 
+def distinct_bodies(fetches: DataFrame, *columns: str) -> DataFrame:
+    """fetch_id, the given columns and the body, one row per fetch_id; the bodies
+    of fetches logged once are not shuffled."""
+    return once_per_key(fetches.select("fetch_id", *columns, "body"), fetches.select("fetch_id"), "fetch_id")
+
+
 def status_gate(fetches: DataFrame) -> DataFrame:
     """(fetch_id, status_code, body) with body kept only for status 200."""
-    return distinct_fetches(fetches.select("fetch_id", "status_code", "body")) \
-        .select("fetch_id", "status_code", accepted_body().alias("body"))
+    return distinct_bodies(fetches, "status_code").select("fetch_id", "status_code", accepted_body().alias("body"))
 
 
 def with_page_text(df: DataFrame, out_col: str = "text") -> DataFrame:
@@ -65,15 +71,14 @@ def text_gate(fetches: DataFrame) -> DataFrame:
 
 def decode_page_body(fetches: DataFrame) -> DataFrame:
     """(fetch_id, charset, html) for every fetch with a body."""
-    rows = fetches.select("fetch_id", "body").filter(F.col("body").isNotNull())
-    decoded = rows.select("fetch_id", decoded_page("body").alias("d")).select("fetch_id", "d.charset", "d.html")
-    return distinct_fetches(decoded)
+    rows = distinct_bodies(fetches).filter(F.col("body").isNotNull())
+    return rows.select("fetch_id", decoded_page("body").alias("d")).select("fetch_id", "d.charset", "d.html")
 
 
 def html_to_text(fetches: DataFrame) -> DataFrame:
     """(fetch_id, text) for every fetch with a body, whatever its status."""
-    rows = fetches.select("fetch_id", "body").filter(F.col("body").isNotNull())
-    return distinct_fetches(rows.select("fetch_id", page_text("body").alias("text")))
+    rows = distinct_bodies(fetches).filter(F.col("body").isNotNull())
+    return rows.select("fetch_id", page_text("body").alias("text"))
 
 
 def ok_fetches(fetches: DataFrame, columns: tuple[str, ...] = ()) -> DataFrame:
@@ -88,8 +93,8 @@ def ok_fetches(fetches: DataFrame, columns: tuple[str, ...] = ()) -> DataFrame:
 def latest_fetches(fetches: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
     """The latest fetch of every URL (greatest fetched_at, then fetch_id)."""
     cols = [c for c in (columns or fetches.columns) if c != "url"]
-    latest = F.max_by(F.struct(*cols), F.struct(*LATEST_ORDER))
-    return fetches.groupBy("url").agg(latest.alias("_latest")).select("url", "_latest.*")
+    rows = fetches.select("url", *dict.fromkeys([*cols, *LATEST_ORDER]))
+    return newest_per_key(rows, ["url"], LATEST_ORDER).select("url", *cols)
 
 
 def latest_fetch_per_url(fetches: DataFrame) -> DataFrame:

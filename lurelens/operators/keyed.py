@@ -1,0 +1,60 @@
+"""Choosing rows of wide tables by key without moving the others.
+
+The rows wanted are found from narrow columns first.  Their keys are then set as
+bits of a map of fixed size, which every task gets: a row whose bit is not set is
+certainly not wanted and stays where it was read.  A row whose bit is set may
+share it with another key, so an exact step follows, over few rows.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+_PAGE = 1 << 15  # bits in one value of bitmap_construct_agg
+# 32 MB however many keys there are; more bits keep more rows out of a shuffle
+# where there are over a hundred million keys.
+MAP_BITS = 1 << 28
+
+
+def _bit_of(columns: Sequence[str], bits: int) -> Column:
+    return F.pmod(F.xxhash64(*columns), F.lit(bits))
+
+
+def with_key_bit(df: DataFrame, keys: DataFrame, columns: Sequence[str], out_col: str,
+                 bits: int = MAP_BITS) -> DataFrame:
+    """Add ``out_col``: true for every row whose ``columns`` are a row of ``keys``
+    (NULLs equal NULLs), and for a few others; false for the rest."""
+    at = keys.select(_bit_of(columns, bits).alias("_bit"))
+    pages = (at.groupBy(F.shiftright("_bit", 15).alias("_page"))
+             .agg(F.bitmap_construct_agg(F.col("_bit") % _PAGE).alias("_map")))
+    own = df.withColumn("_bit", _bit_of(columns, bits)).withColumn("_page", F.shiftright("_bit", 15))
+    octet = F.conv(F.hex(F.expr(f"substring(_map, cast(_bit % {_PAGE} div 8 as int) + 1, 1)")), 16, 10).cast("int")
+    found = F.coalesce(F.getbit(octet, (F.col("_bit") % 8).cast("int")) == 1, F.lit(False))
+    # At most bits / 8 bytes.
+    return own.join(F.broadcast(pages), "_page", "left").select(*df.columns, found.alias(out_col))
+
+
+def newest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One row per key: the one greatest in ``order``.
+
+    The greatest ``order`` per key is found first, from these columns alone; the
+    final aggregation then gets little more than the rows it returns.
+    """
+    greatest = df.groupBy(*key).agg(F.max(F.struct(*order)).alias("_order")).select(*key, "_order.*")
+    rows = with_key_bit(df, greatest, [*key, *order], "_maybe").filter("_maybe")
+    rest = [c for c in df.columns if c not in key]
+    return (rows.groupBy(*key).agg(F.max_by(F.struct(*rest), F.struct(*order)).alias("_newest"))
+            .select(*key, "_newest.*"))
+
+
+def once_per_key(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows of ``df`` without repeats of ``key``, where rows of one key are
+    identical.  Only keys that occur more than once in ``keys``, a table with at
+    least the keys of ``df``, are shuffled."""
+    repeated = keys.groupBy(key).count().filter("count > 1")
+    marked = with_key_bit(df, repeated, [key], "_maybe")
+    return (marked.filter(~F.col("_maybe")).drop("_maybe")
+            .unionByName(marked.filter("_maybe").drop("_maybe").dropDuplicates([key])))

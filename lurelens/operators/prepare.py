@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -72,13 +74,21 @@ def split_by_label_quality(df: DataFrame, text_col: str = "text",
     return kept, rejected
 
 
+def kept_while_used(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> DataFrame:
+    """``df``, kept in memory from its first use until the returned DataFrame is
+    dropped or ``unpersist()`` is called.  Hold on to it while tables derived from
+    it are in use; without it they are still right, but computed anew."""
+    kept = df.persist(level)
+    weakref.finalize(kept, kept.alias("kept").unpersist).atexit = False
+    return kept
+
+
 def materialize(df: DataFrame, partitions: int | None = None,
                 level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> DataFrame:
     """Rebalance over ``partitions`` (default: at least ten, and at least
-    the cluster's parallelism) and keep the table for reuse.
+    the cluster's parallelism) and keep the table while it is used.
 
-    Rows are unchanged.  Blocks lost with an executor are rebuilt from the
-    lineage; call ``unpersist()`` on the result once it is no longer needed.
+    Rows are unchanged.  Blocks lost with an executor are rebuilt from the lineage.
     """
     n = partitions or max(10, df.sparkSession.sparkContext.defaultParallelism)
-    return df.repartition(n).persist(level)
+    return kept_while_used(df.repartition(n), level)

@@ -1,14 +1,13 @@
-"""Keyed tables kept current by merging batches into new versions.
-
-Each version is a complete Parquet folder ``<path>/v=<number>-<attempt>``
-that is written once and never modified, so readers always see a consistent
-table.  A version is committed when its folder holds ``_SUCCESS``; a batch
-applied again (for example after a failure) finds its version committed and
-changes nothing, and an unfinished attempt is simply ignored -- nothing is
-ever deleted.  Older versions are kept; pruning them is left to
-the table's owner.  A merge keeps, per key, the newest row by a
-total order, so applying old or repeated rows changes nothing and the
-result does not depend on batch order.
+"""Keyed tables kept current by batches of changed rows.
+
+Every commit is a Parquet folder ``<path>/v=<number>-<batch>-<attempt>`` that is
+written once and never modified.  It holds only the rows that the batch changed;
+reading the table takes each key's row from its newest version.  Now and then the
+whole table is written as ``v=<number>-full-<attempt>`` (``compact``), and reads
+start there.  A commit counts when its folder holds ``_SUCCESS``: a batch applied
+again finds its version committed and changes nothing, and an unfinished attempt
+is ignored.  Nothing is ever deleted; pruning folders older than the last full one
+is left to the table's owner.
 """
 
 from __future__ import annotations
@@ -20,92 +19,110 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lurelens.operators.keyed import newest_per_key
 from lurelens.session import file_exists, list_dir
 
-_PREFIX = "v="
+_PREFIX, _FULL = "v=", "full"
 
 
 class VersionedTable:
-    """A table stored as immutable, numbered versions under one folder."""
+    """A table with one row per ``key``, stored as numbered versions under one
+    folder.  After ``compact_after`` versions of changes it is written in full."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: Sequence[str] = ("url",),
+                 compact_after: int = 50) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self.key = list(key)
+        self.compact_after = compact_after
 
-    def _attempts(self) -> list[tuple[int, str]]:
-        """(version, folder name) of every attempt written, oldest first."""
+    def _attempts(self) -> list[tuple[int, bool, str]]:
+        """Version, whether it is the full table, and folder name of every
+        attempt written, oldest first, a full table after the changes it holds."""
         found = []
         for name in list_dir(self.spark, self.path):
-            number = name[len(_PREFIX):].split("-", 1)[0]
+            number, _, rest = name[len(_PREFIX):].partition("-")
             if name.startswith(_PREFIX) and number.isdigit():
-                found.append((int(number), name))
+                found.append((int(number), rest.startswith(f"{_FULL}-"), name))
         return sorted(found)
 
     def _committed(self, name: str) -> bool:
         return file_exists(self.spark, f"{self.path}/{name}/_SUCCESS")
 
-    def version_path(self, version: int) -> str | None:
-        """Folder of the committed attempt of ``version`` (None if absent)."""
-        for number, name in self._attempts():
-            if number == version and self._committed(name):
-                return f"{self.path}/{name}"
-        return None
+    def _folders(self, version: int | None = None) -> list[str]:
+        """The folders that make up a version (default: the latest), newest first:
+        the changes since the last full table, and that table."""
+        found: dict[int, str] = {}
+        for number, full, name in reversed(self._attempts()):
+            if (version is None or number <= version) and number not in found and self._committed(name):
+                found[number] = f"{self.path}/{name}"
+                if full:
+                    break
+        return list(found.values())
 
     def versions(self) -> list[int]:
         """Committed versions, oldest first."""
-        return sorted({v for v, name in self._attempts() if self._committed(name)})
-
-    def latest_version(self, before: int | None = None) -> int | None:
-        """The newest committed version (below ``before`` if given); only the
-        newest folders are checked, so the cost does not grow with history."""
-        for version, name in reversed(self._attempts()):
-            if (before is None or version < before) and self._committed(name):
-                return version
-        return None
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """A version (default: the latest); an empty table when none exists."""
-        v = self.latest_version() if version is None else version
-        path = None if v is None else self.version_path(v)
-        if path is None:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(path)
+        return sorted({v for v, _, name in self._attempts() if self._committed(name)})
+
+    def latest_version(self) -> int | None:
+        """The newest committed version; only the newest folders are checked, so
+        the cost does not grow with history."""
+        return next((v for v, _, name in reversed(self._attempts()) if self._committed(name)), None)
+
+    def read(self, version: int | None = None, columns: Sequence[str] | None = None) -> DataFrame:
+        """The table as of a version (default: the latest), or only its key and
+        ``columns``; an empty table when nothing is committed."""
+        names = [n for n in self.schema.fieldNames() if columns is None or n in columns or n in self.key]
+        folders = self._folders(version)
+        if not folders:
+            return self.spark.createDataFrame([], self.schema).select(*names)
+        rows = self.spark.read.schema(self.schema).parquet(*folders)
+        if len(folders) == 1:
+            return rows.select(*names)
+        number = F.regexp_extract("_metadata.file_path", rf"/{_PREFIX}(\d+)-[^/]*/[^/]*$", 1).cast("long")
+        return newest_per_key(rows.select(*names, number.alias("_version")), self.key, ["_version"]).select(*names)
 
     def has_batch(self, batch: str) -> bool:
         """Whether a version made from this named batch is committed."""
-        return any(f"-{batch}-" in name and self._committed(name) for _, name in self._attempts())
+        return any(f"-{batch}-" in name and self._committed(name) for *_, name in self._attempts())
 
-    def commit(self, df: DataFrame, version: int, batch: str = "batch") -> bool:
-        """Write ``df`` as ``version`` in a fresh attempt folder, which also
-        carries the name of the batch it came from.  Returns False, writing
-        nothing, when the version is already committed."""
-        if self.version_path(version) is not None:
+    def _write(self, df: DataFrame, version: int, name: str) -> None:
+        target = f"{self.path}/{_PREFIX}{version:012d}-{name}-{uuid.uuid4().hex[:12]}"
+        df.select(*self.schema.fieldNames()).write.parquet(target)
+
+    def commit(self, changes: DataFrame, version: int, batch: str = "batch") -> bool:
+        """Write the changed rows, at most one per key, as ``version``, in a fresh
+        folder that also carries the name of the batch they came from.  Returns
+        False, writing nothing, when the version is already committed."""
+        if version in self.versions():
             return False
-        target = f"{self.path}/{_PREFIX}{version:012d}-{batch}-{uuid.uuid4().hex[:12]}"
-        df.select(*[f.name for f in self.schema.fields]).write.parquet(target)
+        self._write(changes, version, batch)
+        if len(self._folders()) > self.compact_after:
+            self.compact()
         return True
 
+    def compact(self) -> None:
+        """Write the whole table, so that reads no longer combine its versions."""
+        version = self.latest_version()
+        if version is not None:
+            self._write(self.read(version), version, _FULL)
+
 
-def newest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """One row per key: the one greatest in ``order`` (an aggregation, so each
-    partition combines its rows before the shuffle)."""
-    rest = [c for c in df.columns if c not in key]
-    newest = F.max_by(F.struct(*rest), F.struct(*order))
-    return df.groupBy(*key).agg(newest.alias("_newest")).select(*key, "_newest.*")
+def newer_rows(table: VersionedTable, batch: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Per key the newest row of ``batch``, by a total order, if the table holds
+    none or an older one."""
+    stored = table.read(columns=order).select(*table.key, F.struct(*order).alias("_stored"))
+    newest = newest_per_key(batch, table.key, order)
+    newer = F.col("_stored").isNull() | (F.struct(*order) > F.col("_stored"))
+    return newest.join(stored, table.key, "left").filter(newer).drop("_stored")
 
 
 def merge_newest(table: VersionedTable, batch: DataFrame, version: int,
-                 key: Sequence[str] = ("url",),
                  order: Sequence[str] = ("fetched_at", "fetch_id")) -> None:
-    """Merge ``batch`` into the table as ``version``: per key the newest row
-    of the previous version and the batch wins."""
-    base_version = table.latest_version(before=version)
-    columns = [f.name for f in table.schema.fields]
-    current = table.read(base_version) if base_version is not None else \
-        table.spark.createDataFrame([], table.schema)
-    merged = newest_per_key(current.unionByName(batch.select(*columns)), list(key), list(order))
-    table.commit(merged.select(*columns), version)
+    """Merge ``batch`` into the table as ``version``.  Per key the newest row wins,
+    so old or repeated rows change nothing and the order of batches is free."""
+    table.commit(newer_rows(table, batch.select(*table.schema.fieldNames()), order), version)
 
 
 def next_version(table: VersionedTable) -> int:

@@ -116,7 +116,7 @@ def urls_to_fetch(submissions: DataFrame, fetches: DataFrame) -> DataFrame:
 def fetch_pages(submissions: DataFrame, fetches: DataFrame) -> DataFrame:
     """Every distinct valid submitted URL with its latest logged response:
     url, fetch_id, status_code, body, error ('not_fetched' when absent)."""
-    latest = fetchlog.latest_fetches(fetches, ("fetch_id", "fetched_at", "status_code", "body", "error"))
+    latest = fetchlog.latest_fetches(fetches, ("fetch_id", "status_code", "body", "error"))
     joined = submitted_urls(submissions).join(latest, "url", "left")
     error = F.when(F.col("fetch_id").isNull(), F.lit("not_fetched")).otherwise(F.col("error"))
     return joined.select("url", "fetch_id", "status_code", "body", error.alias("error"))

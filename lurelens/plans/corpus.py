@@ -133,17 +133,18 @@ def prepare_training_features(spark: SparkSession, tables_dir: str, out_path: st
                               partitions: int = 10) -> DataFrame:
     """The preprocessing job: clean labels as drop_bad_labels, add the text
     features with the extended social-proof lexicon, and write the feature
-    table in ``partitions`` parts.  Returns the written table."""
+    table in ``partitions`` parts.  Returns the written table, which stays in
+    memory while it is used."""
     out = out_path or scratch_path(spark, "prepared")
     cleaned = prepare.drop_bad_labels(_corpus(spark, tables_dir))
     features = featurize(cleaned, lexicon="extended").select(*PREPARED_COLUMNS)
     features.repartition(partitions).write.parquet(out)
-    return spark.read.parquet(out)
+    return prepare.kept_while_used(spark.read.parquet(out))
 
 
 def materialize(spark: SparkSession, tables_dir: str, partitions: int = 10) -> DataFrame:
-    """The prepared feature table spread over ``partitions`` partitions and
-    persisted for reuse; call ``unpersist()`` when done with it."""
+    """The prepared feature table spread over ``partitions`` partitions and kept
+    in memory until the returned table is dropped."""
     cleaned = prepare.drop_bad_labels(_corpus(spark, tables_dir))
     features = featurize(cleaned, lexicon="extended").select(*PREPARED_COLUMNS)
     return prepare.materialize(features, partitions)

@@ -233,7 +233,7 @@ def rescore_into(table: VersionedTable, latest: DataFrame, model: PipelineModel,
     the model changed -- are parsed and scored again.  Returns False, and
     writes nothing, when no row changes.
     """
-    existing = table.read()
+    existing = table.read(columns=["fetch_id", "model_id"])
     scored_by = f"{model.uid}/{model_version}"  # a change of either model makes a row stale
     key = existing.select("url", F.col("fetch_id").alias("_old_fetch"), F.col("model_id").alias("_old_model"))
     stale = F.col("_old_fetch").isNull() | (F.col("_old_fetch") != F.col("fetch_id")) \
@@ -247,9 +247,7 @@ def rescore_into(table: VersionedTable, latest: DataFrame, model: PipelineModel,
         try:
             judged = with_sentiment(verdicts_for_pages(model, pages), outputs, model_version) \
                 .withColumn("model_id", F.lit(scored_by))
-            columns = RESULTS_SCHEMA.fieldNames()
-            kept = existing.join(changed.select("url"), "url", "left_anti")
-            table.commit(kept.select(*columns).unionByName(judged.select(*columns)), next_version(table))
+            table.commit(judged, next_version(table))
         finally:
             pages.unpersist()
         return True

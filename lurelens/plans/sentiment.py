@@ -21,9 +21,9 @@ def sentiment_label(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encode_texts(spark: SparkSession, tables_dir: str, max_length: int = 512) -> DataFrame:
     """Per distinct ok fetch: subword ids and attention mask of its page text."""
     vocab = S.vocabulary_map(tables.subword_vocab(spark, tables_dir))
-    pages = fetchlog.ok_fetches(tables.page_fetches(spark, tables_dir))
-    encoded = S.encode_texts(pages, vocab, max_length=max_length)
-    return fetchlog.distinct_fetches(encoded.select("fetch_id", "input_ids", "attention_mask"))
+    fetches = fetchlog.distinct_bodies(tables.page_fetches(spark, tables_dir), "status_code")
+    encoded = S.encode_texts(fetchlog.ok_fetches(fetches), vocab, max_length=max_length)
+    return encoded.select("fetch_id", "input_ids", "attention_mask")
 
 
 def sentiment_logits(spark: SparkSession, tables_dir: str, make_predict_fn: Callable,

@@ -29,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lurelens.functions.urls import check_urls, fetchable_url, normalize_url
 from lurelens.operators import fetchlog, keywords
 from lurelens.operators.detector import score_texts
-from lurelens.operators.snapshot import VersionedTable, newest_per_key, next_version
+from lurelens.operators.snapshot import VersionedTable, newer_rows, next_version
 from lurelens.session import file_exists, list_dir
 from lurelens.sources.tables import PAGE_FETCHES, URL_SUBMISSIONS
 
@@ -135,8 +135,8 @@ def distinct_urls_stream(submissions: DataFrame) -> DataFrame:
 def start_distinct_urls(submissions: DataFrame, table_path: str, checkpoint_path: str,
                         available_now: bool = False, processing_time: str | None = None,
                         name: str | None = None) -> StreamingQuery:
-    """Keep the distinct-URL table at ``table_path`` current: each batch's
-    complete result is committed as a new version."""
+    """Keep the distinct-URL table at ``table_path`` current: each batch commits
+    the URLs whose counts it changed."""
     spark = submissions.sparkSession
     table = VersionedTable(spark, table_path, DISTINCT_URLS_SCHEMA)
 
@@ -147,7 +147,7 @@ def start_distinct_urls(submissions: DataFrame, table_path: str, checkpoint_path
         else:
             table.commit(batch, next_version(table), name)
 
-    writer = (distinct_urls_stream(submissions).writeStream.outputMode("complete")
+    writer = (distinct_urls_stream(submissions).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint_path).foreachBatch(commit))
     if name:
         writer = writer.queryName(name)
@@ -167,25 +167,17 @@ def merge_page_verdicts(table: VersionedTable, batch: DataFrame, version: int,
                         detector: PipelineModel, name: str = "batch") -> None:
     """Merge one batch of fetch-log rows into the per-URL verdict table.
 
-    Only URLs whose newest fetch in the batch is newer than the stored one
-    are parsed and scored; everything else is carried over unchanged.
+    Only URLs whose newest fetch in the batch is newer than the stored one are
+    parsed, scored and written.
     """
-    base_version = table.latest_version(before=version)
-    current = table.read(base_version) if base_version is not None else \
-        table.spark.createDataFrame([], table.schema)
-    newest = newest_per_key(batch.select("url", "fetch_id", "fetched_at", "status_code", "body"),
-                            ["url"], ["fetched_at", "fetch_id"])
-    stored = current.select("url", F.col("fetched_at").alias("_at"), F.col("fetch_id").alias("_id"))
-    newer = F.col("_at").isNull() | (F.col("fetched_at") > F.col("_at")) \
-        | ((F.col("fetched_at") == F.col("_at")) & (F.col("fetch_id") > F.col("_id")))
-    winners = newest.join(stored, "url", "left").filter(newer).drop("_at", "_id")
+    winners = newer_rows(table, batch.select("url", "fetch_id", "fetched_at", "status_code", "body"),
+                         ["fetched_at", "fetch_id"])
     pages = fetchlog.with_page_text(winners).drop("body").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         ok = score_texts(detector, pages.filter(F.col("status") == "ok")).drop("probability")
         failed = pages.filter(F.col("status") != "ok").withColumn("verdict", F.lit(None).cast("boolean"))
-        fresh = ok.unionByName(failed).select(*PAGE_VERDICTS_SCHEMA.fieldNames())
-        kept = current.join(fresh.select("url"), "url", "left_anti")
-        table.commit(kept.unionByName(fresh), version, name)
+        columns = PAGE_VERDICTS_SCHEMA.fieldNames()
+        table.commit(ok.select(*columns).unionByName(failed.select(*columns)), version, name)
     finally:
         pages.unpersist()
 
@@ -263,8 +255,11 @@ def start_analyze_submissions(submissions: DataFrame, page_results: DataFrame |
             if name.startswith(prefix) and file_exists(batch.sparkSession, f"{sink_path}/{name}/_SUCCESS"):
                 return _pass_over(batch)
         results = page_results.read() if isinstance(page_results, VersionedTable) else page_results
-        answer_submissions(batch, results).write \
-            .parquet(f"{sink_path}/{prefix}{uuid.uuid4().hex[:12]}")
+        batch.persist(StorageLevel.MEMORY_AND_DISK)  # read twice, but deduplicated once
+        try:
+            answer_submissions(batch, results).write.parquet(f"{sink_path}/{prefix}{uuid.uuid4().hex[:12]}")
+        finally:
+            batch.unpersist()
 
     writer = once.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(write)
     if name:

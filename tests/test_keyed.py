@@ -1,0 +1,43 @@
+"""Choosing rows by key, with maps so small that keys share bits."""
+
+import pytest
+
+from lurelens.operators import keyed
+
+
+@pytest.fixture()
+def rows(spark):
+    return spark.createDataFrame(
+        [(None, 1, "n"), (None, 3, "m"), ("a", None, "x"), ("a", 2, "y"), ("a", 2, "y"), ("b", 5, None), ("", 0, "z")],
+        "k string, at int, body string")
+
+
+@pytest.mark.parametrize("bits", [1, 1 << 17, keyed.MAP_BITS])
+def test_every_wanted_key_has_its_bit(spark, bits):
+    table = spark.range(3000).selectExpr("id", "IF(id % 7 = 0, NULL, id % 500) AS k")
+    wanted = table.filter("k < 50 OR k IS NULL").select("k")
+    marked = keyed.with_key_bit(table, wanted, ["k"], "maybe", bits)
+    assert marked.count() == 3000
+    assert marked.filter("(k < 50 OR k IS NULL) AND NOT maybe").count() == 0
+    others = marked.filter("k >= 50 AND maybe").count()
+    assert others == (marked.filter("k >= 50").count() if bits == 1 else 0) or bits == 1 << 17
+
+
+def test_newest_row_of_every_key(rows):
+    got = {tuple(r) for r in keyed.newest_per_key(rows, ["k"], ["at"]).collect()}
+    assert got == {(None, 3, "m"), ("a", 2, "y"), ("b", 5, None), ("", 0, "z")}
+    assert keyed.newest_per_key(rows.limit(0), ["k"], ["at"]).count() == 0
+
+
+def test_repeated_rows_are_returned_once(spark):
+    table = spark.createDataFrame([(1, "x"), (2, "y"), (2, "y"), (None, "n"), (None, "n"), (3, None)], "id int, body string")
+    got = keyed.once_per_key(table, table.select("id"), "id").collect()
+    assert sorted(map(tuple, got), key=repr) == [(1, "x"), (2, "y"), (3, None), (None, "n")]
+
+
+def test_only_chosen_bodies_are_shuffled(rows):
+    plan = keyed.newest_per_key(rows, ["k"], ["at"])._jdf.queryExecution().executedPlan().toString()
+    body = plan[:plan.index("BroadcastHashJoin")]  # what happens to whole rows after the choice
+    assert "Exchange" in body and "Filter" in body
+    before = plan[plan.index("BroadcastHashJoin"):plan.index("BroadcastExchange")]
+    assert "Exchange" not in before and "Sort" not in before

@@ -141,6 +141,19 @@ def test_materialize_spreads_and_keeps(spark, tables_dir):
         df.unpersist()
 
 
+def test_a_kept_table_is_released_with_its_last_use(spark):
+    from lurelens.operators.prepare import kept_while_used
+
+    def is_kept():
+        same = spark.range(10).withColumnRenamed("id", "kept_row")
+        return "InMemoryTableScan" in same._jdf.queryExecution().executedPlan().toString()
+
+    table = kept_while_used(spark.range(10).withColumnRenamed("id", "kept_row"))
+    assert table.count() == 10 and is_kept()
+    del table
+    assert not is_kept()
+
+
 def test_verdicts_by_host_agree_with_page_scores(spark, tables_dir):
     from lurelens.operators import detector as D, fetchlog
     from lurelens.functions.urls import url_host

@@ -53,6 +53,23 @@ def test_snapshot_is_order_independent_and_idempotent(spark, fetch_df, tmp_path)
                       "https://d.example/": 7}
 
 
+def test_a_batch_writes_only_changed_rows_and_reads_survive_compaction(spark, fetch_df, tmp_path):
+    columns = SNAPSHOT_SCHEMA.fieldNames()
+    table = VersionedTable(spark, str(tmp_path / "t"), SNAPSHOT_SCHEMA, compact_after=3)
+    written = []
+    for version, ids in enumerate(([1, 3, 5], [2, 3], [6, 7], [4])):
+        merge_newest(table, fetch_df.filter(F.col("fetch_id").isin(ids)).select(*columns), version)
+        [folder] = (tmp_path / "t").glob(f"v={version:012d}-batch-*")
+        written.append(sorted(r.fetch_id for r in spark.read.parquet(str(folder)).collect()))
+    assert written == [[1, 3, 5], [2], [7], [4]]  # 3 came again, 6 was late
+    assert len(list((tmp_path / "t").glob("v=*-full-*"))) == 1
+    assert sorted(r.fetch_id for r in table.read().collect()) == [2, 4, 5, 7]
+    assert sorted(r.fetch_id for r in table.read(1).collect()) == [2, 3, 5]
+    table.compact()
+    assert sorted(r.fetch_id for r in table.read().collect()) == [2, 4, 5, 7]
+    assert table.versions() == [0, 1, 2, 3]
+
+
 def _land(df, path):
     df.coalesce(1).write.mode("overwrite").parquet(path)
 
