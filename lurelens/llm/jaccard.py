@@ -153,13 +153,17 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, b
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     sketches = saved(texts.mapInArrow(
         _sketch(shingle_words, percent), "doc_id long, n_shingles long, print long, signatures array<long>"), "sketches")
-    alike = sketches.filter("n_shingles > 0").groupBy("n_shingles", "print").agg(F.min("doc_id").alias("first"))
+    # Totals per group are written before they are joined to the group's rows: the
+    # join then deals out the rows anew, and Spark can split a very large group.
+    alike = saved(sketches.filter("n_shingles > 0").groupBy("n_shingles", "print").agg(F.min("doc_id").alias("first")),
+                  "alike")
     signed = sketches.join(alike.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").select(
         "doc_id", F.explode("signatures").alias("signature"))
-    shared = signed.groupBy("signature").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).filter("n > 1")
+    shared = saved(signed.groupBy("signature").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).filter("n > 1"),
+                   "shared-signatures")
     families = connected_components(signed.join(shared, "signature").select(F.col("doc_id").alias("a"), "b"))
 
-    blocks = families.groupBy("component").agg(F.ceil(F.count("*") / block_docs).alias("blocks"))
+    blocks = saved(families.groupBy("component").agg(F.ceil(F.count("*") / block_docs).alias("blocks")), "families")
     own = F.pmod(F.xxhash64("node"), F.col("blocks"))
     # A family of one block is one task's work; of more blocks, each pair of them is.
     others = F.when(F.col("blocks") == 1, F.array(F.lit(0).cast("long"))).otherwise(
