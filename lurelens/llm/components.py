@@ -15,6 +15,17 @@ from pyspark.sql import functions as F
 from lurelens.llm.shared import saved
 
 
+def _with_least(rows: DataFrame, least: DataFrame) -> DataFrame:
+    """``rows`` with ``m``, the least node around their ``a``.
+
+    ``least`` is an aggregate of the same rows.  Joined on ``a`` itself it would keep
+    their partitions, with all links of a node in one task; a join on another
+    expression deals them out anew, and adaptive execution splits large ones.
+    """
+    key = F.struct("a").alias("key")
+    return rows.select("*", key).join(least.select(key, "m"), "key").drop("key")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node, component`` for every node of ``links`` (two long columns ``a``
     and ``b``, in either order); a component is named by its smallest node.
@@ -32,7 +43,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         state = new
         around = stars.unionAll(stars.select("b", "a"))
         least = around.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
-        large = around.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        large = _with_least(around.filter("b > a"), least).select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(least, "a").filter("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        small = _with_least(large, least).filter("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         stars = saved(small.unionAll(least.select("a", "m")).distinct(), "links")
