@@ -5,7 +5,9 @@ and units become typed placeholders, other words lose case and punctuation.
 Windows of canonical words are looked up in a hash table of the benchmark's
 windows.  Runs of matches along one alignment must fill each slot consistently:
 wherever the benchmark repeats a value, the document repeats its own.  So a
-question is found when its numbers and names were exchanged, too.
+question is found when its numbers and names were exchanged, too.  Windows of plain
+words, without placeholders, are looked up as well, so exact copies are found
+whatever their case.
 
 Defined results: NULL texts, and texts or benchmark items shorter than a window,
 match nothing; repeated benchmark items are reported each; an empty table on
@@ -35,6 +37,10 @@ UNITS = frozenset("mm cm m km g kg t l ml s min h hour hours minute minutes seco
 _STRIP = ".,;:!?\"'()[]{}*#&%$|<>"
 
 
+def _plain(word: str) -> str:
+    return (word.strip(_STRIP) or word).lower()
+
+
 class Canonical:
     """Turns words into template ids; each distinct word is examined once."""
 
@@ -48,13 +54,13 @@ class Canonical:
         self.table = np.zeros((0, 5), np.uint64)
 
     def _examine(self, word: str) -> tuple[int, bool, bool, bool, bool]:
-        bare = word.strip(_STRIP)
-        low = (bare or word).lower()
+        bare, low = word.strip(_STRIP), _plain(word)
         return (xxh3_64_intdigest(low) | 4, any(c.isdigit() for c in bare), bare[:1].isupper(),
                 low in UNITS, word.rstrip("\"')]")[-1:] in tuple(".!?:"))
 
-    def templates(self, words: list[str], starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Template ids of the words, and which are slots; texts begin at ``starts``."""
+    def templates(self, words: list[str], starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Template ids and plain ids of the words, and which are slots; texts begin
+        at ``starts``."""
         if len(self.number) > self.limit:
             self.clear()
         number = self.number
@@ -68,7 +74,7 @@ class Canonical:
         before = np.concatenate(([False], (ends > 0)[:-1])) | first[:-1]
         after_number = np.concatenate(([False], (digits > 0)[:-1])) & ~first[:-1]
         kinds = [digits > 0, (unit > 0) & after_number, (capital > 0) & ~before]
-        return np.select(kinds, [NUMBER, UNIT, NAME], word), reduce(np.logical_or, kinds)
+        return np.select(kinds, [NUMBER, UNIT, NAME], word), word, reduce(np.logical_or, kinds)
 
 
 def _split(texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
@@ -83,21 +89,22 @@ class BenchmarkIndex:
     def __init__(self, items: list[tuple[int, str | None]], size: int, literals: int):
         self.size, self.literals = size, literals
         self.words, starts, lengths = _split([text for _, text in items])
-        templates, self.slots = Canonical().templates(self.words, starts)
+        templates, plain, self.slots = Canonical().templates(self.words, starts)
         self.item = {}
         self.places: dict[int, list[int]] = defaultdict(list)  # window hash -> positions in words
-        hashes = window_hashes(templates, size)
+        hashes = np.stack([window_hashes(templates, size), window_hashes(plain, size)], axis=1)
         fixed = np.concatenate(([0], np.cumsum(~self.slots)))
         for (item_id, _), start, length in zip(items, starts.tolist(), lengths.tolist()):
             for at in range(start, start + length - size + 1):
                 if fixed[at + size] - fixed[at] >= literals:
-                    self.places[int(hashes[at])].append(at)
+                    for key in set(hashes[at].tolist()):
+                        self.places[key].append(at)
                     self.item[at] = (item_id, start, length)
         self.hashes = np.array(sorted(self.places), np.uint64)
         self.marks = np.zeros(1 << 22, bool)  # rules out most windows by one lookup
         self.marks[(self.hashes >> np.uint64(42)).astype(np.int64)] = True
 
-    def matches(self, words: list[str], hits: list[tuple[int, int]]) -> Iterator[tuple[int, int, int]]:
+    def matches(self, words: list[str], hits: set[tuple[int, int]]) -> Iterator[tuple[int, int, int]]:
         """``item_id``, matched words and exchanged slots of each item that the
         windows of one document, given as ``(position in words, hash)``, hold."""
         runs = defaultdict(list)
@@ -111,7 +118,7 @@ class BenchmarkIndex:
             filled: dict[str, set[str]] = defaultdict(set)
             for p in covered:
                 if self.slots[p]:
-                    filled[self.words[p].strip(_STRIP)].add(words[p + shift].strip(_STRIP))
+                    filled[_plain(self.words[p])].add(_plain(words[p + shift]))
             if all(len(values) == 1 for values in filled.values()):
                 changed = sum(value not in values for value, values in filled.items())
                 best[item_id] = max(best.get(item_id, (0, 0)), (len(covered), changed))
@@ -123,15 +130,16 @@ def _matches_of(index: BenchmarkIndex, canonical: Canonical, texts: list[str | N
                 ) -> Iterator[tuple[int, int, int, int]]:
     """Row number, ``item_id``, matched words and exchanged slots of each match."""
     words, starts, lengths = _split(texts)
-    templates, _ = canonical.templates(words, starts)
-    hashes = window_hashes(templates, index.size)
-    maybe = np.flatnonzero(index.marks[(hashes >> np.uint64(42)).astype(np.int64)])
-    maybe = maybe[np.isin(hashes[maybe], index.hashes)]
-    row = np.searchsorted(starts + lengths, maybe, side="right")
-    inside = maybe + index.size <= (starts + lengths)[row]
-    hits = defaultdict(list)
-    for r, at in zip(row[inside].tolist(), maybe[inside].tolist()):
-        hits[r].append((at, int(hashes[at])))
+    templates, plain, _ = canonical.templates(words, starts)
+    hits: dict[int, set[tuple[int, int]]] = defaultdict(set)
+    for ids in (templates, plain):
+        hashes = window_hashes(ids, index.size)
+        maybe = np.flatnonzero(index.marks[(hashes >> np.uint64(42)).astype(np.int64)])
+        maybe = maybe[np.isin(hashes[maybe], index.hashes)]
+        row = np.searchsorted(starts + lengths, maybe, side="right")
+        inside = maybe + index.size <= (starts + lengths)[row]
+        for r, at in zip(row[inside].tolist(), maybe[inside].tolist()):
+            hits[r].add((at, int(hashes[at])))
     for r, found in hits.items():
         for match in index.matches(words, found):
             yield r, *match

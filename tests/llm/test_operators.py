@@ -164,6 +164,14 @@ def test_benchmark_items_with_exchanged_values(spark):
     assert [r.doc_id for r in decontaminate.drop_contaminated(documents(spark, texts), asked).collect()] == [2, 3, 4]
 
 
+def test_benchmark_items_in_capitals(spark):
+    item = "The miller carried seven heavy sacks of grain across the frozen river before the sun had risen."
+    asked = spark.createDataFrame([(1, item)], "item_id long, text string")
+    got = decontaminate.benchmark_matches(documents(spark, ["Read this: " + item.upper(), item.title()]), asked)
+    assert [(r.doc_id, r.matched_words, r.changed_slots) for r in got.orderBy("doc_id").collect()] == [
+        (0, 17, 0), (1, 17, 0)]
+
+
 def test_license_notices(spark):
     filler = " ".join(f"w{i}" for i in range(37))
     texts = [f"{filler}\nReleased under the MIT License.\n{filler}", f"{filler} LICENSED under CC BY-NC 4.0",
