@@ -3,9 +3,10 @@
 Words are canonicalised: numbers, names (capitalised words inside a sentence)
 and units become typed placeholders, other words lose case and punctuation.
 Windows of canonical words are looked up in a hash table of the benchmark's
-windows.  Runs of matches along one alignment must fill each slot consistently:
-wherever the benchmark repeats a value, the document repeats its own.  So a
-question is found when its numbers and names were exchanged, too.  Windows of plain
+windows.  A run of matches along one alignment counts when a window of it is
+verbatim.  Otherwise it rests on exchanged values and must fill each slot
+consistently: wherever the benchmark repeats a value, the document repeats its
+own.  So a question is found when its numbers and names were exchanged, too.  Windows of plain
 words, without placeholders, are looked up as well, so exact copies are found
 whatever their case.
 
@@ -104,6 +105,10 @@ class BenchmarkIndex:
         self.marks = np.zeros(1 << 22, bool)  # rules out most windows by one lookup
         self.marks[(self.hashes >> np.uint64(42)).astype(np.int64)] = True
 
+    def _is_verbatim(self, place: int, words: list[str], at: int) -> bool:
+        return all(_plain(a) == _plain(b) for a, b in
+                   zip(self.words[place:place + self.size], words[at:at + self.size]))
+
     def matches(self, words: list[str], hits: set[tuple[int, int]]) -> Iterator[tuple[int, int, int]]:
         """``item_id``, matched words and exchanged slots of each item that the
         windows of one document, given as ``(position in words, hash)``, hold."""
@@ -119,8 +124,9 @@ class BenchmarkIndex:
             for p in covered:
                 if self.slots[p]:
                     filled[_plain(self.words[p])].add(_plain(words[p + shift]))
-            if all(len(values) == 1 for values in filled.values()):
-                changed = sum(value not in values for value, values in filled.items())
+            if all(len(values) == 1 for values in filled.values()) or any(
+                    self._is_verbatim(place, words, place + shift) for place in places):
+                changed = sum(values != {value} for value, values in filled.items())
                 best[item_id] = max(best.get(item_id, (0, 0)), (len(covered), changed))
         for item_id, (covered, changed) in best.items():
             yield item_id, covered, changed

@@ -158,10 +158,12 @@ def test_marginals_equal_enumeration():
 def test_benchmark_items_with_exchanged_values(spark):
     item = "A train leaves the old station with 12 crates and returns after Monday with 12 crates more than before."
     asked = spark.createDataFrame([(1, item), (2, None), (3, "too short")], "item_id long, text string")
-    texts = ["Look here. " + item, item.replace("12", "35"), item.replace("12", "35", 1), "Nothing of the kind.", None]
+    texts = ["Look here. " + item, item.replace("12", "35"), item.replace("12", "35", 1), "Nothing of the kind.", None,
+             item.replace("12", "35", 1).replace("12", "36")]
     got = decontaminate.benchmark_matches(documents(spark, texts), asked).orderBy("doc_id").collect()
-    assert [(r.doc_id, r.item_id, r.changed_slots) for r in got] == [(0, 1, 0), (1, 1, 1)]
-    assert [r.doc_id for r in decontaminate.drop_contaminated(documents(spark, texts), asked).collect()] == [2, 3, 4]
+    assert [(r.doc_id, r.item_id, r.changed_slots) for r in got] == [
+        (0, 1, 0), (1, 1, 1), (2, 1, 1)]
+    assert [r.doc_id for r in decontaminate.drop_contaminated(documents(spark, texts), asked).collect()] == [3, 4, 5]
 
 
 def test_benchmark_items_in_capitals(spark):
