@@ -97,10 +97,12 @@ class BenchmarkIndex:
         fixed = np.concatenate(([0], np.cumsum(~self.slots)))
         for (item_id, _), start, length in zip(items, starts.tolist(), lengths.tolist()):
             for at in range(start, start + length - size + 1):
-                if fixed[at + size] - fixed[at] >= literals:
-                    for key in set(hashes[at].tolist()):
-                        self.places[key].append(at)
-                    self.item[at] = (item_id, start, length)
+                template, plain_words = hashes[at].tolist()
+                # Templates of few literal words would match much that is no copy.
+                loose = fixed[at + size] - fixed[at] < literals
+                for key in {plain_words} if loose else {template, plain_words}:
+                    self.places[key].append(at)
+                self.item[at] = (item_id, start, length)
         self.hashes = np.array(sorted(self.places), np.uint64)
         self.marks = np.zeros(1 << 22, bool)  # rules out most windows by one lookup
         self.marks[(self.hashes >> np.uint64(42)).astype(np.int64)] = True
@@ -165,8 +167,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 8, li
     """``doc_id, item_id, matched_words, changed_slots`` for every benchmark item
     found in a document.
 
-    ``window`` canonical words must match, at least ``literals`` of them being no
-    placeholders.  The benchmark is sent to the tasks in blocks of about
+    ``window`` words must match, either exactly or as canonical words of which at
+    least ``literals`` are no placeholders.  The benchmark is sent to the tasks in blocks of about
     ``block_words`` words, with one pass over the documents for each.
     """
     def finder(index: BenchmarkIndex):

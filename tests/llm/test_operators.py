@@ -174,6 +174,15 @@ def test_benchmark_items_in_capitals(spark):
         (0, 17, 0), (1, 17, 0)]
 
 
+def test_benchmark_items_dense_in_values(spark):
+    asked = spark.createDataFrame([(1, "Compute 12 + 35 - 7 * 4"), (2, "Meet Ann Bea Cleo Dora Edda Fay Gwen Hope")],
+                                  "item_id long, text string")
+    texts = ["So: compute 12 + 35 - 7 * 4 now", "So: compute 13 + 36 - 8 * 5 now",
+             "They are Ann, Bea, Cleo, Dora, Edda, Fay, Gwen, Hope.", "They are Al, Bo, Cy, Dan, Ed, Flo, Gus, Hal."]
+    got = decontaminate.benchmark_matches(documents(spark, texts), asked).orderBy("doc_id").collect()
+    assert [(r.doc_id, r.item_id) for r in got] == [(0, 1), (2, 2)]
+
+
 def test_license_notices(spark):
     filler = " ".join(f"w{i}" for i in range(37))
     texts = [f"{filler}\nReleased under the MIT License.\n{filler}", f"{filler} LICENSED under CC BY-NC 4.0",
