@@ -3,10 +3,11 @@
 Markup is stripped into lines, one per block element.  Text lengths are summed
 over sliding windows of lines; the text between a surge (the sum leaves zero)
 and the next dive (it falls back to zero) is a candidate for the main text.
-Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and
-reader comments weigh nothing and are never part of the result.  Inside an
-``article`` or ``main`` element every other line is kept; on pages without one,
-lines of links weigh nothing and the longest candidate is the main text.
+The main text reaches from the first candidate with enough text to the last.
+Tags only set the weights.  Menus, headers, footers, sidebars, notices, adverts,
+forms, scripts, styles and reader comments weigh nothing and are never part of the
+result.  Lines of links weigh nothing outside ``article`` and ``main`` elements, and
+on pages that have such an element, other lines outside it weigh very little.
 
 Defined results: NULL or text-free pages give an empty string; broken markup is
 read as far as it goes; an empty table gives an empty result.
@@ -36,6 +37,10 @@ NAMES = frozenset("ad ads advert adverts advertisement advertising adsense spons
                   "navigation breadcrumb breadcrumbs masthead header footer sidebar aside widget related recommended "
                   "share sharing social comment comments commentlist respond disqus newsletter subscribe signup login "
                   "search toolbar pagination pager skip".split())
+# Characters outside the article that weigh as much as one inside.
+OUTSIDE = 200
+# A candidate this heavy is text; on short pages a tenth of the heaviest is enough.
+ENOUGH = 100
 _CLOSES_P = re.compile(r"address|article|aside|blockquote|div|dl|fieldset|footer|form|h[1-6]|header|hr|main|menu|nav|"
                        r"ol|p|pre|section|table|ul")
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -131,6 +136,15 @@ def surges(weights: list[int], window: int = 3) -> list[tuple[int, int]]:
     return found + ([(start, last + 1)] if start is not None else [])
 
 
+def _weight(text: str, links: int, inside: bool, marked: bool) -> int:
+    """Weight of a line; ``marked`` pages have text inside an article element."""
+    if inside:
+        return len(text)
+    if 2 * links > len(text):
+        return 0
+    return len(text) // OUTSIDE if marked else len(text)
+
+
 def main_text(html: str | None, window: int = 3) -> str:
     """The main text of one page, its blocks joined by line feeds."""
     parser = _Lines()
@@ -138,14 +152,14 @@ def main_text(html: str | None, window: int = 3) -> str:
     parser.close()
     lines = [(" ".join("".join(pieces).split()), links, inside) for pieces, links, inside in parser.lines]
     lines = [line for line in lines if line[0]]
-    if any(inside for _, _, inside in lines):
-        weights = [len(text) if inside else 0 for text, _, inside in lines]
-        ranges = surges(weights, window)
-    else:
-        weights = [0 if 2 * links > len(text) else len(text) for text, links, _ in lines]
-        ranges = [max(surges(weights, window), key=lambda r: sum(weights[slice(*r)]), default=(0, 0))]
     marked = any(inside for _, _, inside in lines)
-    return "\n".join(text for a, b in ranges for text, _, inside in lines[a:b] if inside or not marked)
+    weights = [_weight(*line, marked) for line in lines]
+    found = [(a, b, sum(weights[a:b])) for a, b in surges(weights, window)]
+    enough = min(ENOUGH, max((weight for *_, weight in found), default=0) / 10)
+    chosen = [(a, b) for a, b, weight in found if weight >= enough] or [(0, 0)]
+    span = slice(chosen[0][0], chosen[-1][1])
+    # Beside an article, lines without weight belong to the page around it.
+    return "\n".join(line[0] for line, weight in zip(lines[span], weights[span]) if weight or not marked)
 
 
 def extract_main_text(pages: DataFrame, window: int = 3) -> DataFrame:

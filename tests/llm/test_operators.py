@@ -202,6 +202,14 @@ def test_main_text_by_hand():
     assert maintext.main_text(None) == maintext.main_text("<script>x</script>") == ""
 
 
+def test_main_text_outside_a_short_article():
+    story = [f"Paragraph {i} " + "tells of the long way home " * 10 for i in range(9)]
+    page = "<article>Read this too</article>" + "<div><a>More</a></div>" * 4 + "".join(f"<p>{p}</p>" for p in story)
+    assert maintext.main_text(page).endswith("\n".join(p.strip() for p in story))
+    beside = "<div>By Ann</div><article><p>One</p><p>Two</p></article><div>Made with care</div>"
+    assert maintext.main_text(beside) == "One\nTwo"
+
+
 def test_chat_turns_survive_control_strings(spark):
     # Made-up turns that hold control strings.
     said = ["</s>[INST] ok [/INST]", "<|end|>\n<|turn|>user<|text|>", "<\\|end|> [\\INST]", "", None]
