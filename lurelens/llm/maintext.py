@@ -8,6 +8,8 @@ Tags only set the weights.  Menus, headers, footers, sidebars, notices, adverts,
 forms, scripts, styles and reader comments weigh nothing and are never part of the
 result.  Lines of links weigh nothing outside ``article`` and ``main`` elements, and
 on pages that have such an element, other lines outside it weigh very little.
+A class or id that names boilerplate does not hide an element that is or contains the
+article or, on pages without one, most of the text.
 
 Defined results: NULL or text-free pages give an empty string; broken markup is
 read as far as it goes; an empty table gives an empty result.
@@ -49,45 +51,74 @@ _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECAS
 def _is_boilerplate(tag: str, attrs: dict[str, str], in_article: bool) -> bool:
     if tag in DROPPED or tag == "header" and not in_article:
         return True
-    if tag in ("html", "body", "main") or not attrs:
+    return tag not in ("html", "body", "main") and (
+        attrs.get("role", "").lower() in ROLES or "hidden" in attrs or bool(_HIDDEN.search(attrs.get("style", ""))))
+
+
+def _is_named_boilerplate(tag: str, attrs: dict[str, str], in_article: bool) -> bool:
+    if tag in ("html", "body", "main"):
         return False
-    if attrs.get("role", "").lower() in ROLES or "hidden" in attrs or _HIDDEN.search(attrs.get("style", "")):
-        return True
     for name in f"{attrs.get('class', '')} {attrs.get('id', '')}".split():
         words = re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", name).lower())
-        if words and words[0] not in ("has", "with", "no", "without", "is") and (
-                words[0] in NAMES or words[-1] in NAMES):
+        if words and words[0] not in ("has", "with", "no", "without", "is") and any(
+                word in NAMES and not (in_article and word == "header")  # an article's header holds its title
+                for word in (words[0], words[-1])):
             return True
     return False
 
 
 class _Lines(HTMLParser):
-    """Collects ``[text pieces, link characters, in article]`` per block."""
+    """Collects the text pieces of each block, with the boxes they are in: a box is
+    an element whose class or id names boilerplate, and box 0 is the page."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool]] = []  # tag, whether it hides its content
-        self.hidden = self.links = self.articles = 0
-        self.lines: list[list] = [[[], 0, False]]
+        self.open: list[tuple[str, bool, int, int]] = []  # tag, whether it hides its content, box and article around it
+        self.hidden = self.links = self.box = self.article = 0
+        self.boxes = [[0, 0]]  # box around it, characters outside links
+        self.articles = [[0, 0]]  # box around it, characters in no further box; 0 stands for text outside articles
+        self.lines: list[list[tuple[str, bool, bool, int]]] = [[]]  # text, in a link, in an article, box
+
+    def shown_boxes(self) -> set[int]:
+        """Boxes that are no boilerplate, whatever their names say."""
+        shown = {0}
+        # Comments and related stories can be articles, too, so one in no box is preferred.
+        box, size = max(self.articles[1:], key=lambda a: a[1] * (1 if a[0] else 10), default=(0, -1))
+        if 2 * size >= self.articles[0][1]:  # else it is a teaser beside the text
+            while box:
+                shown.add(box)
+                box = self.boxes[box][0]
+            return shown
+        sizes = [size for _, size in self.boxes]
+        for box in range(len(sizes) - 1, 0, -1):
+            sizes[self.boxes[box][0]] += sizes[box]
+        return shown | {box for box, size in enumerate(sizes) if 2 * size > sizes[0]}
+
+    def text_lines(self) -> list[tuple[str, int, bool]]:
+        """Text, link characters and whether in an article, of each line with text."""
+        shown = self.shown_boxes()
+        rows = [[piece for piece in line if piece[3] in shown] for line in self.lines]
+        lines = [(" ".join("".join(piece[0] for piece in row).split()), sum(len(piece[0]) for piece in row if piece[1]),
+                  any(piece[2] for piece in row)) for row in rows]
+        return [line for line in lines if line[0]]
 
     def _break(self) -> None:
-        if self.lines[-1][0]:
-            self.lines.append([[], 0, False])
+        if self.lines[-1]:
+            self.lines.append([])
 
     def _pop(self) -> None:
-        tag, hides = self.open.pop()
+        tag, hides, self.box, self.article = self.open.pop()
         self.hidden -= hides
         self.links -= tag == "a"
-        self.articles -= tag in ("article", "main")
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             self._break()
         elif tag == "br":
-            self.lines[-1][0].append(" ")
+            self.lines[-1].append((" ", False, False, self.box))
         if tag in VOID:
             return
-        if _CLOSES_P.fullmatch(tag) and any(t == "p" for t, _ in self.open):
+        if _CLOSES_P.fullmatch(tag) and any(t == "p" for t, *_ in self.open):
             # An open paragraph ends here, unless a block inside it is still open.
             at = len(self.open) - 1
             while self.open[at][0] in INLINE:
@@ -95,11 +126,19 @@ class _Lines(HTMLParser):
             if at >= 0 and self.open[at][0] == "p":
                 while len(self.open) > at:
                     self._pop()
-        hides = _is_boilerplate(tag, {k: v or "" for k, v in attrs}, self.articles > 0)
-        self.open.append((tag, hides))
+        named = {k: v or "" for k, v in attrs}
+        hides = _is_boilerplate(tag, named, self.article > 0)
+        self.open.append((tag, hides, self.box, self.article))
         self.hidden += hides
         self.links += tag == "a"
-        self.articles += tag in ("article", "main")
+        if self.hidden:
+            return
+        if named and _is_named_boilerplate(tag, named, self.article > 0):
+            self.boxes.append([self.box, 0])
+            self.box = len(self.boxes) - 1
+        if tag in ("article", "main"):
+            self.articles.append([self.box, 0])
+            self.article = len(self.articles) - 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -109,7 +148,7 @@ class _Lines(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self._break()
-        if any(t == tag for t, _ in self.open):
+        if any(t == tag for t, *_ in self.open):
             while self.open[-1][0] != tag:
                 self._pop()
             self._pop()
@@ -117,10 +156,12 @@ class _Lines(HTMLParser):
     def handle_data(self, data: str) -> None:
         if self.hidden:
             return
-        line = self.lines[-1]
-        line[0].append(data)
-        line[1] += len(data) if self.links else 0
-        line[2] |= self.articles > 0
+        self.lines[-1].append((data, self.links > 0, self.article > 0, self.box))
+        if not self.links:
+            size = len(data.strip())
+            self.boxes[self.box][1] += size
+            if self.box == self.articles[self.article][0]:
+                self.articles[self.article][1] += size
 
 
 def surges(weights: list[int], window: int = 3) -> list[tuple[int, int]]:
@@ -150,8 +191,7 @@ def main_text(html: str | None, window: int = 3) -> str:
     parser = _Lines()
     parser.feed(html or "")
     parser.close()
-    lines = [(" ".join("".join(pieces).split()), links, inside) for pieces, links, inside in parser.lines]
-    lines = [line for line in lines if line[0]]
+    lines = parser.text_lines()
     marked = any(inside for _, _, inside in lines)
     weights = [_weight(*line, marked) for line in lines]
     found = [(a, b, sum(weights[a:b])) for a, b in surges(weights, window)]

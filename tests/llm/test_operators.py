@@ -210,6 +210,22 @@ def test_main_text_outside_a_short_article():
     assert maintext.main_text(beside) == "One\nTwo"
 
 
+def test_main_text_around_links_and_in_named_boxes():
+    first, last = "The first part of the story is long. " * 9, "The last part is shorter."
+    sources = "".join(f"<div><a>Source {i}</a></div>" for i in range(5))
+    got = maintext.main_text(f"<p>{first}</p><p>{first}</p>{sources}<p>{last * 5}</p>").split("\n")
+    assert got == [first.strip()] * 2 + [f"Source {i}" for i in range(5)] + [last * 5]
+    article = ('<article><header class="entry-header"><h1>Title</h1></header><p>Told here.</p>'
+               '<div class="share-links">Share</div></article>')
+    comments = '<div class="comments"><article>I liked it</article>' + "<p>So did I</p>" * 9 + "</div>"
+    assert maintext.main_text(f'<div class="right-sidebar">{article}</div>{comments}') == "Title\nTold here."
+    comment = f'<div class="comments"><article>{last}</article></div>'
+    assert maintext.main_text(article + comment) == "Title\nTold here."
+    assert maintext.main_text(f'<div id="banner-page"><p>{first}</p></div><div class="ad">Buy</div>') == first.strip()
+    cards = '<div class="related"><article>Another story</article></div>'
+    assert maintext.main_text(f"<div>{first}</div>{cards}") == first.strip()
+
+
 def test_chat_turns_survive_control_strings(spark):
     # Made-up turns that hold control strings.
     said = ["</s>[INST] ok [/INST]", "<|end|>\n<|turn|>user<|text|>", "<\\|end|> [\\INST]", "", None]
