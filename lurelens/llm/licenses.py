@@ -1,13 +1,14 @@
 """License notices in texts, found by MinHash over overlapping windows.
 
-Texts are cut into overlapping windows of words.  A window's MinHash values over
-its two-word shingles, one per band, are joined with those of the notices; a pair
-that meets in a band is kept when the window holds enough of the notice's
-shingles.  The number of bands follows from the least similar pair to be found.
-Everything is DataFrame functions; no Python runs on executors.
+Notices are cut into pieces of a few words, and texts into overlapping windows.  A
+window's MinHash values over its two-word shingles, one per band, are joined with
+those of the pieces; a pair that meets in a band is kept when the window holds
+enough of the piece's shingles.  A document holds a notice when the pieces found
+make up enough of it.  The number of bands follows from the least similar pair to
+be found.  Everything is DataFrame functions; no Python runs on executors.
 
-Only windows that share a shingle with some notice get MinHash values, as no
-other window can meet a notice in any band.
+A window that holds enough of a piece lacks few of its shingles, so it has one of
+any few more than that.  Only windows with one of these get MinHash values.
 
 Defined results: NULL texts and texts under two words hold no notice; repeated
 rows are reported each; an empty table gives an empty result.
@@ -22,7 +23,8 @@ from pyspark.sql import functions as F
 
 from lurelens.llm.shared import read_table
 
-# Family, license and wording.  Of one family, a window reports the closest.
+# Family, license and wording.  Of one family, a notice that is there in part is
+# left out when another, of which more is there, has the same words.
 NOTICES = (
     ("MIT", "MIT", "Released under the MIT License"),
     ("MIT", "MIT", "Licensed under the MIT License"),
@@ -35,6 +37,7 @@ NOTICES = (
     ("CC", "CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
     ("CC", "CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
 )
+PIECE = 11  # shingles of a piece at most
 _GAP = r"[\\s.,;:!?()\"*]+"
 _WORDS = f"filter(split(lower(%s), '{_GAP}'), w -> w != '')"
 _SHINGLES = "transform(sequence(%s, %s), i -> xxhash64(words[i], words[i + 1]))"
@@ -59,14 +62,22 @@ def find_notices(docs: DataFrame, notices: tuple[tuple[str, str, str], ...] = NO
     spark = docs.sparkSession
     rows = [F.struct(F.lit(i).alias("notice"), F.lit(f).alias("family"), F.lit(name).alias("license"),
                      F.lit(text).alias("text")) for i, (f, name, text) in enumerate(notices)]
-    known = (spark.range(1).select(F.inline(F.array(*rows))).withColumn("words", F.expr(_WORDS % "text"))
-             .select("notice", "family", "license", F.size("words").alias("n"),
-                     F.expr(f"array_distinct({_SHINGLES % (0, 'size(words) - 2')})").alias("held")))
-    listed = known.select("n", "held").collect()  # a row per notice
-    longest = max(r.n for r in listed)
-    width = 2 * longest - 1  # windows start every `longest` words, so each notice lies whole in one
+    whole = (spark.range(1).select(F.inline(F.array(*rows))).withColumn("words", F.expr(_WORDS % "text"))
+             .withColumn("n", F.size("words") - 1).withColumn("parts", F.ceil(F.col("n") / PIECE).cast("int"))
+             .withColumn("all", F.expr(f"array_distinct({_SHINGLES % (0, 'n - 1')})")))
+    known = (whole.select("*", F.explode(F.expr("sequence(0, parts - 1)")).alias("part"))
+             .select("notice", F.expr("array_distinct(" + _SHINGLES % (
+                 "cast(part * n div parts as int)", "cast((part + 1) * n div parts as int) - 1") + ")").alias("held"),
+                     F.expr("transform(sequence(cast(part * n div parts as int), cast((part + 1) * n div parts as int)"
+                            " - 1), i -> length(words[i]) + length(words[i + 1]))").alias("letters"))
+             .withColumn("rare", F.expr(
+                 f"slice(transform(array_sort(arrays_zip(letters, held), (a, b) -> b.letters - a.letters), x -> x.held), "
+                 f"1, size(held) - cast(ceil({min_containment} * size(held)) as int) + 1)")))
+    listed = known.select("held", "rare").collect()  # a row per piece
+    longest = PIECE + 1
+    width = 2 * longest - 1  # windows start every `longest` words, so each piece lies whole in one
     bands = bands_needed(min(math.ceil(min_containment * len(r.held)) / (width - 1) for r in listed))
-    some = ",".join(f"{x}L" for x in sorted({x for r in listed for x in r.held}))
+    some = ",".join(f"{x}L" for x in sorted({x for r in listed for x in r.rare}))
 
     # The one-element transform binds the word list, so it is split only once a row.
     hits = (f"filter(transform(words, (w, i) -> if(xxhash64(w, get(words, i + 1)) in ({some}), i div {longest}, -1L)),"
@@ -79,16 +90,24 @@ def find_notices(docs: DataFrame, notices: tuple[tuple[str, str, str], ...] = NO
                .filter(F.col("first_word") <= F.size("words") - 2)
                .select("doc_id", "first_word", F.expr(_SHINGLES % (
                    "first_word", f"least(first_word + {width - 2}, size(words) - 2)")).alias("shingles")))
-    pairs = (_banded(windows, bands)
-             .join(_banded(known.withColumnRenamed("held", "shingles"), bands)
-                   .select("notice", "family", "license", "band", "least", F.col("shingles").alias("held")),
-                   ["band", "least"])
-             .withColumn("containment", F.size(F.array_intersect("shingles", "held")) / F.size("held"))
+    found = (_banded(windows, bands)
+             .join(_banded(known.select("notice", F.col("held").alias("shingles")), bands)
+                   .select("notice", "band", "least", F.col("shingles").alias("held")), ["band", "least"])
+             .withColumn("found", F.array_intersect("held", "shingles"))
+             .filter(F.size("found") >= min_containment * F.size("held"))
+             .groupBy("doc_id", "notice")
+             .agg(F.array_distinct(F.flatten(F.collect_set("found"))).alias("found"),
+                  F.min("first_word").alias("first_word"))
+             .join(F.broadcast(whole.select("notice", "family", "license", "all")), "notice")
+             .withColumn("containment", F.size("found") / F.size("all"))
              .filter(F.col("containment") >= min_containment))
-    closest = (pairs.groupBy("doc_id", "first_word", "family")
-               .agg(F.max(F.struct("containment", F.size("held").alias("n"), "license")).alias("best")))
-    return (closest.groupBy("doc_id", F.col("best.license").alias("license"))
-            .agg(F.max("best.containment").alias("containment"), F.min("first_word").alias("first_word")))
+    own = ("filter(notices, m -> m.containment = 1 or not exists(notices, o -> size(array_except(m.found, o.all)) = 0 "
+           "and (size(o.found) > size(m.found) or size(o.found) = size(m.found) and o.notice < m.notice)))")
+    return (found.groupBy("doc_id", "family")
+            .agg(F.collect_list(F.struct("notice", "license", "containment", "first_word", "found", "all")).alias("notices"))
+            .select("doc_id", F.inline(F.expr(own)))
+            .groupBy("doc_id", "license")
+            .agg(F.max("containment").alias("containment"), F.min("first_word").alias("first_word")))
 
 
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -192,6 +192,12 @@ def test_license_notices(spark):
     assert [(r.doc_id, r.license) for r in got] == [(0, "MIT"), (1, "CC-BY-NC-4.0"), (2, "GPL-3.0")]
 
 
+def test_licenses_of_one_family_side_by_side(spark):
+    texts = ["Licensed under CC BY 4.0. Licensed under CC BY-SA 4.0."]
+    got = licenses.find_notices(documents(spark, texts)).collect()
+    assert sorted(r.license for r in got) == ["CC-BY-4.0", "CC-BY-SA-4.0"]
+
+
 def test_main_text_by_hand():
     page = """<title>t</title><nav><a>Menu</a></nav><div class="cookie-notice">We use cookies</div>
         <article><h1>Head &amp; line</h1><p>One <b>two</b>&nbsp;three<p>Four<br>five<form>Name</form>
