@@ -7,6 +7,8 @@ enough of the piece's shingles.  A document holds a notice when the pieces found
 make up enough of it.  The number of bands follows from the least similar pair to
 be found.  Everything is DataFrame functions; no Python runs on executors.
 
+SPDX tags name their licenses themselves and are read as they are.
+
 A window that holds enough of a piece lacks few of its shingles, so it has one of
 any few more than that.  Only windows with one of these get MinHash values.
 
@@ -21,22 +23,9 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lurelens.llm.license_texts import NOTICES
 from lurelens.llm.shared import read_table
 
-# Family, license and wording.  Of one family, a notice that is there in part is
-# left out when another, of which more is there, has the same words.
-NOTICES = (
-    ("MIT", "MIT", "Released under the MIT License"),
-    ("MIT", "MIT", "Licensed under the MIT License"),
-    ("Apache", "Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("GNU", "GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    ("GNU", "GPL-2.0", "This work is licensed under the GNU General Public License, version 2"),
-    ("BSD", "BSD-3-Clause", "Licensed under the BSD 3-Clause License"),
-    ("MPL", "MPL-2.0", "Licensed under the Mozilla Public License, Version 2.0"),
-    ("CC", "CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC", "CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-    ("CC", "CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-)
 PIECE = 11  # shingles of a piece at most
 _GAP = r"[\\s.,;:!?()\"*]+"
 _WORDS = f"filter(split(lower(%s), '{_GAP}'), w -> w != '')"
@@ -55,10 +44,30 @@ def _banded(rows: DataFrame, bands: int) -> DataFrame:
     return rows.select("*", F.posexplode(F.expr(least)).alias("band", "least"))
 
 
+def spdx_tags(docs: DataFrame) -> DataFrame:
+    """``doc_id, license, containment, first_word`` for each license in an SPDX tag."""
+    tag = "(?i)spdx-license-identifier:"
+    name = r"\(*[A-Za-z0-9][\w.+-]*\)*"
+    before = F.expr(_WORDS % "array_join(slice(parts, 1, at), ' spdx ')")
+    return (docs.filter(F.lower("text").contains("spdx-license-identifier:"))
+            .select(F.col("doc_id").cast("long"), F.split("text", tag).alias("parts"))
+            .select("doc_id", "parts", F.posexplode("parts").alias("at", "part")).filter("at > 0")
+            .withColumn("names", F.regexp_extract(
+                "part", rf"^[ \t]*({name}(?:[ \t]+(?i:and|or|with)[ \t]+{name})*)", 1))
+            .withColumn("names", F.regexp_replace("names", r"(?i)\s+with\s+[\w.+-]+", ""))  # an exception, no license
+            .select("doc_id", F.size(before).alias("first_word"),
+                    F.explode(F.split("names", r"(?i)\s+(?:and|or)\s+")).alias("license"))
+            .withColumn("license", F.regexp_replace(F.regexp_replace("license", r"[()]|\.+(?=\)*$)", ""),
+                                                    r"(?i)(-only|-or-later|\+)$", ""))
+            .filter("license != ''")
+            .select("doc_id", "license", F.lit(1.0).alias("containment"), "first_word"))
+
+
 def find_notices(docs: DataFrame, notices: tuple[tuple[str, str, str], ...] = NOTICES,
                  min_containment: float = 0.8) -> DataFrame:
     """``doc_id, license, containment, first_word`` for each license whose notice
-    a document holds; ``first_word`` is where the first such window starts."""
+    or SPDX tag a document holds; ``first_word`` is where the first such window or
+    tag starts."""
     spark = docs.sparkSession
     rows = [F.struct(F.lit(i).alias("notice"), F.lit(f).alias("family"), F.lit(name).alias("license"),
                      F.lit(text).alias("text")) for i, (f, name, text) in enumerate(notices)]
@@ -66,13 +75,14 @@ def find_notices(docs: DataFrame, notices: tuple[tuple[str, str, str], ...] = NO
              .withColumn("n", F.size("words") - 1).withColumn("parts", F.ceil(F.col("n") / PIECE).cast("int"))
              .withColumn("all", F.expr(f"array_distinct({_SHINGLES % (0, 'n - 1')})")))
     known = (whole.select("*", F.explode(F.expr("sequence(0, parts - 1)")).alias("part"))
-             .select("notice", F.expr("array_distinct(" + _SHINGLES % (
-                 "cast(part * n div parts as int)", "cast((part + 1) * n div parts as int) - 1") + ")").alias("held"),
-                     F.expr("transform(sequence(cast(part * n div parts as int), cast((part + 1) * n div parts as int)"
-                            " - 1), i -> length(words[i]) + length(words[i + 1]))").alias("letters"))
-             .withColumn("rare", F.expr(
-                 f"slice(transform(array_sort(arrays_zip(letters, held), (a, b) -> b.letters - a.letters), x -> x.held), "
-                 f"1, size(held) - cast(ceil({min_containment} * size(held)) as int) + 1)")))
+             .withColumn("pairs", F.expr(
+                 "array_distinct(transform(sequence(cast(part * n div parts as int), cast((part + 1) * n div parts as int)"
+                 " - 1), i -> struct(length(words[i]) + length(words[i + 1]) as letters, "
+                 "xxhash64(words[i], words[i + 1]) as shingle)))"))
+             .select("notice", F.col("pairs.shingle").alias("held"), F.expr(
+                 # Long words are rare ones.
+                 f"slice(array_sort(pairs, (a, b) -> b.letters - a.letters).shingle, 1, "
+                 f"size(pairs) - cast(ceil({min_containment} * size(pairs)) as int) + 1)").alias("rare")))
     listed = known.select("held", "rare").collect()  # a row per piece
     longest = PIECE + 1
     width = 2 * longest - 1  # windows start every `longest` words, so each piece lies whole in one
@@ -106,6 +116,8 @@ def find_notices(docs: DataFrame, notices: tuple[tuple[str, str, str], ...] = NO
     return (found.groupBy("doc_id", "family")
             .agg(F.collect_list(F.struct("notice", "license", "containment", "first_word", "found", "all")).alias("notices"))
             .select("doc_id", F.inline(F.expr(own)))
+            .select("doc_id", "license", "containment", "first_word")
+            .unionAll(spdx_tags(docs))
             .groupBy("doc_id", "license")
             .agg(F.max("containment").alias("containment"), F.min("first_word").alias("first_word")))
 

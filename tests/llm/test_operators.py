@@ -9,8 +9,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lurelens.llm import (chat, components, crf, decontaminate, jaccard, licenses, maintext, mixing, repeats, rules,
-                          tokens)
+from lurelens.llm import (chat, components, crf, decontaminate, jaccard, license_texts, licenses, maintext, mixing,
+                          repeats, rules, tokens)
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, n long"  # one column more, named like a count
 
@@ -198,6 +198,19 @@ def test_licenses_of_one_family_side_by_side(spark):
     assert sorted(r.license for r in got) == ["CC-BY-4.0", "CC-BY-SA-4.0"]
 
 
+def test_license_texts_headers_and_tags(spark):
+    known = [(name, text) for _, name, text in license_texts.NOTICES]
+    filler = " ".join(f"w{i}" for i in range(17))
+    texts = [f"{filler}\n{text}\n{filler}" for _, text in known] + [
+        "/* SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR MIT */",
+        "This work is licensed under the GNU Lesser General Public License, version 3"]
+    got = {}
+    for row in licenses.find_notices(documents(spark, texts)).collect():
+        got.setdefault(row.doc_id, set()).add(row.license)
+    assert got == {i: {name} for i, (name, _) in enumerate(known)} | {
+        len(known): {"GPL-2.0", "MIT"}, len(known) + 1: {"LGPL-3.0"}}
+
+
 def test_main_text_by_hand():
     page = """<title>t</title><nav><a>Menu</a></nav><div class="cookie-notice">We use cookies</div>
         <article><h1>Head &amp; line</h1><p>One <b>two</b>&nbsp;three<p>Four<br>five<form>Name</form>
