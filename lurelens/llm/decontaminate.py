@@ -45,7 +45,7 @@ def _plain(word: str) -> str:
 class Canonical:
     """Turns words into template ids; each distinct word is examined once."""
 
-    def __init__(self, limit: int = 1_000_000):
+    def __init__(self, limit: int = 250_000):
         self.limit = limit
         self.clear()
 

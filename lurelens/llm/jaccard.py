@@ -41,7 +41,7 @@ N_VALUES = 6  # MinHash values in a signature
 class Shingler:
     """Sets of hashed word shingles; each distinct word is hashed once."""
 
-    def __init__(self, size: int, limit: int = 1_000_000):
+    def __init__(self, size: int, limit: int = 250_000):
         self.size, self.limit = size, limit
         self.known: dict[bytes, int] = {}
 

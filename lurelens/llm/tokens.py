@@ -13,13 +13,12 @@ from __future__ import annotations
 
 import os
 import re
-import sys
 import zlib
 from collections.abc import Iterator
-from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,75 +29,92 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 STORED = "position long, doc_id long, n_tokens long, ids array<int>"
 
 
+def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)), pa.array(values))
+
+
 class PieceEncoder:
     """Encodes whole texts with a byte-level tokenizer, each distinct piece once.
 
     Such a tokenizer never merges across the start of a word, so a text may be
     cut before every space that a non-space character follows, and the ids of
-    its pieces joined.  A text with a space before other white space, or at its
-    end, is encoded in one go.
+    its pieces joined.  A text with a space before other white space or at its end,
+    or with the string of a special token, is encoded in one go.  Pieces and their
+    ids are kept from batch to batch, up to ``kept_bytes``.
     """
 
-    def __init__(self, path: str, cached_pieces: int = 400_000):
+    def __init__(self, path: str, kept_bytes: int = 24 << 20):
         from tokenizers import Tokenizer
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.uncut = re.compile(r" (?=\s|$)")
-        self.limit = cached_pieces
-        self.seen: dict[str, bytes] = {}  # ids of a space and the piece, as 32-bit integers
+        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.uncut = "|".join([r" (\s|$)", *special])
         size = self.tokenizer.get_vocab_size()
         self.opens = np.array([(self.tokenizer.id_to_token(i) or "").startswith("Ġ") for i in range(size)])
+        self.kept_bytes = kept_bytes
+        self.pieces, self.ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
 
-    def whole(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<i4").tobytes()
-                for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def whole(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.int32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, pieces: list[str], together: int = 500) -> None:
-        """Encode pieces many at a time; each starts at a token that holds a space."""
+    def after_space(self, pieces: list[str], together: int = 500) -> pa.ListArray:
+        """The ids of each piece with a space before it.  Many are encoded at a time;
+        each starts at a token that holds a space."""
+        values, sizes = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
         for k in range(0, len(pieces), together):
-            some = pieces[k:k + together]
-            ids = np.array(self.tokenizer.encode_batch_fast(
-                ["".join(f" {p}" for p in some)], add_special_tokens=False)[0].ids, "<i4")
-            starts = np.flatnonzero(self.opens[ids])
+            some = [f" {p}" for p in pieces[k:k + together]]
+            rows = self.whole(["".join(some)])
+            starts = np.flatnonzero(self.opens[rows[0]])
             if len(starts) == len(some):
-                raw, cuts = ids.tobytes(), [*(4 * starts).tolist(), 4 * len(ids)]
-                self.seen.update((p, raw[a:b]) for p, a, b in zip(some, cuts, cuts[1:]))
+                sizes.append(np.diff(starts, append=len(rows[0])))
             else:
-                self.seen.update(zip(some, self.whole([f" {p}" for p in some])))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian 32-bit integers."""
-        if len(self.seen) > self.limit:
-            self.seen.clear()
-        cut = [[t] if self.uncut.search(t) else t.split(" ") for t in texts]
-        new = {p for parts in cut for p in parts[1:]}.difference(self.seen)
-        self._learn(list(new))
-        heads = self.whole([parts[0] for parts in cut])
-        return [head + b"".join(map(self.seen.__getitem__, parts[1:])) for head, parts in zip(heads, cut)]
-
-
-def _worker_encoder(path: str) -> PieceEncoder:
-    """The encoder of this worker process.  Spark reuses Python workers, so later
-    tasks start with the pieces that earlier ones learned.  It is kept as a module
-    of its own because functions shipped by value bring new globals each time."""
-    kept = vars(sys.modules.setdefault("lurelens_encoders", ModuleType("lurelens_encoders")))
-    if path not in kept:
-        kept[path] = PieceEncoder(path)
-    return kept[path]
+                rows = self.whole(some)
+                sizes.append(np.array([len(r) for r in rows]))
+            values += rows
+        return _lists(np.concatenate(values), np.concatenate(sizes))
+
+    def encode(self, texts: pa.Array, end_id: int) -> pa.ListArray:
+        """The ids of each text (NULL: empty), followed by ``end_id``."""
+        n = len(texts)
+        texts = pc.fill_null(texts, "")
+        uncut = pc.match_substring_regex(texts, self.uncut)
+        split = pc.split_pattern(pc.if_else(uncut, "", texts), " ")
+        cuts = split.offsets.to_numpy().astype(np.int64)
+        cuts -= cuts[0]
+        found = split.flatten().dictionary_encode()
+        known = pc.index_in(found.dictionary, value_set=self.pieces)
+        new = known.is_null()
+        fresh = found.dictionary.filter(new)
+        fresh_ids = self.after_space(fresh.to_pylist())
+        heads = self.whole(pc.if_else(uncut, texts, pc.list_element(split, 0)).to_pylist())
+
+        # One table of id lists: kept pieces, fresh ones, the texts' beginnings, the end.
+        table = pa.concat_arrays([self.ids, fresh_ids, _lists(np.concatenate([*heads, np.array([end_id], np.int32)]),
+                                                             np.array([*map(len, heads), 1]))])
+        place = known.fill_null(0).to_numpy().astype(np.int64)
+        place[new.to_numpy(zero_copy_only=False)] = len(self.ids) + np.arange(len(fresh))
+        row = np.arange(n)
+        order = np.empty(cuts[-1] + n, np.int64)
+        order[np.arange(cuts[-1]) + np.repeat(row, np.diff(cuts))] = place[found.indices.to_numpy()]
+        order[cuts[:-1] + row] = len(table) - 1 - n + row
+        order[cuts[1:] + row] = len(table) - 1
+        joined = table.take(pa.array(order))
+
+        if self.pieces.nbytes + self.ids.nbytes > self.kept_bytes:
+            self.pieces, self.ids = fresh, fresh_ids
+        else:
+            self.pieces, self.ids = pa.concat_arrays([self.pieces, fresh]), pa.concat_arrays([self.ids, fresh_ids])
+        bounds = joined.offsets.to_numpy()[np.append(cuts[:-1] + row, len(order))]
+        return pa.ListArray.from_arrays(pa.array(bounds), joined.values)
 
 
 def _encode_rows(tokenizer_path: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _worker_encoder(tokenizer_path)
-        end = np.array([end_id], "<i4").tobytes()
+        encoder = PieceEncoder(tokenizer_path)
 
         def encode(batch: pa.RecordBatch) -> pa.RecordBatch:
-            rows = [ids + end for ids in encoder.encode([t or "" for t in batch.column("text").to_pylist()])]
-            counts = np.array([len(r) // 4 for r in rows], np.int64)
-            offsets = np.concatenate(([0], np.cumsum(counts))).astype(np.int32)
-            ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(rows), "<i4")))
-            return pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(counts), ids],
+            ids = encoder.encode(batch.column("text"), end_id)
+            return pa.RecordBatch.from_arrays([batch.column("doc_id"), ids.value_lengths().cast(pa.int64()), ids],
                                               names=["doc_id", "n_tokens", "ids"])
         yield from per_batch(encode, 500)(batches)
     return run

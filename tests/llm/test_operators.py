@@ -91,7 +91,6 @@ def test_token_ids_round_trip(spark, tmp_path):
     path = str(tmp_path / "ids")
     tokens.write_token_ids(documents(spark, texts), path)
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], tokens.TOKENIZER_FILE))
-    tokenizer.encode_special_tokens = True
     start = 0
     for row, text in zip(tokens.token_spans(spark, path).orderBy("doc_id").collect(), texts, strict=True):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
