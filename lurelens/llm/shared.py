@@ -49,11 +49,14 @@ def saved(df: DataFrame, name: str) -> DataFrame:
 def per_batch(fn: Callable[[pa.RecordBatch], pa.RecordBatch | None], rows: int = 1000
               ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """A ``mapInArrow`` function that applies ``fn`` to slices of at most
-    ``rows`` rows, which bounds the memory of a task."""
+    ``rows`` rows, which bounds the memory of a task.  Arrow gives freed memory back
+    after every batch: Spark keeps Python workers from task to task."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, rows):
                 out = fn(batch.slice(start, rows))
                 if out is not None and out.num_rows:
                     yield out
+            batch = out = None
+            pa.default_memory_pool().release_unused()
     return run

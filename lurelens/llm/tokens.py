@@ -43,7 +43,7 @@ class PieceEncoder:
     ids are kept from batch to batch, up to ``kept_bytes``.
     """
 
-    def __init__(self, path: str, kept_bytes: int = 24 << 20):
+    def __init__(self, path: str, kept_bytes: int = 8 << 20):
         from tokenizers import Tokenizer
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         self.tokenizer = Tokenizer.from_file(path)
