@@ -16,16 +16,19 @@ an empty result.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from itertools import permutations
 from math import factorial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lurelens.llm.shared import WORD, read_table
+from lurelens.llm.shared import per_batch, read_table
 
 FILTERS = "ABCDE"  # few words, repetitive, many capitals, symbols, copy of an earlier text
+_CAPITALS, _SYMBOLS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"#$%&*|"
 COUNTS = ("documents", "good", "toxic")
 
 
@@ -45,12 +48,20 @@ def removal_intervals(n: int) -> Iterator[tuple[int, int, int, int]]:
         yield from walk(mask, 0, tuple(range(n)), 0)
 
 
-def failed_text_filters(text: Column, words: Column) -> Column:
-    """The mask of the filters A to D, which look at one text."""
-    n, distinct = F.size(words), F.size(F.array_distinct(words))
-    failed = [n < 200, 100 * distinct < 50 * n,
-              100 * F.regexp_count(text, F.lit("[A-Z]")).cast("long") > 2 * F.length(text), text.rlike("[#$%&*|]")]
-    return sum((F.when(f, 1 << i).otherwise(0) for i, f in enumerate(failed)), F.lit(0))
+def failed_text_filters(text: str) -> tuple[int, bytes]:
+    """The mask of the filters A to D, which look at one text, and a digest of the text."""
+    raw = text.encode("utf-8", "surrogatepass")
+    words = raw.split()  # at ASCII white space
+    failed = (len(words) < 200, 100 * len(set(words)) < 50 * len(words),
+              100 * (len(raw) - len(raw.translate(None, _CAPITALS))) > 2 * len(text),
+              len(raw.translate(None, _SYMBOLS)) < len(raw))
+    return sum(1 << i for i, f in enumerate(failed) if f), hashlib.sha256(raw).digest()
+
+
+def _judge(batch: pa.RecordBatch) -> pa.RecordBatch:
+    masks, prints = zip(*(failed_text_filters(t or "") for t in batch.column("text").to_pylist()))
+    return pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("part"), pa.array(masks, pa.int32()),
+                                       pa.array(prints)], names=["doc_id", "part", "mask", "print"])
 
 
 def mask_counts(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -59,11 +70,8 @@ def mask_counts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     A copy differs from its original in the last filter only.  So the originals are
     counted by themselves, and no row ever looks for its group of copies.
     """
-    text = F.coalesce("text", F.lit(""))
-    judged = (docs.select("doc_id", F.coalesce("source", F.lit("")).alias("part"), text.alias("text"),
-                          F.regexp_extract_all(text, F.lit(WORD), 0).alias("words"))
-              .select("doc_id", "part", F.unhex(F.sha2("text", 256)).alias("print"),
-                      failed_text_filters(F.col("text"), F.col("words")).alias("mask")))
+    judged = (docs.select(F.col("doc_id").cast("long"), F.coalesce("source", F.lit("")).alias("part"), "text")
+              .mapInArrow(per_batch(_judge), "doc_id long, part string, mask int, print binary"))
     known = labels.groupBy("doc_id").agg(F.max((F.col("quality") == 1).cast("int")).alias("good"),
                                          F.max((F.col("toxic") == 1).cast("int")).alias("toxic"))
     kind = ["part", "mask", "good", "toxic"]
