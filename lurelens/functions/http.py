@@ -4,9 +4,16 @@ so they can be shipped to executors by value."""
 
 from __future__ import annotations
 
+import http.client
+import ipaddress
+import re
+import socket
+import ssl
 import time
+import unicodedata
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from urllib.parse import urljoin, urlsplit
 
 import pandas as pd
 
@@ -16,78 +23,122 @@ FETCHED_COLUMNS = ("url", "final_url", "fetched_at", "status_code", "content_typ
 
 @dataclass
 class Response:
-    status_code: int
-    body: bytes
+    """An answer; ``location`` is where a redirect leads."""
+
+    status_code: int | None
+    body: bytes | None
     content_type: str | None = None
     final_url: str | None = None
+    location: str | None = None
 
 
 Transport = Callable[[str, float, "int | None"], Response]
+Resolver = Callable[[str], list[str]]
+# Makes one request to a checked address and follows no redirect.
+Send = Callable[[str, str], Response]
 
 
 class FetchError(Exception):
     """A transport failure reported as the ``error`` column (e.g. 'timeout')."""
 
 
-def _resolve(host: str) -> list[str]:
-    """Every address of a host name, as the system resolves it (it also reads
-    short, decimal and hexadecimal forms of an address)."""
-    import socket
-    return [info[4][0] for info in socket.getaddrinfo(host, None)]
+def resolve_host(host: str) -> list[str]:
+    """Every address of a host name, as the system resolves it."""
+    return [info[4][0] for info in socket.getaddrinfo(host, None, type=socket.SOCK_STREAM)]
+
 
+def url_host_name(url: str) -> str:
+    """The host of an http(s) URL in lower case, without user information and port."""
+    found = re.match(r"(?i)https?://([^/?#]*)", url)
+    authority = found[1].rpartition("@")[2].lower() if found else ""
+    return authority[:authority.find("]") + 1] if authority.startswith("[") else authority.partition(":")[0]
 
-def public_http_url(url: str, resolve: Callable[[str], list[str]] = _resolve) -> bool:
-    """True for http(s) URLs whose host has only public addresses."""
-    import ipaddress
-    from urllib.parse import urlsplit
 
+def literal_address(host: str) -> str | None:
+    """The address that a host spells out, in any notation that systems accept: short,
+    decimal, octal, hexadecimal, or with full-width digits; None for names."""
+    host = unicodedata.normalize("NFKC", host).replace("\u3002", ".").strip("[]").partition("%")[0].removesuffix(".")
+    try:
+        return str(ipaddress.ip_address(host))
+    except ValueError:
+        number = r"(0x[0-9a-f]+|[0-9]+)"
+        try:
+            return socket.inet_ntoa(socket.inet_aton(host)) if re.fullmatch(rf"{number}(\.{number}){{0,3}}", host) else None
+        except OSError:
+            return None
+
+
+def is_public(address: str) -> bool:
+    """Whether an address is publicly routable, and the IPv4 address within it, too."""
+    found = ipaddress.ip_address(address.partition("%")[0])
+    inner = None
+    if found.version == 6:
+        inner = found.ipv4_mapped or found.sixtofour
+        if any(found in ipaddress.ip_network(net) for net in ("::/96", "64:ff9b::/96")):
+            inner = ipaddress.ip_address(int(found) & 0xFFFFFFFF)
+    return all(a.is_global and not a.is_multicast for a in (found, inner) if a is not None)
+
+
+def public_address(url: str, resolve: Resolver = resolve_host) -> str:
+    """An address to connect to for a URL; ``private_host`` when the host has any that
+    is not public."""
+    host = url_host_name(url)
+    if not host:
+        raise FetchError("bad_url")
+    if host.removesuffix(".").split(".")[-1] == "localhost":
+        raise FetchError("private_host")
+    literal = literal_address(host)
+    try:
+        addresses = [literal] if literal else resolve(host)
+    except (OSError, UnicodeError) as err:
+        raise FetchError("dns") from err
+    if not addresses:
+        raise FetchError("dns")
+    if not all(map(is_public, addresses)):
+        raise FetchError("private_host")
+    return addresses[0]
+
+
+def fetch_public(url: str, send: Send, resolve: Resolver = resolve_host, max_redirects: int = 10) -> Response:
+    """GET a URL and follow its redirects.  Before each request the host is checked, and
+    ``send`` gets the address that was checked, so a name that resolves differently a
+    moment later leads nowhere else."""
+    for _ in range(max_redirects + 1):
+        reply = send(url, public_address(url, resolve))
+        if reply.location is None:
+            reply.final_url = reply.final_url or url
+            return reply
+        url = urljoin(url, reply.location)
+    raise FetchError("too_many_redirects")
+
+
+def send_request(url: str, address: str, timeout: float, max_bytes: int | None = None) -> Response:
+    """One GET request to ``address``.  A body over ``max_bytes``, if that is given,
+    fails and is never cut."""
     parts = urlsplit(url)
-    host = (parts.hostname or "").lower().rstrip(".")
-    if parts.scheme.lower() not in ("http", "https") or not host or host.split(".")[-1] == "localhost":
-        return False
+    secure = parts.scheme.lower() == "https"
+    connection = http.client.HTTPConnection(parts.hostname, timeout=timeout)
     try:
-        found = [ipaddress.ip_address(address.split("%")[0]) for address in resolve(host)]
-    except (OSError, UnicodeError, ValueError):
-        return False
-    found = [getattr(address, "ipv4_mapped", None) or address for address in found]
-    return bool(found) and all(address.is_global and not address.is_multicast for address in found)
-
-
-def urllib_transport(url: str, timeout: float, max_bytes: int | None = None,
-                     resolve: Callable[[str], list[str]] = _resolve) -> Response:
-    """GET with the standard library.  Hosts with a private address are refused,
-    on the first request and on every redirect; a body over ``max_bytes``, if
-    that is given, fails and is never cut."""
-    import socket
-    import urllib.error
-    import urllib.request
-
-    class _PublicRedirects(urllib.request.HTTPRedirectHandler):
-        def redirect_request(self, req, fp, code, msg, headers, newurl):
-            if not public_http_url(newurl, resolve):
-                raise FetchError("redirect_refused")
-            return super().redirect_request(req, fp, code, msg, headers, newurl)
-
-    def read(reply) -> bytes:
+        connection.sock = socket.create_connection((address, parts.port or (443 if secure else 80)), timeout)
+        if secure:
+            connection.sock = ssl.create_default_context().wrap_socket(connection.sock, server_hostname=parts.hostname)
+        path = (parts.path or "/") + (f"?{parts.query}" if parts.query else "")
+        connection.request("GET", path, headers={"Host": parts.netloc.rpartition("@")[2], "User-Agent": "lurelens/0.1"})
+        reply = connection.getresponse()
         body = reply.read() if max_bytes is None else reply.read(max_bytes + 1)
         if max_bytes is not None and len(body) > max_bytes:
             raise FetchError("size_limit")
-        return body
-
-    if not public_http_url(url, resolve):
-        raise FetchError("host_refused")
-    # Without proxies, so that the host that was checked is the one asked.
-    opener = urllib.request.build_opener(urllib.request.ProxyHandler({}), _PublicRedirects)
-    request = urllib.request.Request(url, headers={"User-Agent": "lurelens/0.1"})
-    try:
-        with opener.open(request, timeout=timeout) as reply:
-            return Response(reply.status, read(reply), reply.headers.get("Content-Type"), reply.geturl())
-    except urllib.error.HTTPError as err:
-        return Response(err.code, read(err), err.headers.get("Content-Type"), url)
-    except (socket.timeout, TimeoutError) as err:
+        moved = reply.getheader("Location") if reply.status in (301, 302, 303, 307, 308) else None
+        return Response(reply.status, body, reply.getheader("Content-Type"), location=moved)
+    except TimeoutError as err:
         raise FetchError("timeout") from err
-    except urllib.error.URLError as err:
-        raise FetchError(f"connection: {err.reason}") from err
+    finally:
+        connection.close()
+
+
+def public_transport(url: str, timeout: float, max_bytes: int | None = None) -> Response:
+    """GET with the standard library, from public hosts only."""
+    return fetch_public(url, lambda url, address: send_request(url, address, timeout, max_bytes))
 
 
 def fetch_batches(transport: Transport, timeout: float, max_bytes: int | None):
