@@ -59,7 +59,11 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "vocabulary_coverage": detection.vocabulary_coverage,
     "verdicts_by_host": detection.verdicts_by_host,
     "detector_drift": detection.detector_drift,
+    "cross_validate_detector": detection.cross_validate_detector,
+    "suggest_lexicon_terms": corpus.suggest_lexicon_terms,
     # recorded classifier outputs
+    "choose_threshold": evaluation.choose_threshold,
+    "label_review_list": evaluation.label_review_list,
     "accuracy": evaluation.accuracy,
     "auroc": evaluation.auroc,
     "auroc_binned": evaluation.auroc_binned,
@@ -84,6 +88,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "page_keyword_scores": pages.page_keyword_scores,
     "keyword_matches": pages.keyword_matches,
     "keyword_scores_by_host": pages.keyword_scores_by_host,
+    "standing_pressure_claims": pages.standing_pressure_claims,
     "lexicon_entry_hits": pages.lexicon_entry_hits,
     # sentiment
     "sentiment_label": sentiment.sentiment_label,

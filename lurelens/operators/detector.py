@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
@@ -24,7 +25,6 @@ from lurelens.operators.stages import TextFeaturizer
 
 LABEL = "label_index"
 FEATURES = "features"
-FEATURE_STAGE_COUNT = 4
 
 
 @dataclass
@@ -35,12 +35,9 @@ class FeatureStages:
     terms: list[str]
     vocabulary: V.Vocabulary | None = None
 
-    @property
-    def idf(self):
-        return self.stages[2]
-
-    def model(self) -> PipelineModel:
-        return PipelineModel(stages=list(self.stages))
+    def vectors(self, featurized: DataFrame) -> DataFrame:
+        """Add the feature vectors to an already featurized table."""
+        return PipelineModel(stages=self.stages[1:]).transform(featurized)
 
 
 def logistic_regression(max_iter: int = 20) -> LogisticRegression:
@@ -64,10 +61,14 @@ def fit_feature_stages(featurized: DataFrame, text_col: str = "text", lexicon: s
                        vocab_size: int = V.DEFAULT_VOCAB_SIZE,
                        min_df: int = V.DEFAULT_MIN_DF) -> FeatureStages:
     """Fit vocabulary and IDF weights on an already featurized table, in one
-    pass over it."""
+    pass over it.  Without any term frequent enough, the keyword and style features
+    are the only ones."""
     vocabulary = V.choose_vocabulary(featurized, vocab_size=vocab_size, min_df=min_df)
-    stages = [TextFeaturizer(inputCol=text_col, lexicon=lexicon), V.count_vectorizer(vocabulary.terms),
-              V.idf_scaler(vocabulary), V.assembler()]
+    stages = [TextFeaturizer(inputCol=text_col, lexicon=lexicon)]
+    if vocabulary.terms:
+        stages += [V.count_vectorizer(vocabulary.terms), V.idf_scaler(vocabulary), V.assembler()]
+    else:
+        stages.append(V.assembler(None))
     return FeatureStages(stages, vocabulary.terms, vocabulary)
 
 
@@ -119,9 +120,7 @@ def train_detector(training_rows: DataFrame, text_col: str = "text", split_col:
     featurized = featurize(training_rows, text_col, lexicon)
     fit_on = featurized if fit_features_on == "all" else featurized.filter(F.col(split_col) == "train")
     features = fit_feature_stages(fit_on, text_col, lexicon, vocab_size, min_df)
-    counter, idf, assembler = features.stages[1:4]
-    assembled = assembler.transform(idf.transform(counter.transform(featurized)))
-    assembled = assembled.select(*[c for c in training_rows.columns if c != text_col], FEATURES)
+    assembled = features.vectors(featurized).select(*[c for c in training_rows.columns if c != text_col], FEATURES)
     assembled = assembled.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         train = assembled.filter(F.col(split_col) == "train")
@@ -159,3 +158,24 @@ def train_detector(training_rows: DataFrame, text_col: str = "text", split_col:
         return TrainingResult(detector, metrics, best)
     finally:
         assembled.unpersist()
+
+
+def cross_validate(training_rows: DataFrame, fold_col: str = "fold", folds_at_once: int = 5, **params) -> DataFrame:
+    """Fit both classifiers once per fold on the rows of the other folds and test them on
+    its own: fold, model, train_rows, test_rows, accuracy, auroc.
+
+    Vocabulary and IDF are fitted on the other folds, too, so held-out texts influence
+    nothing.  The folds are independent, and ``folds_at_once`` of them share the cluster.
+    """
+    folds = [r[0] for r in training_rows.select(fold_col).distinct().orderBy(fold_col).collect()]
+
+    def test(fold) -> DataFrame:
+        side = F.when(F.col(fold_col) == fold, F.lit("test")).otherwise(F.lit("train"))
+        metrics = train_detector(training_rows.withColumn("split", side), fit_features_on="train", **params).metrics
+        return metrics.select(F.lit(fold).alias(fold_col), "model", "train_rows", "test_rows", "accuracy", "auroc")
+
+    with ThreadPoolExecutor(max_workers=folds_at_once) as pool:
+        found = list(pool.map(test, folds))
+    empty = training_rows.sparkSession.createDataFrame(
+        [], f"{fold_col} int, model string, train_rows bigint, test_rows bigint, accuracy double, auroc double")
+    return reduce(DataFrame.unionByName, found, empty)

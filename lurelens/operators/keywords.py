@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lurelens.functions.lexicons import entries, lexicon
-from lurelens.functions.text import caps_ratio, keyword_hits, keyword_score, word_count
+from lurelens.functions.text import caps_ratio, keyword_hits, keyword_score, tokenize, word_count
 from lurelens.functions.urls import url_host
 from lurelens.operators import fetchlog
 
@@ -87,3 +90,54 @@ def lexicon_entry_hits(training_rows: DataFrame, pages: DataFrame,
     hits = entry_counts(pages, lexicon_name=lexicon_name, out_col="pages").drop("term")
     return docs.join(hits, ["category", "position"]).select(
         "category", F.col("position").cast("int"), "term", "documents", "pages")
+
+
+def suggest_terms(training_rows: DataFrame, text_col: str = "text", label_col: str = "label_index",
+                  lexicon_name: str = "default") -> DataFrame:
+    """Words and pairs of neighbouring words that are relatively more frequent in texts
+    of class 1 and contain no lexicon entry: term, positive_docs, negative_docs, lift.
+
+    Terms count once per row and must occur in two rows.  Those that an entry catches
+    are dropped before anything is shuffled.
+    """
+    positive = (F.col(label_col) == 1).cast("long")
+    # Two numbers.
+    sizes = training_rows.agg(F.coalesce(F.sum(positive), F.lit(0)).alias("p"), F.count("*").alias("n")).first()
+    p, n = sizes.p, sizes.n - sizes.p
+    rest = F.greatest(F.size("tokens") - 1, F.lit(0))
+    pairs = F.zip_with(F.slice("tokens", F.lit(1), rest), F.slice("tokens", F.lit(2), rest),
+                       lambda a, b: F.concat_ws(" ", a, b))
+    terms = (training_rows.select(tokenize(text_col).alias("tokens"), positive.alias("positive"))
+             .select("positive", F.explode(F.array_distinct(F.concat("tokens", pairs))).alias("term")))
+    caught = reduce(or_, [F.col("term").contains(e) for e in sorted({t.lower() for *_, t in entries(lexicon_name)})])
+    found = terms.filter(~caught).groupBy("term").agg(F.sum("positive").alias("positive_docs"),
+                                                      F.sum(1 - F.col("positive")).alias("negative_docs"))
+    lift = ((F.col("positive_docs") + 1) / F.lit(p + 2)) / ((F.col("negative_docs") + 1) / F.lit(n + 2))
+    return (found.filter("positive_docs + negative_docs >= 2")
+            .filter(F.col("positive_docs") * F.lit(n) > F.col("negative_docs") * F.lit(p)).withColumn("lift", lift))
+
+
+def standing_claims(fetches: DataFrame, categories: tuple[str, ...] = ("urgency", "scarcity"),
+                    lexicon_name: str = "default") -> DataFrame:
+    """On how many of the days a page was seen it showed each lexicon entry: url,
+    category, term, days_shown, days_seen, first_day, last_day.
+
+    Every fetch with page text counts, on the UTC day it was made.
+    """
+    lex = lexicon(lexicon_name)
+    day = F.date_add(F.lit("1970-01-01").cast("date"),
+                     F.floor(F.unix_micros("fetched_at") / F.lit(86_400_000_000)).cast("int"))
+
+    def hits(category: str):
+        return F.transform(keyword_hits("text", dict.fromkeys(lex[category])),
+                           lambda term: F.struct(F.lit(category).alias("category"), term.alias("term")))
+
+    none = F.lit(None).cast("string")
+    shown = F.concat(*map(hits, categories), F.array(F.struct(none.alias("category"), none.alias("term"))))
+    # One row per page, day and entry; the row without an entry says that the page was seen.
+    days = (fetchlog.ok_fetches(fetches, ("url", "fetched_at")).select("url", day.alias("day"), F.explode(shown).alias("e"))
+            .select("url", "day", "e.*").distinct())
+    seen = days.filter("term IS NULL").groupBy("url").agg(F.count("*").alias("days_seen"))
+    return (days.filter("term IS NOT NULL").groupBy("url", "category", "term")
+            .agg(F.count("*").alias("days_shown"), F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+            .join(seen, "url").select("url", "category", "term", "days_shown", "days_seen", "first_day", "last_day"))

@@ -146,3 +146,62 @@ def select_best(metrics: DataFrame, run_col: str = "run_id", model_col: str = "m
     best = F.when(F.col("forest_accuracy") > F.col("logistic_accuracy"), F.lit(FOREST)) \
         .otherwise(F.lit(LOGISTIC))
     return per_run.withColumn("best_model", best)
+
+
+def _quotient_digits(numerator: Column, denominator: Column, digits: int = 5, bits: int = 20) -> Column:
+    """The quotient of two whole numbers (0 <= numerator <= denominator) by long
+    division.  The digits order fractions exactly for denominators below 2^43, where
+    floating point would take close ones for equal."""
+    # Nested structs hold each step's digit and remainder, so no step is repeated.
+    start = F.struct(F.array().cast("array<long>").alias("digits"), numerator.cast("long").alias("rest"))
+
+    def divide(state: Column, _: Column) -> Column:
+        shifted = F.shiftleft(state["rest"], bits)
+        rest = shifted % denominator
+        return F.struct(F.concat(state["digits"], F.array(((shifted - rest) / denominator).cast("long"))).alias("digits"),
+                        rest.alias("rest"))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(digits)), start, divide)["digits"]
+
+
+def choose_threshold(df: DataFrame, group_cols: Sequence[str], label_col: str = "label", score_col: str = "score",
+                     prediction_col: str = "prediction") -> DataFrame:
+    """Per group the score from which flagging gives the highest F1: the group columns,
+    threshold, precision, recall, f1 and current_f1 (F1 of the recorded predictions).
+
+    Candidates are the group's distinct scores; of equal F1 values the higher threshold
+    wins.  Groups without positive rows have NULLs.
+    """
+    groups = list(group_cols)
+    positive, flagged = F.col(label_col) == 1, F.col(prediction_col) == 1.0
+
+    def rows(condition: Column) -> Column:
+        return F.sum(condition.cast("long"))
+
+    counts = df.groupBy(*groups, score_col).agg(
+        rows(positive).alias("pos"), rows(~positive).alias("neg"), rows(flagged & positive).alias("now_right"),
+        rows(flagged).alias("now_flagged"))
+    totals = counts.groupBy(*groups).agg(*[F.sum(c).alias(f"all_{c}") for c in ("pos", "neg", "now_right", "now_flagged")])
+    # At or above a score: all rows but those before it.
+    right, wrong = F.col("all_pos") - F.col("pos_before"), F.col("all_neg") - F.col("neg_before")
+    swept = (running_totals(counts.select(*groups, score_col, "pos", "neg"), groups, score_col, ["pos", "neg"])
+             .join(totals, groups).select(*totals.columns, score_col, right.alias("right"), (right + wrong).alias("flagged")))
+    # F1 is 2 right / (flagged + positives); half of it is compared.
+    rank = F.struct(_quotient_digits(F.col("right"), F.col("flagged") + F.col("all_pos")), score_col)
+    best = swept.groupBy(*totals.columns).agg(F.max_by(F.struct(F.col(score_col).alias("t"), "right", "flagged"), rank).alias("b"))
+    values = {"threshold": F.col("b.t"), "precision": F.col("b.right") / F.col("b.flagged"),
+              "recall": F.try_divide("b.right", "all_pos"),
+              "f1": F.try_divide(2 * F.col("b.right"), F.col("b.flagged") + F.col("all_pos")),
+              "current_f1": F.try_divide(2 * F.col("all_now_right"), F.col("all_now_flagged") + F.col("all_pos"))}
+    return best.select(*groups, *[F.when(F.col("all_pos") > 0, v.cast("double")).alias(k) for k, v in values.items()])
+
+
+def always_wrong(df: DataFrame, id_col: str = "page_id", run_col: str = "run_id", label_col: str = "label",
+                 score_col: str = "score", prediction_col: str = "prediction") -> DataFrame:
+    """Ids whose prediction differs from the label in every row: id, label, number of
+    runs and mean score."""
+    wrong = F.col(prediction_col) != F.col(label_col).cast("double")
+    per_run = df.groupBy(id_col, run_col).agg(F.min(label_col).alias("label"), F.bool_and(wrong).alias("wrong"),
+                                              F.sum(score_col).alias("total"), F.count("*").alias("n"))
+    return (per_run.groupBy(id_col).agg(F.min("label").alias("label"), F.count("*").alias("runs"),
+                                        (F.sum("total") / F.sum("n")).alias("mean_score"), F.bool_and("wrong").alias("wrong"))
+            .filter("wrong").drop("wrong"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lurelens.functions import text as TF
 from lurelens.functions.labels import cast_label as cast_label_expr
 from lurelens.functions.lexicons import SOCIAL_PROOF, SOCIAL_PROOF_EXTENDED, URGENCY, SCARCITY
-from lurelens.operators import prepare, split, vectorize
+from lurelens.operators import keywords, prepare, split, vectorize
 from lurelens.operators.detector import featurize
 from lurelens.session import scratch_path
 from lurelens.sources import tables
@@ -216,3 +216,8 @@ def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     assembled = vectorize.assembler("tfidf_features" if terms else None).transform(rows).select("page_id", "features")
     return vectorize.with_nonzero_entries(assembled, "features", size) \
         .select("page_id", F.lit(size).alias("size"), "indices", "values")
+
+
+def suggest_lexicon_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words and word pairs typical of manipulative texts that no keyword list catches."""
+    return keywords.suggest_terms(training_rows(spark, tables_dir))

@@ -174,3 +174,17 @@ SELECT d.page_id,
                 []::DOUBLE[]) AS values
 FROM docs d LEFT JOIN counts c USING (doc) GROUP BY d.doc, d.page_id
 """
+
+_CAUGHT = " OR ".join(f"contains(term, {quote(t)})" for t in sorted({*URGENCY, *SCARCITY, *SOCIAL_PROOF}))
+
+SUGGEST_LEXICON_TERMS_SQL = f"""
+WITH docs AS (SELECT label_index, {tokenize_sql('text')} AS t FROM ({TRAINING_ROWS_SQL})),
+n AS (SELECT count(*) FILTER (label_index = 1) AS p, count(*) FILTER (label_index = 0) AS n FROM docs),
+terms AS (SELECT label_index, unnest(list_distinct(list_concat(
+              t, list_transform(range(1, len(t)), lambda i: t[i] || ' ' || t[i + 1])))) AS term FROM docs),
+c AS (SELECT term, count(*) FILTER (label_index = 1) AS positive_docs, count(*) FILTER (label_index = 0) AS negative_docs
+      FROM terms WHERE NOT ({_CAUGHT}) GROUP BY term HAVING count(*) >= 2)
+SELECT term, positive_docs, negative_docs,
+       ((positive_docs + 1) / (n.p + 2)) / ((negative_docs + 1) / (n.n + 2)) AS lift
+FROM c, n WHERE positive_docs * n.n > negative_docs * n.p
+"""

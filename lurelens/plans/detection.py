@@ -9,12 +9,11 @@ from __future__ import annotations
 
 import hashlib
 import threading
-import time
-import uuid
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,14 +23,14 @@ from lurelens.operators import detector as D
 from lurelens.operators import fetchlog, keywords, metrics as M, prepare, split, vectorize as V
 from lurelens.operators import submissions as subs
 from lurelens.operators.layout import spread
+from lurelens.operators.store import COMPLETE, DetectorStore, new_attempt
 from lurelens.operators.snapshot import VersionedTable, next_version
-from lurelens.plans.corpus import featurized_training_rows
+from lurelens.plans.corpus import featurized_training_rows, training_rows
 from lurelens.plans.sentiment import sentiment_for
 from lurelens.operators.sentiment import DEFAULT_MODEL_VERSION
 from lurelens.session import file_exists, list_dir, scratch_path, touch, work_dir
 from lurelens.sources import tables
 
-_DONE = "_COMPLETE"
 # Part of the saved detector's folder name; change it whenever the stages of
 # the detector change, so an older saved detector is never reused.
 DETECTOR_LAYOUT = "text-counts-idf-assembler-classifier-3"
@@ -43,7 +42,7 @@ def train_and_save(spark: SparkSession, corpus: DataFrame, out_dir: str,
     folder under ``out_dir``: ``model`` (the detector), ``metrics``,
     ``training_rows`` and ``rejected``, then the completion marker.  Returns
     the result and the attempt folder; nothing existing is overwritten."""
-    attempt = f"{out_dir}/attempt-{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
+    attempt = new_attempt(out_dir)
     kept, rejected = prepare.split_by_label_quality(corpus)
     rejected.select("page_id", "text", "label", "reason").write.parquet(f"{attempt}/rejected")
     split.hash_split(kept).write.parquet(f"{attempt}/training_rows")
@@ -53,14 +52,14 @@ def train_and_save(spark: SparkSession, corpus: DataFrame, out_dir: str,
     result = D.train_detector(rows, **params)
     result.detector.write().save(f"{attempt}/model")
     result.metrics.write.parquet(f"{attempt}/metrics")
-    touch(spark, f"{attempt}/{_DONE}")
+    touch(spark, f"{attempt}/{COMPLETE}")
     return result, attempt
 
 
 def completed_attempt(spark: SparkSession, out_dir: str) -> str | None:
     """The newest completed training attempt under ``out_dir``, if any."""
     for name in reversed(list_dir(spark, out_dir)):
-        if name.startswith("attempt-") and file_exists(spark, f"{out_dir}/{name}/{_DONE}"):
+        if name.startswith("attempt-") and file_exists(spark, f"{out_dir}/{name}/{COMPLETE}"):
             return f"{out_dir}/{name}"
     return None
 
@@ -146,9 +145,37 @@ def model_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None =
 def _assembled_train_side(spark: SparkSession, tables_dir: str):
     rows = split.hash_split(featurized_training_rows(spark, tables_dir))
     features = D.fit_feature_stages(rows)
-    counter, idf, assembler = features.stages[1:4]
-    assembled = assembler.transform(idf.transform(counter.transform(rows)))
-    return features, assembled.filter(F.col("split") == "train")
+    return features, features.vectors(rows).filter(F.col("split") == "train")
+
+
+def cross_validate_detector(spark: SparkSession, tables_dir: str, folds: int = 5) -> DataFrame:
+    """How well each classifier judges unseen texts, by folds of the texts' hash; the
+    last of five is the test side of the hash split."""
+    bucket = F.floor(split.hash_bucket("text") * folds / 100).cast("int")
+    path = scratch_path(spark, "folds")
+    training_rows(spark, tables_dir).select("text", "label_index", bucket.alias("fold")).write.parquet(path)
+    return D.cross_validate(spark.read.parquet(path))
+
+
+def model_kind(detector: PipelineModel) -> str:
+    """Which classifier a detector ends with."""
+    return M.LOGISTIC if isinstance(detector.stages[-1], LogisticRegressionModel) else M.FOREST
+
+
+def roll_out(store: DetectorStore, corpus: DataFrame, pages: DataFrame) -> DataFrame:
+    """Train a detector on a revised corpus (page_id, text, label), put it in service and
+    compare its verdicts on ``pages`` (url, text) with those of the one it replaces: url,
+    old_model, new_model, old_probability, new_probability, old_verdict, new_verdict."""
+    old = store.load()
+    _, attempt = train_and_save(store.spark, corpus, store.path)
+    store.publish(attempt)
+    new = store.load()
+    # Both detectors score a page in one pass.
+    for name, detector in (("old", old), ("new", new)):
+        pages = D.score_texts(detector, pages).withColumnsRenamed(
+            {"probability": f"{name}_probability", "verdict": f"{name}_verdict"})
+    return pages.select("url", F.lit(model_kind(old)).alias("old_model"), F.lit(model_kind(new)).alias("new_model"),
+                        "old_probability", "new_probability", "old_verdict", "new_verdict")
 
 
 def _feature_names(terms: Sequence[str]) -> list[str]:
@@ -299,9 +326,7 @@ def page_top_terms(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFram
     """Each ok page's k vocabulary terms with the highest TF-IDF weight:
     url, rank, term, tfidf."""
     features = _page_feature_stages(spark, tables_dir)
-    counter, idf = features.stages[1], features.stages[2]
-    pages = D.featurize(fetchlog.ok_pages(tables.page_fetches(spark, tables_dir)))
-    weighted = idf.transform(counter.transform(pages.select("url", "words_array")))
+    weighted = features.vectors(D.featurize(fetchlog.ok_pages(tables.page_fetches(spark, tables_dir))))
     ranked = weighted.select("url", F.posexplode(_top_terms(features.terms, k)).alias("pos", "e"))
     return ranked.select("url", (F.col("pos") + 1).cast("int").alias("rank"),
                          F.col("e.term").alias("term"), F.col("e.tfidf").alias("tfidf"))
@@ -313,7 +338,8 @@ def flagged_pages_explained(spark: SparkSession, tables_dir: str, k: int = 5) ->
     model, _ = saved_detector(spark, tables_dir)
     scored = model.transform(fetchlog.ok_pages(tables.page_fetches(spark, tables_dir)))
     flagged = keywords.keyword_matches(scored.filter(M.verdict("prediction")))
-    top = F.transform(_top_terms(model.stages[1].vocabulary, k), lambda e: e["term"])
+    terms = getattr(model.stages[1], "vocabulary", [])  # a detector may know no terms
+    top = F.transform(_top_terms(terms, k), lambda e: e["term"])
     return flagged.select("url", "fetch_id", D.class_one_probability().alias("probability"), "urgency_terms",
                           "scarcity_terms", "social_proof_terms", top.alias("top_terms"))
 
@@ -321,10 +347,9 @@ def flagged_pages_explained(spark: SparkSession, tables_dir: str, k: int = 5) ->
 def vocabulary_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per ok page: tokens, tokens in the training vocabulary, coverage."""
     features = _page_feature_stages(spark, tables_dir)
-    counter = features.stages[1]
-    pages = D.featurize(fetchlog.ok_pages(tables.page_fetches(spark, tables_dir)))
-    counted = counter.transform(pages.select("url", "words_array"))
-    in_vocab = F.aggregate(vector_to_array(F.col("word_counts")), F.lit(0.0), lambda a, x: a + x)
+    counted = features.vectors(D.featurize(fetchlog.ok_pages(tables.page_fetches(spark, tables_dir))))
+    in_vocab = F.aggregate(vector_to_array(F.col("word_counts")), F.lit(0.0), lambda a, x: a + x) \
+        if features.terms else F.lit(0)
     out = counted.select("url", F.size("words_array").cast("long").alias("tokens"),
                          in_vocab.cast("long").alias("in_vocab"))
     coverage = F.when(F.col("tokens") > 0, F.col("in_vocab") / F.col("tokens"))

@@ -46,3 +46,16 @@ def verdict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per recorded prediction: the yes/no verdict."""
     return _scores(spark, tables_dir).select("run_id", "model", "page_id",
                                              M.verdict("prediction").alias("verdict"))
+
+
+def choose_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per (run_id, model): the score from which flagging pages gives the highest F1."""
+    return M.choose_threshold(_scores(spark, tables_dir), RUN_MODEL)
+
+
+def label_review_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled texts that every model of every run judges against their label."""
+    # Only the texts to review are shuffled to drop repeats.
+    texts = tables.labeled_texts(spark, tables_dir).select("page_id", "text").join(
+        M.always_wrong(_scores(spark, tables_dir)), "page_id")
+    return texts.distinct().select("page_id", "text", "label", "runs", "mean_score")

@@ -59,3 +59,24 @@ SELECT a.model_version AS version_a, b.model_version AS version_b, count(*) AS f
 FROM l a JOIN l b ON a.fetch_id = b.fetch_id AND a.model_version < b.model_version
 GROUP BY a.model_version, b.model_version
 """
+
+CHOOSE_THRESHOLD_SQL = """
+WITH g AS (SELECT run_id, model, count(*) FILTER (label = 1) AS pos,
+                  count(*) FILTER (label = 1 AND prediction = 1) AS now_right, count(*) FILTER (prediction = 1) AS now_flagged
+           FROM holdout_scores GROUP BY ALL),
+s AS (SELECT DISTINCT run_id, model, score AS t FROM holdout_scores),
+c AS (SELECT s.run_id, s.model, s.t, count(*) FILTER (h.label = 1) AS tp, count(*) AS flagged
+      FROM s JOIN holdout_scores h ON s.run_id = h.run_id AND s.model = h.model AND h.score >= s.t GROUP BY ALL),
+f AS (SELECT *, 2 * tp / (flagged + pos) AS f1 FROM c JOIN g USING (run_id, model)),
+b AS (SELECT * FROM f QUALIFY row_number() OVER (PARTITION BY run_id, model ORDER BY f1 DESC, t DESC) = 1)
+SELECT run_id, model, CASE WHEN pos > 0 THEN t END AS threshold, CASE WHEN pos > 0 THEN tp / flagged END AS precision,
+       CASE WHEN pos > 0 THEN tp / pos END AS recall, CASE WHEN pos > 0 THEN f1 END AS f1,
+       CASE WHEN pos > 0 THEN 2 * now_right / (now_flagged + pos) END AS current_f1
+FROM b
+"""
+
+LABEL_REVIEW_LIST_SQL = """
+WITH w AS (SELECT page_id, min(label) AS label, count(DISTINCT run_id) AS runs, avg(score) AS mean_score
+           FROM holdout_scores GROUP BY page_id HAVING bool_and(prediction <> label))
+SELECT DISTINCT page_id, text, w.label, runs, mean_score FROM labeled_texts JOIN w USING (page_id)
+"""

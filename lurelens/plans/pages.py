@@ -188,3 +188,9 @@ def apply_fetch_batch(snapshot: VersionedTable, batch: DataFrame, version: int)
     """Merge a batch of fetch-log rows into the snapshot as ``version``: the
     newest fetch of each URL wins; older or repeated rows change nothing."""
     merge_newest(snapshot, batch.select(*SNAPSHOT_SCHEMA.fieldNames()), version)
+
+
+def standing_pressure_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per page and urgency or scarcity entry: on how many of the days the page was seen
+    it showed the entry."""
+    return keywords.standing_claims(_fetches(spark, tables_dir))

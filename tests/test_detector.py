@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from conftest import data_root
 from lurelens.operators import detector as D
 from lurelens.operators import split, vectorize as V
-from lurelens.plans import corpus
+from lurelens.operators.store import DetectorStore
+from lurelens.plans import corpus, detection
 
 
 def _docs(spark, texts, partitions=1):
@@ -102,7 +103,7 @@ def test_logistic_probability_equals_numpy(spark):
     df = split.hash_split(spark.createDataFrame(rows, "page_id long, text string, label_index int"))
     featurized = D.featurize(df)
     stages = D.fit_feature_stages(featurized)
-    assembled = stages.stages[3].transform(stages.stages[2].transform(stages.stages[1].transform(featurized)))
+    assembled = stages.vectors(featurized)
     model = D.logistic_regression(max_iter=5).fit(assembled)
     scored = D.predict(model, assembled.select("page_id", "features")).collect()
     w = model.coefficients.toArray()
@@ -136,3 +137,49 @@ def test_training_labels_are_binary(spark):
     rows = corpus.training_rows(spark, tables_dir)
     labels = {r.label_index for r in rows.select("label_index").distinct().collect()}
     assert labels <= {0, 1}
+
+
+def test_training_without_repeated_terms_uses_style_features(spark, tmp_path):
+    rows = [(i, f"{'HURRY' if i % 2 else 'qq'}{i} x{i}", i % 2) for i in range(60)]  # made up: no term occurs twice
+    df = split.hash_split(spark.createDataFrame(rows, "page_id long, text string, label_index int"))
+    result = D.train_detector(df, num_trees=3)
+    assert {r.accuracy for r in result.metrics.collect()} == {1.0}
+    result.detector.write().save(str(tmp_path / "model"))
+    scored = D.score_texts(PipelineModel.load(str(tmp_path / "model")), df.select("text", "label_index")).collect()
+    assert all(r.verdict == (r.label_index == 1) for r in scored)
+
+
+def test_held_out_folds_influence_nothing(spark):
+    rows = [((PUSHY if i % 2 else PLAIN)[i % 3].format(i), i % 2, i // 6 % 3) for i in range(180)]
+    rows += [("unseen word " * 3, 1, 2)] * 5  # would enter the vocabulary if fold 2 were looked at
+    df = spark.createDataFrame(rows, "text string, label_index int, fold int")
+    got = {(r.fold, r.model): r for r in D.cross_validate(df, num_trees=5).collect()}
+    assert sorted(got) == [(f, m) for f in range(3) for m in ("logistic_regression", "random_forest")]
+    assert all(r.train_rows + r.test_rows == 185 and r.accuracy > 0.8 for r in got.values())
+    apart = df.withColumn("split", F.when(F.col("fold") == 2, "test").otherwise("train"))
+    changed = apart.withColumn("text", F.when(F.col("fold") == 2, F.lit("unseen word")).otherwise(F.col("text")))
+    fitted = [D.train_detector(t, num_trees=5, fit_features_on="train").detector.stages[1].vocabulary for t in (apart, changed)]
+    assert fitted[0] == fitted[1] and "unseen" not in fitted[0]
+
+
+def test_roll_out_replaces_the_detector_and_goes_back(spark, trained, tmp_path):
+    df, result = trained
+    store = DetectorStore(spark, str(tmp_path / "store"))
+    with pytest.raises(ValueError):
+        store.load()
+    store.publish(store.save(result.detector))
+    pages = df.select(F.concat(F.lit("https://a.example/"), "page_id").alias("url"), "text")
+    revised = df.select("page_id", "text", (1 - F.col("label_index")).cast("string").alias("label"))
+    first = store.history()[-1]
+    with pytest.raises(Exception):  # no usable label, so nothing is published
+        detection.roll_out(store, revised.withColumn("label", F.lit("?")), pages)
+    assert store.history() == [first]
+    rows = detection.roll_out(store, revised, pages).collect()
+    assert len(rows) == 240 and sum(r.old_verdict != r.new_verdict for r in rows) > 200
+    assert len(store.history()) == 2
+    again = {r.url: r.probability for r in D.score_texts(store.load(), pages).collect()}
+    assert all(again[r.url] == pytest.approx(r.new_probability) for r in rows)
+    store.go_back()
+    assert store.history()[-1] == first
+    with pytest.raises(ValueError):
+        store.go_back()

@@ -34,6 +34,9 @@ CASES = {
     "fit_idf": (corpus.fit_idf, corpus_sql.FIT_IDF_SQL),
     "term_counts": (corpus.term_counts, corpus_sql.TERM_COUNTS_SQL),
     "tfidf": (corpus.tfidf, corpus_sql.TFIDF_SQL),
+    "suggest_lexicon_terms": (corpus.suggest_lexicon_terms, corpus_sql.SUGGEST_LEXICON_TERMS_SQL),
+    "choose_threshold": (evaluation.choose_threshold, evaluation_sql.CHOOSE_THRESHOLD_SQL),
+    "label_review_list": (evaluation.label_review_list, evaluation_sql.LABEL_REVIEW_LIST_SQL),
     "accuracy": (evaluation.accuracy, evaluation_sql.ACCURACY_SQL),
     "auroc": (evaluation.auroc, evaluation_sql.AUROC_SQL),
     "select_best": (evaluation.select_best, evaluation_sql.SELECT_BEST_SQL),

@@ -65,3 +65,18 @@ def test_encode_texts_job_on_tables(spark):
 def test_vocabulary_must_hold_markers():
     with pytest.raises(ValueError):
         S.encoder({"a": 0})
+
+
+def test_which_characters_are_words_and_which_are_dropped():
+    vocab = {"[PAD]": 0, "[UNK]": 1, "[CLS]": 2, "[SEP]": 3, "a": 4, "$": 5, "b": 6, "##\u20ac": 7, "##b": 8, "\u4e2d": 9,
+             "\u20ac": 10, "\u2014": 11, "\u3400": 12, "##\U0001f600": 13}
+
+    def ids(text):
+        return subword.encode(text, vocab)[1:-1]
+    assert ids("a$b") == [4, 5, 6]
+    assert ids("a\u20acb") == [4, 7, 8]
+    assert ids("a\U0001f600b") == [4, 13, 8]
+    assert ids("\u20ac a\u2014b") == [10, 4, 11, 6]
+    assert ids("a\u4e2db\u3400\u4e2d") == [4, 9, 6, 12, 9]
+    assert ids("a\ufffdb a\ue000b a\u200db a\x0bb a\x85b") == [4, 8] * 5
+    assert ids("a\tb\r\nA\u00a0B\u2003\u00c1") == [4, 6, 4, 6, 4]
