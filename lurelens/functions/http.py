@@ -42,6 +42,13 @@ class FetchError(Exception):
     """A transport failure reported as the ``error`` column (e.g. 'timeout')."""
 
 
+def failure_text(err: Exception) -> str:
+    """What to report of a failure.  Functions shipped by value bring classes of their
+    own, so a transport failure is known by its name."""
+    known = any(c.__name__ == FetchError.__name__ for c in type(err).__mro__)
+    return str(err) if known else f"{type(err).__name__}: {err}"
+
+
 def resolve_host(host: str) -> list[str]:
     """Every address of a host name, as the system resolves it."""
     return [info[4][0] for info in socket.getaddrinfo(host, None, type=socket.SOCK_STREAM)]
@@ -154,8 +161,7 @@ def fetch_batches(transport: Transport, timeout: float, max_bytes: int | None):
                     row = (url, reply.final_url or url, pd.Timestamp.now(tz="UTC"), int(reply.status_code),
                            reply.content_type, bytes(reply.body) if reply.body is not None else b"", None)
                 except Exception as err:  # every failure becomes a row
-                    message = str(err) if isinstance(err, FetchError) else f"{type(err).__name__}: {err}"
-                    row = (url, None, pd.Timestamp.now(tz="UTC"), None, None, None, message)
+                    row = (url, None, pd.Timestamp.now(tz="UTC"), None, None, None, failure_text(err))
                 rows.append(row + (int((time.time() - started) * 1000),))
             yield pd.DataFrame(rows, columns=list(FETCHED_COLUMNS))
     return run

@@ -2,11 +2,10 @@
 content_type, body, error, elapsed_ms, ...).
 
 Repeated log rows share a fetch_id and are identical.  Jobs with a small result
-per fetch parse pages where they are read and deduplicate that result; jobs that
-return bodies or texts shuffle only the rows that occur more than once.
-The latest fetch of every URL is chosen from ids and times; only the bodies of
-these fetches are shuffled and parsed, and a URL fetched very often (a hot
-flash-sale page) never piles up in one task.
+per fetch parse pages where they are read and deduplicate that result.
+The latest fetch of every URL is chosen from ids and times.  Its row is then looked up
+by fetch_id, so a URL fetched very often (a hot flash-sale page) never piles up in one
+task, and Spark can filter the other bodies out before the shuffle.
 """
 
 from __future__ import annotations
@@ -16,7 +15,6 @@ from pyspark.sql import functions as F
 
 from lurelens.functions.pages import decoded_page, page_text
 from lurelens.functions.urls import url_host
-from lurelens.operators.keyed import newest_per_key, once_per_key
 
 LATEST_ORDER = ("fetched_at", "fetch_id")
 
@@ -38,9 +36,8 @@ def distinct_fetches(fetches: DataFrame) -> DataFrame:
 
 
 def distinct_bodies(fetches: DataFrame, *columns: str) -> DataFrame:
-    """fetch_id, the given columns and the body, one row per fetch_id; the bodies
-    of fetches logged once are not shuffled."""
-    return once_per_key(fetches.select("fetch_id", *columns, "body"), fetches.select("fetch_id"), "fetch_id")
+    """fetch_id, the given columns and the body, one row per fetch_id."""
+    return distinct_fetches(fetches.select("fetch_id", *columns, "body"))
 
 
 def status_gate(fetches: DataFrame) -> DataFrame:
@@ -93,8 +90,9 @@ def ok_fetches(fetches: DataFrame, columns: tuple[str, ...] = ()) -> DataFrame:
 def latest_fetches(fetches: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
     """The latest fetch of every URL (greatest fetched_at, then fetch_id)."""
     cols = [c for c in (columns or fetches.columns) if c != "url"]
-    rows = fetches.select("url", *dict.fromkeys([*cols, *LATEST_ORDER]))
-    return newest_per_key(rows, ["url"], LATEST_ORDER).select("url", *cols)
+    latest = fetches.groupBy("url").agg(F.max(F.struct(*LATEST_ORDER)).alias("latest")).select("latest.fetch_id")
+    rows = fetches.select("url", *dict.fromkeys([*cols, "fetch_id"])).join(latest, "fetch_id", "left_semi")
+    return distinct_fetches(rows).select("url", *cols)
 
 
 def latest_fetch_per_url(fetches: DataFrame) -> DataFrame:

@@ -11,7 +11,6 @@ import hashlib
 import threading
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
@@ -22,9 +21,9 @@ from pyspark.sql import types as T
 from lurelens.operators import detector as D
 from lurelens.operators import fetchlog, keywords, metrics as M, prepare, split, vectorize as V
 from lurelens.operators import submissions as subs
+from lurelens.operators.batches import BatchTable
 from lurelens.operators.layout import spread
 from lurelens.operators.store import COMPLETE, DetectorStore, new_attempt
-from lurelens.operators.snapshot import VersionedTable, next_version
 from lurelens.plans.corpus import featurized_training_rows, training_rows
 from lurelens.plans.sentiment import sentiment_for
 from lurelens.operators.sentiment import DEFAULT_MODEL_VERSION
@@ -208,13 +207,9 @@ def train_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- analysing pages ---------------------------------------------------------
 
 def verdicts_for_pages(model: PipelineModel, pages: DataFrame) -> DataFrame:
-    """Add ``verdict``: scored for 'ok' rows, NULL for failed ones (which are
-    never shown to the model).  ``pages`` is read once per branch, so pass a
-    persisted or written table when computing it is costly."""
-    ok = pages.filter(F.col("status") == "ok")
-    failed = pages.filter(F.col("status") != "ok")
-    scored = D.score_texts(model, ok).drop("probability")
-    return scored.unionByName(failed.withColumn("verdict", F.lit(None).cast("boolean")))
+    """Add ``verdict``, NULL for pages without text."""
+    scored = D.score_texts(model, pages).drop("probability")
+    return scored.withColumn("verdict", F.when(F.col("status") == "ok", F.col("verdict")))
 
 
 def with_sentiment(pages: DataFrame, outputs: DataFrame, model_version: str) -> DataFrame:
@@ -229,14 +224,9 @@ def analyze_pages(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     written as a results table and returned."""
     out = out_dir or scratch_path(spark, "analysis")
     model, _ = saved_detector(spark, tables_dir)
-    pages = subs.extract_pages(tables.url_submissions(spark, tables_dir), tables.page_fetches(spark, tables_dir)) \
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        judged = with_sentiment(verdicts_for_pages(model, pages),
-                                tables.sentiment_outputs(spark, tables_dir), model_version)
-        judged.select("url", "fetch_id", "status", "verdict", "sentiment").write.parquet(out)
-    finally:
-        pages.unpersist()
+    pages = subs.extract_pages(tables.url_submissions(spark, tables_dir), tables.page_fetches(spark, tables_dir))
+    judged = with_sentiment(verdicts_for_pages(model, pages), tables.sentiment_outputs(spark, tables_dir), model_version)
+    judged.select("url", "fetch_id", "status", "verdict", "sentiment").write.parquet(out)
     return spark.read.parquet(out).select("url", "status", "verdict", "sentiment")
 
 
@@ -248,46 +238,39 @@ RESULTS_SCHEMA = T.StructType([
     T.StructField("verdict", T.BooleanType()),
     T.StructField("sentiment", T.StringType()),
     T.StructField("model_id", T.StringType()),
+    T.StructField("scored_at", T.TimestampType()),
 ])
 
 
-def rescore_into(table: VersionedTable, latest: DataFrame, model: PipelineModel, outputs: DataFrame,
+def verdict_table(spark: SparkSession, path: str) -> BatchTable:
+    """Verdicts per URL: those of its newest fetch, as scored last."""
+    return BatchTable(spark, path, RESULTS_SCHEMA, (*fetchlog.LATEST_ORDER, "scored_at"))
+
+
+def rescore_into(table: BatchTable, latest: DataFrame, model: PipelineModel, outputs: DataFrame,
                  model_version: str = DEFAULT_MODEL_VERSION) -> bool:
-    """Upsert verdicts for every URL's latest fetch into ``table`` by url.
+    """Add the verdicts on every URL's latest fetch to ``table``.
 
     ``latest`` holds url, fetch_id, fetched_at, status_code and body of each
     URL's latest fetch.  Only URLs whose fetch changed -- or all of them when
     the model changed -- are parsed and scored again.  Returns False, and
     writes nothing, when no row changes.
     """
-    existing = table.read(columns=["fetch_id", "model_id"])
     scored_by = f"{model.uid}/{model_version}"  # a change of either model makes a row stale
-    key = existing.select("url", F.col("fetch_id").alias("_old_fetch"), F.col("model_id").alias("_old_model"))
-    stale = F.col("_old_fetch").isNull() | (F.col("_old_fetch") != F.col("fetch_id")) \
-        | (F.col("_old_model") != F.lit(scored_by))
-    changed = latest.join(key, "url", "left").filter(stale).drop("_old_fetch", "_old_model") \
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if changed.isEmpty():
-            return False
-        pages = fetchlog.with_page_text(changed).drop("body").persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            judged = with_sentiment(verdicts_for_pages(model, pages), outputs, model_version) \
-                .withColumn("model_id", F.lit(scored_by))
-            table.commit(judged, next_version(table))
-        finally:
-            pages.unpersist()
-        return True
-    finally:
-        changed.unpersist()
+    known = table.read().filter(F.col("model_id") == scored_by).select("url", "fetch_id")
+    changed = latest.join(known, ["url", "fetch_id"], "left_anti")
+    if changed.isEmpty():
+        return False
+    judged = with_sentiment(verdicts_for_pages(model, fetchlog.with_page_text(changed).drop("body")), outputs, model_version)
+    return table.add(judged.withColumns({"model_id": F.lit(scored_by), "scored_at": F.current_timestamp()}))
 
 
 def page_verdict_table(spark: SparkSession, tables_dir: str, table_path: str | None = None,
-                       model_version: str = DEFAULT_MODEL_VERSION) -> VersionedTable:
+                       model_version: str = DEFAULT_MODEL_VERSION) -> BatchTable:
     """The per-URL verdict table, brought up to date with the fetch log and
     the saved detector (only changed pages are scored again)."""
     model, folder = saved_detector(spark, tables_dir)
-    table = VersionedTable(spark, table_path or f"{folder}/page_verdicts", RESULTS_SCHEMA)
+    table = verdict_table(spark, table_path or f"{folder}/page_verdicts")
     latest = fetchlog.latest_fetches(tables.page_fetches(spark, tables_dir),
                                      ("fetch_id", "fetched_at", "status_code", "body"))
     rescore_into(table, latest, model, tables.sentiment_outputs(spark, tables_dir), model_version)

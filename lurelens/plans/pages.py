@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lurelens.operators import fetchlog, keywords, submissions as subs
-from lurelens.operators.snapshot import VersionedTable, merge_newest
+from lurelens.operators.batches import BatchTable
 from lurelens.session import scratch_path
 from lurelens.sources import tables
 from lurelens.sources.results import FORMATS, read_results, write_results as write_folder
@@ -179,15 +179,15 @@ SNAPSHOT_SCHEMA = T.StructType([
 ])
 
 
-def page_snapshot(spark: SparkSession, path: str) -> VersionedTable:
-    """The current-page table (one row per URL) stored at ``path``."""
-    return VersionedTable(spark, path, SNAPSHOT_SCHEMA)
+def page_snapshot(spark: SparkSession, path: str) -> BatchTable:
+    """The current-page table (the newest fetch of each URL) stored at ``path``."""
+    return BatchTable(spark, path, SNAPSHOT_SCHEMA, fetchlog.LATEST_ORDER)
 
 
-def apply_fetch_batch(snapshot: VersionedTable, batch: DataFrame, version: int) -> None:
-    """Merge a batch of fetch-log rows into the snapshot as ``version``: the
-    newest fetch of each URL wins; older or repeated rows change nothing."""
-    merge_newest(snapshot, batch.select(*SNAPSHOT_SCHEMA.fieldNames()), version)
+def apply_fetch_batch(snapshot: BatchTable, batch: DataFrame, name: str | None = None) -> None:
+    """Merge a batch of fetch-log rows into the snapshot; older or repeated rows change
+    nothing."""
+    snapshot.add(fetchlog.latest_fetches(batch.select(*SNAPSHOT_SCHEMA.fieldNames())), name)
 
 
 def standing_pressure_claims(spark: SparkSession, tables_dir: str) -> DataFrame:

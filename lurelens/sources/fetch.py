@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lurelens.functions import http as _http
-from lurelens.functions.http import FetchError, Resolver, Response, Transport, fetch_public, public_transport, resolve_host
+from lurelens.functions.http import FetchError, Resolver, Response, Transport, failure_text, fetch_public, public_transport, resolve_host
 from lurelens.functions.urls import fetchable_url, normalize_url, url_host
 
 cloudpickle.register_pickle_by_value(_http)
@@ -82,10 +82,8 @@ def fetch_with(urls: DataFrame, send: Callable[[str, str, dict], Response], reso
         try:
             reply = fetch_public(row["url"], lambda url, address: send(url, address, row), resolve)
             return out | {"status_code": reply.status_code, "body": reply.body}
-        except FetchError as err:
-            return out | {"error": str(err)}
         except Exception as err:  # whatever the caller's functions raise
-            return out | {"error": f"{type(err).__name__}: {err}"}
+            return out | {"error": failure_text(err)}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -17,8 +17,6 @@ large deployments should run with the RocksDB state store provider.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -29,8 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lurelens.functions.urls import check_urls, fetchable_url, normalize_url
 from lurelens.operators import fetchlog, keywords
 from lurelens.operators.detector import score_texts
-from lurelens.operators.snapshot import VersionedTable, newer_rows, next_version
-from lurelens.session import file_exists, list_dir
+from lurelens.operators.batches import BatchTable, write_once, written_batches
 from lurelens.sources.tables import PAGE_FETCHES, URL_SUBMISSIONS
 
 
@@ -132,20 +129,21 @@ def distinct_urls_stream(submissions: DataFrame) -> DataFrame:
                                     F.count(F.lit(1)).alias("submissions"))
 
 
+def distinct_url_table(spark: SparkSession, path: str) -> BatchTable:
+    """The distinct URLs; counts only grow, so the largest is the newest."""
+    return BatchTable(spark, path, DISTINCT_URLS_SCHEMA, ["submissions"])
+
+
 def start_distinct_urls(submissions: DataFrame, table_path: str, checkpoint_path: str,
                         available_now: bool = False, processing_time: str | None = None,
                         name: str | None = None) -> StreamingQuery:
-    """Keep the distinct-URL table at ``table_path`` current: each batch commits
-    the URLs whose counts it changed."""
-    spark = submissions.sparkSession
-    table = VersionedTable(spark, table_path, DISTINCT_URLS_SCHEMA)
+    """Keep the distinct-URL table at ``table_path`` current: each batch adds the URLs
+    whose counts it changed."""
+    table = distinct_url_table(submissions.sparkSession, table_path)
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        name = _batch_name(batch, batch_id)
-        if table.has_batch(name):
+        if not table.add(batch, _batch_name(batch, batch_id)):
             _pass_over(batch)
-        else:
-            table.commit(batch, next_version(table), name)
 
     writer = (distinct_urls_stream(submissions).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint_path).foreachBatch(commit))
@@ -163,23 +161,9 @@ PAGE_VERDICTS_SCHEMA = T.StructType([
 ])
 
 
-def merge_page_verdicts(table: VersionedTable, batch: DataFrame, version: int,
-                        detector: PipelineModel, name: str = "batch") -> None:
-    """Merge one batch of fetch-log rows into the per-URL verdict table.
-
-    Only URLs whose newest fetch in the batch is newer than the stored one are
-    parsed, scored and written.
-    """
-    winners = newer_rows(table, batch.select("url", "fetch_id", "fetched_at", "status_code", "body"),
-                         ["fetched_at", "fetch_id"])
-    pages = fetchlog.with_page_text(winners).drop("body").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        ok = score_texts(detector, pages.filter(F.col("status") == "ok")).drop("probability")
-        failed = pages.filter(F.col("status") != "ok").withColumn("verdict", F.lit(None).cast("boolean"))
-        columns = PAGE_VERDICTS_SCHEMA.fieldNames()
-        table.commit(ok.select(*columns).unionByName(failed.select(*columns)), version, name)
-    finally:
-        pages.unpersist()
+def page_verdict_table(spark: SparkSession, path: str) -> BatchTable:
+    """The verdict on the newest fetch of each URL."""
+    return BatchTable(spark, path, PAGE_VERDICTS_SCHEMA, fetchlog.LATEST_ORDER)
 
 
 def start_page_verdicts(fetches: DataFrame, detector: PipelineModel, table_path: str,
@@ -187,15 +171,13 @@ def start_page_verdicts(fetches: DataFrame, detector: PipelineModel, table_path:
                         processing_time: str | None = None, name: str | None = None) -> StreamingQuery:
     """Keep a per-URL verdict table current from a fetch-log stream; the
     newest fetch of each URL wins even when rows arrive late."""
-    spark = fetches.sparkSession
-    table = VersionedTable(spark, table_path, PAGE_VERDICTS_SCHEMA)
+    table = page_verdict_table(fetches.sparkSession, table_path)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        name = _batch_name(batch, batch_id)
-        if table.has_batch(name):
-            _pass_over(batch)
-        else:
-            merge_page_verdicts(table, batch, next_version(table), detector, name)
+        latest = fetchlog.current_pages(batch)
+        scored = score_texts(detector, latest)
+        table.add(scored.withColumn("verdict", F.when(F.col("status") == "ok", F.col("verdict"))),
+                  _batch_name(batch, batch_id))
 
     writer = fetches.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(merge)
     if name:
@@ -235,14 +217,14 @@ def answer_submissions(batch: DataFrame, page_results: DataFrame) -> DataFrame:
         F.when(~invalid, F.col("_sentiment")).alias("sentiment"))
 
 
-def start_analyze_submissions(submissions: DataFrame, page_results: DataFrame | VersionedTable,
+def start_analyze_submissions(submissions: DataFrame, page_results: DataFrame | BatchTable,
                               sink_path: str, checkpoint_path: str, available_now: bool = False,
                               processing_time: str | None = None,
                               name: str | None = None) -> StreamingQuery:
     """Answer every new submission once from the per-URL results.
 
     ``page_results`` is a table (url, status, verdict, sentiment) or a
-    versioned results table, whose newest version is read for every
+    table made of batches, which is read anew for every
     micro-batch so answers follow rescoring.  Each micro-batch is written to
     a fresh ``batch=<query>.<n>-<attempt>`` folder; a replayed batch whose answers
     are already committed writes nothing, so nothing is duplicated or deleted.
@@ -250,14 +232,13 @@ def start_analyze_submissions(submissions: DataFrame, page_results: DataFrame |
     once = submissions.select("submission_id", "url").dropDuplicates(["submission_id"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        prefix = f"batch={_batch_name(batch, batch_id)}-"
-        for name in list_dir(batch.sparkSession, sink_path):
-            if name.startswith(prefix) and file_exists(batch.sparkSession, f"{sink_path}/{name}/_SUCCESS"):
-                return _pass_over(batch)
-        results = page_results.read() if isinstance(page_results, VersionedTable) else page_results
+        own = _batch_name(batch, batch_id)
+        if written_batches(batch.sparkSession, sink_path, own):
+            return _pass_over(batch)
+        results = page_results.read() if isinstance(page_results, BatchTable) else page_results
         batch.persist(StorageLevel.MEMORY_AND_DISK)  # read twice, but deduplicated once
         try:
-            answer_submissions(batch, results).write.parquet(f"{sink_path}/{prefix}{uuid.uuid4().hex[:12]}")
+            write_once(answer_submissions(batch, results), sink_path, own)
         finally:
             batch.unpersist()
 
@@ -269,8 +250,7 @@ def start_analyze_submissions(submissions: DataFrame, page_results: DataFrame |
 
 def read_answers(spark: SparkSession, sink_path: str) -> DataFrame:
     """All committed answers written by ``start_analyze_submissions``."""
-    committed = [f"{sink_path}/{name}" for name in list_dir(spark, sink_path)
-                 if name.startswith("batch=") and file_exists(spark, f"{sink_path}/{name}/_SUCCESS")]
+    committed = written_batches(spark, sink_path)
     if not committed:
         return spark.createDataFrame([], ANSWERS_SCHEMA)
     return spark.read.schema(ANSWERS_SCHEMA).parquet(*committed)

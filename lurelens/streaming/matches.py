@@ -9,31 +9,18 @@ arrival is free, and a batch that is applied again changes nothing.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lurelens.functions.urls import fetchable_url, normalize_url
 from lurelens.operators import fetchlog, waits
-from lurelens.session import file_exists, list_dir
+from lurelens.operators.batches import write_once, written_batches
 from lurelens.streaming.jobs import _batch_name, _trigger
 
 MATCHES = ("submission_id long, url string, submitted_at timestamp, fetched_at timestamp, fetch_id long, status string")
 
 
-def _written(spark: SparkSession, path: str, batch: str | None = None) -> list[str]:
-    """The completed folders under ``path``, or only those of one batch."""
-    return [f"{path}/{name}" for name in list_dir(spark, path)
-            if name.startswith(f"batch={batch}-" if batch else "batch=") and file_exists(spark, f"{path}/{name}/_SUCCESS")]
-
-
-def _write_once(df: DataFrame, path: str, batch: str) -> None:
-    if not _written(df.sparkSession, path, batch):
-        df.write.parquet(f"{path}/batch={batch}-{uuid.uuid4().hex[:12]}")
-
-
 def start_match_fetches(submissions: DataFrame, fetches: DataFrame, table_path: str, checkpoint_path: str,
                         available_now: bool = False, processing_time: str | None = None,
                         name: str | None = None) -> StreamingQuery:
@@ -49,16 +36,16 @@ def start_match_fetches(submissions: DataFrame, fetches: DataFrame, table_path:
 
     def match(batch: DataFrame, batch_id: int) -> None:
         spark, own = batch.sparkSession, _batch_name(batch, batch_id)
-        _write_once(batch, f"{table_path}/events", own)
-        new = spark.read.schema(waits.EVENTS).parquet(_written(spark, f"{table_path}/events", own)[0])
-        kept = _written(spark, f"{table_path}/events")
+        write_once(batch, f"{table_path}/events", own)
+        new = spark.read.schema(waits.EVENTS).parquet(written_batches(spark, f"{table_path}/events", own)[0])
+        kept = written_batches(spark, f"{table_path}/events")
         old = [folder for folder in kept if f"/batch={own}-" not in folder]
         known = new.withColumn("fresh", F.lit(True))
         if old:
             touched = spark.read.schema(waits.EVENTS).parquet(*old).join(new.select("url").distinct(), "url", "left_semi")
             known = known.unionByName(touched.withColumn("fresh", F.lit(False)))
         found = waits.first_fetch_after(known).filter(F.col("fresh") | F.col("answer.fresh"))
-        _write_once(found.select("submission_id", "url", "submitted_at", "fetched_at", "fetch_id", "status"),
+        write_once(found.select("submission_id", "url", "submitted_at", "fetched_at", "fetch_id", "status"),
                     f"{table_path}/matches", own)
 
     writer = events.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(match)
@@ -69,6 +56,6 @@ def start_match_fetches(submissions: DataFrame, fetches: DataFrame, table_path:
 
 def read_matches(spark: SparkSession, table_path: str) -> DataFrame:
     """``submission_id, url, fetch_id, status, wait_seconds`` of every answered request."""
-    folders = _written(spark, f"{table_path}/matches")
+    folders = written_batches(spark, f"{table_path}/matches")
     rows = spark.read.schema(MATCHES).parquet(*folders) if folders else spark.createDataFrame([], MATCHES)
     return waits.best_matches(rows)

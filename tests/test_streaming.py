@@ -8,8 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lurelens.operators import fetchlog
-from lurelens.operators.snapshot import VersionedTable, merge_newest
-from lurelens.plans.pages import SNAPSHOT_SCHEMA
+from lurelens.plans.pages import apply_fetch_batch, page_snapshot
 from lurelens.sources.tables import PAGE_FETCHES, URL_SUBMISSIONS
 from lurelens.streaming import jobs
 
@@ -40,34 +39,17 @@ def fetch_df(spark):
 
 
 def test_snapshot_is_order_independent_and_idempotent(spark, fetch_df, tmp_path):
-    batches = [fetch_df.filter(F.col("fetch_id").isin(*ids)) for ids in ([1, 3], [2, 4, 5], [6, 7])]
-    finals = []
-    for order, name in (([0, 1, 2], "a"), ([2, 1, 0, 2, 1], "b")):
-        table = VersionedTable(spark, str(tmp_path / name), SNAPSHOT_SCHEMA)
-        for version, i in enumerate(order):
-            merge_newest(table, batches[i].select(*SNAPSHOT_SCHEMA.fieldNames()), version)
-        finals.append(sorted(tuple(r) for r in table.read().collect()))
-    assert finals[0] == finals[1]
-    latest = {r[0]: r[1] for r in finals[0]}
-    assert latest == {"https://a.example/x": 2, "https://b.example/y": 4, "https://c.example/z": 5,
-                      "https://d.example/": 7}
-
-
-def test_a_batch_writes_only_changed_rows_and_reads_survive_compaction(spark, fetch_df, tmp_path):
-    columns = SNAPSHOT_SCHEMA.fieldNames()
-    table = VersionedTable(spark, str(tmp_path / "t"), SNAPSHOT_SCHEMA, compact_after=3)
-    written = []
-    for version, ids in enumerate(([1, 3, 5], [2, 3], [6, 7], [4])):
-        merge_newest(table, fetch_df.filter(F.col("fetch_id").isin(ids)).select(*columns), version)
-        [folder] = (tmp_path / "t").glob(f"v={version:012d}-batch-*")
-        written.append(sorted(r.fetch_id for r in spark.read.parquet(str(folder)).collect()))
-    assert written == [[1, 3, 5], [2], [7], [4]]  # 3 came again, 6 was late
-    assert len(list((tmp_path / "t").glob("v=*-full-*"))) == 1
-    assert sorted(r.fetch_id for r in table.read().collect()) == [2, 4, 5, 7]
-    assert sorted(r.fetch_id for r in table.read(1).collect()) == [2, 3, 5]
-    table.compact()
-    assert sorted(r.fetch_id for r in table.read().collect()) == [2, 4, 5, 7]
-    assert table.versions() == [0, 1, 2, 3]
+    batches = {name: fetch_df.filter(F.col("fetch_id").isin(*ids)) for name, ids in
+               (("a", [1, 3]), ("b", [2, 4, 5]), ("c", [6, 7]))}
+    for order in ("abc", "cbacb"):
+        # Two writers that know nothing of each other share the table.
+        writers = [page_snapshot(spark, str(tmp_path / order)) for _ in range(2)]
+        assert writers[0].read().count() == 0
+        for i, name in enumerate(order):
+            apply_fetch_batch(writers[i % 2], batches[name], name if i % 3 else None)
+        latest = {r.url: (r.fetch_id, r.status_code) for r in writers[0].read().collect()}
+        assert latest == {"https://a.example/x": (2, 200), "https://b.example/y": (4, 200), "https://c.example/z": (5, None),
+                          "https://d.example/": (7, 200)}
 
 
 def _land(df, path):
@@ -109,7 +91,7 @@ def test_distinct_url_stream_counts_each_submission_once(spark, tmp_path):
     run()
     _land(df.filter("submission_id > 2"), landing + "/p1")
     run()
-    got = VersionedTable(spark, table_path, jobs.DISTINCT_URLS_SCHEMA).read().collect()
+    got = jobs.distinct_url_table(spark, table_path).read().collect()
     assert [(r.url, r.submissions, r.first_submitted_at) for r in got] == \
         [("https://a.example/x", 3, T0 - dt.timedelta(days=3))]
 
@@ -126,7 +108,7 @@ def test_streams_go_on_after_a_crash_before_the_commit(spark, tmp_path):
         jobs.start_distinct_urls(stream, table_path, f"{checkpoint}/urls", available_now=True).awaitTermination()
         jobs.start_analyze_submissions(stream, results, answers, f"{checkpoint}/answers",
                                        available_now=True).awaitTermination()
-        table = VersionedTable(spark, table_path, jobs.DISTINCT_URLS_SCHEMA)
+        table = jobs.distinct_url_table(spark, table_path)
         return (sorted((r.url, r.submissions) for r in table.read().collect()),
                 sorted(r.submission_id for r in jobs.read_answers(spark, answers).collect()))
 
@@ -153,19 +135,19 @@ def test_answer_submissions_marks_invalid_and_unknown(spark):
 def test_rescore_upsert_only_changes_what_changed(spark, fetch_df, tmp_path):
     from lurelens.operators import detector as D
     from lurelens.operators import split
-    from lurelens.plans.detection import RESULTS_SCHEMA, rescore_into
+    from lurelens.plans.detection import rescore_into, verdict_table
     # Made-up training texts for a tiny detector.
     rows = [(i, (f"hurry only {i} left" if i % 2 else f"plain cotton shirt {i}"), i % 2) for i in range(40)]
     train = split.hash_split(spark.createDataFrame(rows, "page_id long, text string, label_index int"))
     model = D.train_detector(train, num_trees=3).detector
     outputs = spark.createDataFrame([(4, "seqcls-2026.01", [0.1, 0.9], 5)],
                                     "fetch_id long, model_version string, logits array<float>, input_tokens int")
-    table = VersionedTable(spark, str(tmp_path / "verdicts"), RESULTS_SCHEMA)
+    table = verdict_table(spark, str(tmp_path / "verdicts"))
     first = fetch_df.filter("fetch_id <= 5")
     latest = fetchlog.latest_fetches(first, ("fetch_id", "fetched_at", "status_code", "body"))
     assert rescore_into(table, latest, model, outputs)
     assert not rescore_into(table, latest, model, outputs)
-    assert table.versions() == [0]
+    assert len(list((tmp_path / "verdicts").glob("batch=*"))) == 1
     everything = fetchlog.latest_fetches(fetch_df, ("fetch_id", "fetched_at", "status_code", "body"))
     assert rescore_into(table, everything, model, outputs)
     got = {r.url: (r.fetch_id, r.status, r.sentiment) for r in table.read().collect()}
