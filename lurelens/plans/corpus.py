@@ -139,7 +139,8 @@ def prepare_training_features(spark: SparkSession, tables_dir: str, out_path: st
     cleaned = prepare.drop_bad_labels(_corpus(spark, tables_dir))
     features = featurize(cleaned, lexicon="extended").select(*PREPARED_COLUMNS)
     features.repartition(partitions).write.parquet(out)
-    return prepare.kept_while_used(spark.read.parquet(out))
+    # Spark packs small files together when it reads them.
+    return prepare.kept_while_used(spark.read.parquet(out).repartition(partitions))
 
 
 def materialize(spark: SparkSession, tables_dir: str, partitions: int = 10) -> DataFrame:
