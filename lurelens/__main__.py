@@ -60,9 +60,14 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "verdicts_by_host": detection.verdicts_by_host,
     "detector_drift": detection.detector_drift,
     "cross_validate_detector": detection.cross_validate_detector,
+    "tune_detector": detection.tune_detector,
+    "detector_feature_weights": detection.detector_feature_weights,
+    "score_passages": detection.score_passages,
+    "audit_live_verdicts": detection.audit_live_verdicts,
     "suggest_lexicon_terms": corpus.suggest_lexicon_terms,
     # recorded classifier outputs
     "choose_threshold": evaluation.choose_threshold,
+    "calibrate_scores": evaluation.calibrate_scores,
     "label_review_list": evaluation.label_review_list,
     "accuracy": evaluation.accuracy,
     "auroc": evaluation.auroc,
@@ -89,6 +94,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "keyword_matches": pages.keyword_matches,
     "keyword_scores_by_host": pages.keyword_scores_by_host,
     "standing_pressure_claims": pages.standing_pressure_claims,
+    "track_counter_claims": pages.track_counter_claims,
+    "shared_claim_wordings": pages.shared_claim_wordings,
     "lexicon_entry_hits": pages.lexicon_entry_hits,
     # sentiment
     "sentiment_label": sentiment.sentiment_label,

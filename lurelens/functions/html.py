@@ -107,17 +107,27 @@ class _VisibleText(HTMLParser):
         self._flush()
 
 
-def visible_text(html: str) -> str:
-    """Text nodes of an HTML document, stripped and joined with one space."""
+def text_nodes(html: str) -> list[str]:
+    """The visible text nodes of an HTML document in order, stripped, empty ones left out."""
     parser = _VisibleText()
     parser.feed(html)
     if parser.rawdata.startswith("<!--"):  # a comment the page does not close
         parser.rawdata = ""
     parser.close()
     parser._flush()
-    return " ".join(parser.nodes)
+    return parser.nodes
+
+
+def visible_text(html: str) -> str:
+    """Text nodes of an HTML document, stripped and joined with one space."""
+    return " ".join(text_nodes(html))
 
 
 def body_text(body: bytes) -> str:
     """Visible text of a fetched body (decoded per ``decode_body``)."""
     return visible_text(decode_body(body)[1])
+
+
+def body_nodes(body: bytes) -> list[str]:
+    """Visible text nodes of a fetched body."""
+    return text_nodes(decode_body(body)[1])

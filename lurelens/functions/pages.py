@@ -36,6 +36,18 @@ def page_text(body: Column | str) -> Column:
     return _page_text(_col(body))
 
 
+def page_passages(body: Column | str) -> Column:
+    """The text nodes of a binary page body, in order; joined with single spaces they
+    are its visible text.  NULL body gives NULL."""
+    body_nodes = _html.body_nodes
+
+    @F.pandas_udf(T.ArrayType(T.StringType()))
+    def _page_passages(bodies: pd.Series) -> pd.Series:
+        return bodies.map(lambda b: None if b is None else body_nodes(bytes(b)))
+
+    return _page_passages(_col(body))
+
+
 def decoded_page(body: Column | str) -> Column:
     """struct(charset, html) of a binary page body; NULL body gives NULLs."""
     decode_body = _html.decode_body

@@ -23,6 +23,7 @@ WHITE_SPACE_CHARS = ("".join(chr(c) for c in range(0x09, 0x0E)) + "".join(chr(c)
 # Runs of anything else, written with the White_Space property (the same
 # set plus U+001C-001F), which the regex engine tests much faster.
 WORD_PATTERN = r"[^\p{IsWhite_Space}\x1c-\x1f]+"
+SPACE_PATTERN = r"[\p{IsWhite_Space}\x1c-\x1f]+"
 # Characters kept by cleaning: ASCII letters and digits, space, tab, line feed,
 # vertical tab, form feed and carriage return.
 CLEAN_PATTERN = r"[^a-z0-9 \t\n\x0B\f\r]"

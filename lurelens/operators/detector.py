@@ -40,10 +40,11 @@ class FeatureStages:
         return PipelineModel(stages=self.stages[1:]).transform(featurized)
 
 
-def logistic_regression(max_iter: int = 20) -> LogisticRegression:
-    """Unregularised logistic regression with an intercept."""
+def logistic_regression(max_iter: int = 20, penalty: float = 0.0) -> LogisticRegression:
+    """Logistic regression with an intercept.  ``penalty`` is the factor of half the sum
+    of squared weights of the standardised features."""
     return LogisticRegression(featuresCol=FEATURES, labelCol=LABEL, maxIter=max_iter,
-                              regParam=0.0, elasticNetParam=0.0, fitIntercept=True)
+                              regParam=penalty, elasticNetParam=0.0, fitIntercept=True)
 
 
 def random_forest(num_trees: int = 20, max_depth: int = 5, seed: int = 42) -> RandomForestClassifier:

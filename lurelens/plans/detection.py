@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lurelens.operators import detector as D
-from lurelens.operators import fetchlog, keywords, metrics as M, prepare, split, vectorize as V
+from lurelens.operators import claims, fetchlog, history, keywords, metrics as M, prepare, split, tuning, vectorize as V
 from lurelens.operators import submissions as subs
 from lurelens.operators.batches import BatchTable
 from lurelens.operators.layout import spread
@@ -147,13 +147,47 @@ def _assembled_train_side(spark: SparkSession, tables_dir: str):
     return features, features.vectors(rows).filter(F.col("split") == "train")
 
 
-def cross_validate_detector(spark: SparkSession, tables_dir: str, folds: int = 5) -> DataFrame:
-    """How well each classifier judges unseen texts, by folds of the texts' hash; the
-    last of five is the test side of the hash split."""
+def _folds(spark: SparkSession, tables_dir: str, folds: int) -> DataFrame:
+    """Training rows with their fold, by the texts' hash; the last of five is the test
+    side of the hash split."""
     bucket = F.floor(split.hash_bucket("text") * folds / 100).cast("int")
     path = scratch_path(spark, "folds")
     training_rows(spark, tables_dir).select("text", "label_index", bucket.alias("fold")).write.parquet(path)
-    return D.cross_validate(spark.read.parquet(path))
+    return spark.read.parquet(path)
+
+
+def cross_validate_detector(spark: SparkSession, tables_dir: str, folds: int = 5) -> DataFrame:
+    """How well each classifier judges unseen texts, fold by fold."""
+    return D.cross_validate(_folds(spark, tables_dir, folds))
+
+
+def tune_detector(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Try several settings of both classifiers on four folds and test the best on the
+    fifth: model, setting, mean_accuracy, is_best, test_accuracy.
+
+    The tuned detector is saved in a store of its own (``out_dir``), unpublished:
+    the detector in service stays until someone puts the new one in its place.
+    """
+    detector, table = tuning.tune(_folds(spark, tables_dir, 5), held_out=4)
+    DetectorStore(spark, out_dir or f"{detector_dir(spark, tables_dir)}-tuned").save(detector)
+    return table
+
+
+def detector_feature_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the saved detector relies on: position, feature, model, weight.
+
+    Weights are coefficients of a logistic regression, followed by its intercept, or
+    importances of a forest.
+    """
+    detector, _ = saved_detector(spark, tables_dir)
+    names = _feature_names(getattr(detector.stages[1], "vocabulary", []))  # a detector may know no terms
+    model, kind = detector.stages[-1], model_kind(detector)
+    if kind == M.LOGISTIC:
+        names, weights = [*names, "intercept"], [*model.coefficients.toArray().tolist(), model.intercept]
+    else:
+        weights = model.featureImportances.toArray().tolist()
+    return spark.createDataFrame([(i, name, kind, float(w)) for i, (name, w) in enumerate(zip(names, weights, strict=True))],
+                                 "position int, feature string, model string, weight double")
 
 
 def model_kind(detector: PipelineModel) -> str:
@@ -339,6 +373,13 @@ def vocabulary_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.withColumn("coverage", coverage.cast("double"))
 
 
+def score_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where on a current page the manipulative language stands: every text node judged
+    by itself, as url, position, passage, probability, verdict."""
+    model, _ = saved_detector(spark, tables_dir)
+    passages = claims.current_passages(tables.page_fetches(spark, tables_dir))
+    return D.score_texts(model, passages).select("url", "position", F.col("text").alias("passage"), "probability", "verdict")
+
 
 # -- monitoring the detector on fetched pages -------------------------------
 
@@ -365,3 +406,21 @@ def detector_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("pages"),
         F.avg(F.col("verdict").cast("double")).alias("flagged_share"),
         F.avg("probability").alias("mean_probability"))
+
+
+def audit_live_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The saved detector's verdict on labelled pages as they stood when a person judged
+    them: page_id, url, fetch_id, label, in_training, probability, verdict.
+
+    Pages count whose training rows all have one class; ``in_training`` says whether the
+    detector has learned from any of them.
+    """
+    model, _ = saved_detector(spark, tables_dir)
+    # Fetches are scored where they are read, so no page text is shuffled.
+    scored = D.score_texts(model, fetchlog.ok_fetches(tables.page_fetches(spark, tables_dir), ("url", "fetched_at"))).drop("text")
+    labels = (split.hash_split(training_rows(spark, tables_dir)).groupBy("page_id")
+              .agg(F.min("label_index").alias("label"), F.max("label_index").alias("other"),
+                   F.bool_or(F.col("split") == "train").alias("in_training"))
+              .filter("label = other").drop("other"))
+    judged = history.last_fetch_before(tables.labeled_pages(spark, tables_dir).join(labels, "page_id"), scored, "labeled_at")
+    return judged.select("page_id", "url", "fetch.fetch_id", "label", "in_training", "fetch.probability", "fetch.verdict")

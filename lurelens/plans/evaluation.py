@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lurelens.operators import metrics as M
+from lurelens.operators.calibration import calibrate
 from lurelens.sources import tables
 
 RUN_MODEL = ("run_id", "model")
@@ -59,3 +60,9 @@ def label_review_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     texts = tables.labeled_texts(spark, tables_dir).select("page_id", "text").join(
         M.always_wrong(_scores(spark, tables_dir)), "page_id")
     return texts.distinct().select("page_id", "text", "label", "runs", "mean_score")
+
+
+def calibrate_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per (run_id, model) and distinct score: the probability that holds on the
+    recorded rows."""
+    return calibrate(_scores(spark, tables_dir), RUN_MODEL)

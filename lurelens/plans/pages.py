@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lurelens.operators import fetchlog, keywords, submissions as subs
+from lurelens.operators import claims, fetchlog, keywords, submissions as subs
 from lurelens.operators.batches import BatchTable
 from lurelens.session import scratch_path
 from lurelens.sources import tables
@@ -194,3 +194,14 @@ def standing_pressure_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per page and urgency or scarcity entry: on how many of the days the page was seen
     it showed the entry."""
     return keywords.standing_claims(_fetches(spark, tables_dir))
+
+
+def shared_claim_wordings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pressure claims that the current pages of several shops word alike."""
+    return claims.shared_wordings(_fetches(spark, tables_dir))
+
+
+def track_counter_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per page and claim with a number in it: how often the number rose and fell from
+    fetch to fetch, which exposes countdowns that restart."""
+    return claims.counter_changes(claims.counter_readings(_fetches(spark, tables_dir)))

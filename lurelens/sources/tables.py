@@ -54,6 +54,12 @@ SENTIMENT_OUTPUTS = T.StructType([
     T.StructField("input_tokens", T.IntegerType()),
 ])
 
+LABELED_PAGES = T.StructType([
+    T.StructField("page_id", T.LongType()),
+    T.StructField("url", T.StringType()),
+    T.StructField("labeled_at", T.TimestampType()),
+])
+
 SUBWORD_VOCAB = T.StructType([
     T.StructField("token_id", T.IntegerType()),
     T.StructField("token", T.StringType()),
@@ -65,6 +71,7 @@ SCHEMAS = {
     "page_fetches": PAGE_FETCHES,
     "holdout_scores": HOLDOUT_SCORES,
     "sentiment_outputs": SENTIMENT_OUTPUTS,
+    "labeled_pages": LABELED_PAGES,
     "subword_vocab": SUBWORD_VOCAB,
 }
 
@@ -110,6 +117,11 @@ def sentiment_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "sentiment_outputs")
 
 
+def labeled_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where and when people judged pages on the web."""
+    return read_table(spark, tables_dir, "labeled_pages")
+
+
 def subword_vocab(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sentiment tokenizer's subword vocabulary."""
     return read_table(spark, tables_dir, "subword_vocab")
