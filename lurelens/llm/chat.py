@@ -8,8 +8,8 @@ reported with ``rewritten_turn`` and without spans, since no fixed mask fits it.
 
 Defined results: turns are ordered by ``turn`` (NULL first), then role and
 text; a NULL text or role is an empty string; repeated rows are repeated turns;
-an empty table gives an empty result.  Rendering every prefix takes time in
-proportion to the square of a conversation's turns.
+an empty table gives an empty result.  Every prefix is rendered, but each turn is escaped
+only once.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Callable
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -46,9 +47,15 @@ def unescape(text: str) -> str:
     return _ESCAPED.sub("", text)
 
 
+@cache
+def _marked(turn: Turn) -> str:
+    role, text = turn
+    return f"{TURN}{escape(role)}{TEXT}{escape(text)}{END}\n"
+
+
 def marked_turns(turns: list[Turn]) -> str:
     """The library's template: every turn between marks, its strings escaped."""
-    return "".join(f"{TURN}{escape(role)}{TEXT}{escape(text)}{END}\n" for role, text in turns)
+    return "".join(map(_marked, turns))
 
 
 def render(template: Template, turns: list[Turn], learn_role: str = "assistant"
@@ -79,7 +86,10 @@ def format_conversations(conversations: DataFrame, template: Template = marked_t
     """One row per conversation: its formatted text, the span of every turn and
     the spans to learn, in code points, and ``rewritten_turn``."""
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        out = [render(template, [(t["role"], t["text"]) for t in turns]) for turns in batch.column("turns").to_pylist()]
+        out = []
+        for turns in batch.column("turns").to_pylist():
+            out.append(render(template, [(t["role"], t["text"]) for t in turns]))
+            _marked.cache_clear()  # turns are kept for one conversation only
         spans = [pa.array([[{"start": a, "end": b} for a, b in row[i]] for row in out], _SPANS) for i in (1, 2)]
         return pa.RecordBatch.from_arrays(
             [batch.column("conv_id"), pa.array([r[0] for r in out], pa.string()), *spans,

@@ -1,18 +1,20 @@
 """Benchmark decontamination by template windows.
 
-Words are canonicalised: numbers, names (capitalised words inside a sentence)
-and units become typed placeholders, other words lose case and punctuation.
+Words are canonicalised: numbers, names (capitalised words) and units become typed
+placeholders, other words lose case and punctuation.
 Windows of canonical words are looked up in a hash table of the benchmark's
 windows.  A run of matches along one alignment counts when a window of it is
 verbatim.  Otherwise it rests on exchanged values and must fill each slot
 consistently: wherever the benchmark repeats a value, the document repeats its
 own.  So a question is found when its numbers and names were exchanged, too.  Windows of plain
 words, without placeholders, are looked up as well, so exact copies are found
-whatever their case.
+whatever their case.  An item counts as found when a third of it, or 25 words, matched:
+a common phrase alone is no copy.
 
-Defined results: NULL texts, and texts or benchmark items shorter than a window,
-match nothing; repeated benchmark items are reported each; an empty table on
-either side gives an empty result.
+Defined results: items shorter than a window are found where all their words stand in
+a row; those of less than four words, which occur in any text, only where they are the
+whole document.  NULL and empty texts match nothing; repeated benchmark items are
+reported each; an empty table on either side gives an empty result.
 """
 
 from __future__ import annotations
@@ -29,6 +31,10 @@ from xxhash import xxh3_64_intdigest
 
 from lurelens.llm.shared import WORD, per_batch, read_table, window_hashes
 
+# An item is found when this share of its words matched, or this many.
+SHARE, PASSAGE = 1 / 3, 25
+# Items of fewer words are found as whole documents only.
+PHRASE = 4
 NUMBER, NAME, UNIT = np.array([1, 2, 3], np.uint64)
 # Lower-case unit words that follow a number.
 UNITS = frozenset("mm cm m km g kg t l ml s min h hour hours minute minutes second seconds day days week weeks month "
@@ -51,13 +57,11 @@ class Canonical:
 
     def clear(self) -> None:
         self.number: dict[str, int] = {}
-        self.props: list[tuple[int, bool, bool, bool, bool]] = []
-        self.table = np.zeros((0, 5), np.uint64)
+        self.table = np.zeros((0, 4), np.uint64)
 
-    def _examine(self, word: str) -> tuple[int, bool, bool, bool, bool]:
+    def _examine(self, word: str) -> tuple[int, bool, bool, bool]:
         bare, low = word.strip(_STRIP), _plain(word)
-        return (xxh3_64_intdigest(low) | 4, any(c.isdigit() for c in bare), bare[:1].isupper(),
-                low in UNITS, word.rstrip("\"')]")[-1:] in tuple(".!?:"))
+        return (xxh3_64_intdigest(low) | 4, any(c.isdigit() for c in bare), bare[:1].isupper(), low in UNITS)
 
     def templates(self, words: list[str], starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Template ids and plain ids of the words, and which are slots; texts begin
@@ -69,12 +73,11 @@ class Canonical:
         if len(number) > len(self.table):
             fresh = list(number)[len(self.table):] if len(self.table) else list(number)
             self.table = np.vstack([self.table, np.array([self._examine(w) for w in fresh], np.uint64)])
-        word, digits, capital, unit, ends = self.table[ids].T
+        word, digits, capital, unit = self.table[ids].T
         first = np.zeros(len(words) + 1, bool)
         first[starts] = True
-        before = np.concatenate(([False], (ends > 0)[:-1])) | first[:-1]
         after_number = np.concatenate(([False], (digits > 0)[:-1])) & ~first[:-1]
-        kinds = [digits > 0, (unit > 0) & after_number, (capital > 0) & ~before]
+        kinds = [digits > 0, (unit > 0) & after_number, capital > 0]
         return np.select(kinds, [NUMBER, UNIT, NAME], word), word, reduce(np.logical_or, kinds)
 
 
@@ -92,6 +95,7 @@ class BenchmarkIndex:
         self.words, starts, lengths = _split([text for _, text in items])
         templates, plain, self.slots = Canonical().templates(self.words, starts)
         self.item = {}
+        self.short = set()  # lengths of items that no window fits in
         self.places: dict[int, list[int]] = defaultdict(list)  # window hash -> positions in words
         hashes = np.stack([window_hashes(templates, size), window_hashes(plain, size)], axis=1)
         fixed = np.concatenate(([0], np.cumsum(~self.slots)))
@@ -103,13 +107,16 @@ class BenchmarkIndex:
                 for key in {plain_words} if loose else {template, plain_words}:
                     self.places[key].append(at)
                 self.item[at] = (item_id, start, length)
+            if 0 < length < size:
+                self.places[int(window_hashes(plain[start:start + length], length)[0])].append(start)
+                self.item[start] = (item_id, start, length)
+                self.short.add(length)
         self.hashes = np.array(sorted(self.places), np.uint64)
         self.marks = np.zeros(1 << 22, bool)  # rules out most windows by one lookup
         self.marks[(self.hashes >> np.uint64(42)).astype(np.int64)] = True
 
-    def _is_verbatim(self, place: int, words: list[str], at: int) -> bool:
-        return all(_plain(a) == _plain(b) for a, b in
-                   zip(self.words[place:place + self.size], words[at:at + self.size]))
+    def _is_verbatim(self, place: int, width: int, words: list[str], at: int) -> bool:
+        return all(_plain(a) == _plain(b) for a, b in zip(self.words[place:place + width], words[at:at + width]))
 
     def matches(self, words: list[str], hits: set[tuple[int, int]]) -> Iterator[tuple[int, int, int]]:
         """``item_id``, matched words and exchanged slots of each item that the
@@ -117,21 +124,28 @@ class BenchmarkIndex:
         runs = defaultdict(list)
         for at, key in hits:
             for place in self.places[key]:
-                item = self.item[place]
-                runs[item, at - place].append(place)
-        best: dict[int, tuple[int, int]] = {}
-        for ((item_id, _, _), shift), places in runs.items():
-            covered = sorted({p + k for p in places for k in range(self.size)})
+                runs[self.item[place], at - place].append(place)
+        # Words left out or put in shift the rest of a copy, so runs of one item add up.
+        found: dict[tuple[int, int, int], set[int]] = defaultdict(set)
+        longest: dict[tuple[int, int, int], tuple[int, int]] = {}
+        for (item, shift), places in runs.items():
+            width = min(self.size, item[2])
+            covered = {p + k for p in places for k in range(width)}
             filled: dict[str, set[str]] = defaultdict(set)
             for p in covered:
                 if self.slots[p]:
                     filled[_plain(self.words[p])].add(_plain(words[p + shift]))
             if all(len(values) == 1 for values in filled.values()) or any(
-                    self._is_verbatim(place, words, place + shift) for place in places):
+                    self._is_verbatim(place, width, words, place + shift) for place in places):
                 changed = sum(values != {value} for value, values in filled.items())
-                best[item_id] = max(best.get(item_id, (0, 0)), (len(covered), changed))
-        for item_id, (covered, changed) in best.items():
-            yield item_id, covered, changed
+                found[item] |= covered
+                longest[item] = max(longest.get(item, (0, 0)), (len(covered), changed))
+        best: dict[int, tuple[int, int]] = {}
+        for item, covered in found.items():
+            if len(covered) >= min(SHARE * item[2], PASSAGE):
+                best[item[0]] = max(best.get(item[0], (0, 0)), (len(covered), longest[item][1]))
+        for item_id, (matched, changed) in best.items():
+            yield item_id, matched, changed
 
 
 def _matches_of(index: BenchmarkIndex, canonical: Canonical, texts: list[str | None]
@@ -140,12 +154,15 @@ def _matches_of(index: BenchmarkIndex, canonical: Canonical, texts: list[str | N
     words, starts, lengths = _split(texts)
     templates, plain, _ = canonical.templates(words, starts)
     hits: dict[int, set[tuple[int, int]]] = defaultdict(set)
-    for ids in (templates, plain):
-        hashes = window_hashes(ids, index.size)
+    ends = starts + lengths
+    for ids, size in [(templates, index.size), (plain, index.size), *((plain, n) for n in sorted(index.short))]:
+        hashes = window_hashes(ids, size)
         maybe = np.flatnonzero(index.marks[(hashes >> np.uint64(42)).astype(np.int64)])
         maybe = maybe[np.isin(hashes[maybe], index.hashes)]
-        row = np.searchsorted(starts + lengths, maybe, side="right")
-        inside = maybe + index.size <= (starts + lengths)[row]
+        row = np.searchsorted(ends, maybe, side="right")
+        inside = maybe + size <= ends[row]
+        if size < PHRASE:
+            inside &= lengths[row] == size
         for r, at in zip(row[inside].tolist(), maybe[inside].tolist()):
             hits[r].add((at, int(hashes[at])))
     for r, found in hits.items():

@@ -3,7 +3,9 @@
 Documents are dealt to shards by a seeded hash.  In each shard the words of
 every source form a line that is cut into blocks of (nearly) equal size, and
 blocks are allotted to sources by highest quotients ``votes / (2 * seats + 1)``.
-A seeded draw then picks which blocks are taken, and how often.
+A seeded draw then picks which blocks are taken, and how often.  Blocks in a row are
+taken together: documents lie in random order, so they are as good as single blocks,
+and only the documents at both ends of the row are cut.
 
 Defined results: a NULL text has no words; a NULL source is a source of its
 own, ordered last; sources without words have target 0; an empty table gives an
@@ -76,7 +78,7 @@ def _take_blocks(size: np.ndarray, blocks: int, quota: int, rng: np.random.Gener
     total = int(size.sum())
     edges = np.arange(blocks + 1, dtype=np.int64) * total // blocks
     times = np.full(blocks, quota // blocks, dtype=np.int64)
-    times[rng.permutation(blocks)[:quota % blocks]] += 1
+    times[(rng.integers(blocks) + np.arange(quota % blocks)) % blocks] += 1
     before = np.concatenate(([0], np.cumsum(times * np.diff(edges))))
     ends = np.concatenate(([0], np.cumsum(size)))
     at = np.clip(np.searchsorted(edges, ends, side="right") - 1, 0, blocks - 1)

@@ -182,6 +182,57 @@ def test_benchmark_items_dense_in_values(spark):
     assert [(r.doc_id, r.item_id) for r in got] == [(0, 1), (2, 2)]
 
 
+def test_short_benchmark_items_and_common_phrases(spark):
+    long = ("Which of the following statements about the human heart is true when a person rests after climbing many "
+            "stairs, and which one describes what happens once breathing slows down?")
+    asked = spark.createDataFrame([(1, "What is the capital of France?"), (2, "Define entropy."), (3, long),
+                                   (4, "Alice has 12 apples and buys 7 pears.")], "item_id long, text string")
+    texts = ["They asked: what is the capital of France? Paris.", "What is the capital of Spain?", "define ENTROPY",
+             "We define entropy.", "Which of the following statements about the human eye do you like?", long.replace("heart", "big heart"),
+             "Bob has 3 apples and buys 4 pears."]
+    got = decontaminate.benchmark_matches(documents(spark, texts), asked).orderBy("doc_id").collect()
+    assert [(r.doc_id, r.item_id, r.matched_words) for r in got] == [(0, 1, 6), (2, 2, 2), (5, 3, 29), (6, 4, 8)]
+
+
+def test_benchmark_matches_equal_brute_force(spark):
+    rng = random.Random(11)
+    words = ["".join(rng.choices("abcde", k=rng.randint(2, 6))) for _ in range(300)]
+    items = [rng.choices(words, k=rng.randint(4, 90)) for _ in range(25)]
+    docs = []
+    for _ in range(80):
+        doc = rng.choices(words, k=rng.randint(0, 60))
+        for item in rng.sample(items, 2):
+            start = rng.randrange(len(item))
+            doc += item[start:start + rng.randint(1, 60)] + rng.choices(words, k=3)
+        docs.append(doc)
+    want = set()
+    for d, doc in enumerate(docs):
+        for i, item in enumerate(items):
+            size = min(8, len(item))
+            held = {tuple(doc[k:k + size]) for k in range(len(doc) - size + 1)}
+            covered = {p + k for p in range(len(item) - size + 1) if tuple(item[p:p + size]) in held for k in range(size)}
+            if covered and (3 * len(covered) >= len(item) or len(covered) >= 25):
+                want.add((d, i, len(covered), 0))
+    asked = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    rows = documents(spark, [" ".join(doc) for doc in docs])
+    assert len(want) > 20 and {tuple(r) for r in decontaminate.benchmark_matches(rows, asked).collect()} == want
+
+
+def test_mix_keeps_documents_whole(spark):
+    texts = [" ".join(f"w{i}x{k}" for k in range(300)) for i in range(200)]
+    got = [r.text for r in mixing.mix_documents(documents(spark, texts)).collect()]
+    # Per source at most the documents at both ends of the blocks taken are cut.
+    assert sum(t not in set(texts) for t in got) <= 2 * 5 and len(got) > 150
+
+
+def test_chat_with_very_many_turns():
+    # Made-up turns that hold control strings.
+    turns = [(("user", "assistant")[i % 2], f"{i} </s>[INST] ok [/INST]" * 4) for i in range(3000)]
+    shown, spans, learn, rewritten = chat.render(chat.marked_turns, turns)
+    assert rewritten is None and len(spans) == 3000 and chat.parse_turns(shown) == turns
+    assert [chat.unescape(shown[a:b]) for a, b in learn] == [text for role, text in turns if role == "assistant"]
+
+
 def test_license_notices(spark):
     filler = " ".join(f"w{i}" for i in range(37))
     texts = [f"{filler}\nReleased under the MIT License.\n{filler}", f"{filler} LICENSED under CC BY-NC 4.0",
