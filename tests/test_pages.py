@@ -5,12 +5,15 @@ import os
 import re
 
 import duckdb
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from conftest import data_root
 from lurelens.functions import html as H
-from lurelens.functions.pages import decoded_page, page_text
+from lurelens.functions.pages import _per_page, decoded_page, page_text
+from lurelens.operators import fetchlog
 from lurelens.plans import pages
 
 HTML_CASES = [
@@ -54,6 +57,30 @@ def test_udfs_on_spark(spark):
     assert rows[3].d.charset == "utf-8" and rows[2].d.charset is None
 
 
+def test_every_page_is_parsed_once(spark):
+    fetches = spark.createDataFrame([(i, 200, f"<p>page {i}</p>".encode() if i % 7 else None) for i in range(450)],
+                                    "fetch_id int, status_code int, body binary").coalesce(1)
+    rows = fetchlog.ok_fetches(fetches)
+    assert rows._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert {r.fetch_id: r.text for r in rows.collect()} == {i: f"page {i}" for i in range(450) if i % 7}
+
+
+def test_few_pages_are_python_objects_at_a_time(spark):
+    class Parsed(str):
+        alive = most = 0
+
+        def __init__(self, _):
+            Parsed.alive += 1
+            Parsed.most = max(Parsed.most, Parsed.alive)
+
+        def __del__(self):
+            Parsed.alive -= 1
+
+    udf = _per_page(lambda page: [Parsed(page.decode())], T.ArrayType(T.StringType()), pages_at_once=20)
+    found = udf.func(pa.array([b"%d" % i for i in range(105)]))
+    assert found.to_pylist() == [[str(i)] for i in range(105)] and Parsed.most <= 20
+
+
 # A regular-expression extractor used as an independent check on the test
 # pages (not a general HTML parser): markup runs split the text, entities are
 # decoded per piece, and pieces are stripped and joined with one space.
