@@ -25,6 +25,7 @@ from lurelens.operators.stages import TextFeaturizer
 
 LABEL = "label_index"
 FEATURES = "features"
+ROWS_PER_TASK = 20_000
 
 
 @dataclass
@@ -33,12 +34,24 @@ class FeatureStages:
 
     stages: list
     terms: list[str]
-    vocabulary: V.Vocabulary | None = None
+    vocabulary: V.Vocabulary
 
     def vectors(self, featurized: DataFrame) -> DataFrame:
         """Add the feature vectors to an already featurized table."""
         return PipelineModel(stages=self.stages[1:]).transform(featurized)
 
+    def training_vectors(self, featurized: DataFrame, *columns: str) -> DataFrame:
+        """The given columns, label and feature vector of every row, ready for fits.
+
+        A forest keeps every feature of a row in memory, 4 KB for 1,000 terms, so tasks get
+        about ``ROWS_PER_TASK`` rows.  Tables that the cluster's cores can share
+        that way stay where they are.
+        """
+        vectors = self.vectors(featurized).select(*columns, LABEL, FEATURES)
+        tasks = -(-self.vocabulary.documents // ROWS_PER_TASK)
+        few = max(10, featurized.sparkSession.sparkContext.defaultParallelism)
+        return vectors.repartition(tasks) if tasks > few else vectors
+
 
 def logistic_regression(max_iter: int = 20, penalty: float = 0.0) -> LogisticRegression:
     """Logistic regression with an intercept.  ``penalty`` is the factor of half the sum
@@ -121,8 +134,7 @@ def train_detector(training_rows: DataFrame, text_col: str = "text", split_col:
     featurized = featurize(training_rows, text_col, lexicon)
     fit_on = featurized if fit_features_on == "all" else featurized.filter(F.col(split_col) == "train")
     features = fit_feature_stages(fit_on, text_col, lexicon, vocab_size, min_df)
-    assembled = features.vectors(featurized).select(*[c for c in training_rows.columns if c != text_col], FEATURES)
-    assembled = assembled.persist(StorageLevel.MEMORY_AND_DISK)
+    assembled = features.training_vectors(featurized, split_col).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         train = assembled.filter(F.col(split_col) == "train")
         test = assembled.filter(F.col(split_col) == "test")

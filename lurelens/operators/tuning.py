@@ -39,7 +39,7 @@ def fit_and_test(train: DataFrame, test: DataFrame, candidates: Sequence[Candida
     accuracies on ``test`` (None if it is empty)."""
     featurized = D.featurize(train)
     features = D.fit_feature_stages(featurized)
-    vectors, unseen = (features.vectors(df).select(D.LABEL, D.FEATURES).persist(StorageLevel.MEMORY_AND_DISK)
+    vectors, unseen = (features.training_vectors(df).persist(StorageLevel.MEMORY_AND_DISK)
                        for df in (featurized, D.featurize(test)))
     try:
         with ThreadPoolExecutor(max_workers=fits_at_once) as pool:

@@ -144,7 +144,7 @@ def model_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None =
 def _assembled_train_side(spark: SparkSession, tables_dir: str):
     rows = split.hash_split(featurized_training_rows(spark, tables_dir))
     features = D.fit_feature_stages(rows)
-    return features, features.vectors(rows).filter(F.col("split") == "train")
+    return features, features.training_vectors(rows, "split").filter(F.col("split") == "train")
 
 
 def _folds(spark: SparkSession, tables_dir: str, folds: int) -> DataFrame:

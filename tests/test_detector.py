@@ -183,3 +183,12 @@ def test_roll_out_replaces_the_detector_and_goes_back(spark, trained, tmp_path):
     assert store.history()[-1] == first
     with pytest.raises(ValueError):
         store.go_back()
+
+
+def test_tasks_of_a_fit_get_few_rows(spark, monkeypatch):
+    monkeypatch.setattr(D, "ROWS_PER_TASK", 20)
+    rows = D.featurize(spark.createDataFrame([(f"text number {i % 50}", i % 2) for i in range(600)], "text string, label_index int"))
+    vectors = D.fit_feature_stages(rows).training_vectors(rows)
+    assert vectors.rdd.getNumPartitions() == 30
+    assert max(vectors.groupBy(F.spark_partition_id()).count().toPandas()["count"]) <= 40
+    assert vectors.count() == 600
