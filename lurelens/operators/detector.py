@@ -8,7 +8,9 @@ Python -- however many rows are scored.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
@@ -19,6 +21,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lurelens.functions.text import FEATURE_COLUMNS
 from lurelens.operators import metrics as M
 from lurelens.operators import vectorize as V
 from lurelens.operators.stages import TextFeaturizer
@@ -72,12 +75,12 @@ def featurize(df: DataFrame, text_col: str = "text", lexicon: str = "default") -
 
 
 def fit_feature_stages(featurized: DataFrame, text_col: str = "text", lexicon: str = "default",
-                       vocab_size: int = V.DEFAULT_VOCAB_SIZE,
-                       min_df: int = V.DEFAULT_MIN_DF) -> FeatureStages:
+                       vocab_size: int = V.DEFAULT_VOCAB_SIZE, min_df: int = V.DEFAULT_MIN_DF,
+                       statistics: DataFrame | None = None) -> FeatureStages:
     """Fit vocabulary and IDF weights on an already featurized table, in one
-    pass over it.  Without any term frequent enough, the keyword and style features
+    pass over it, or from its term ``statistics``.  Without any term frequent enough, the keyword and style features
     are the only ones."""
-    vocabulary = V.choose_vocabulary(featurized, vocab_size=vocab_size, min_df=min_df)
+    vocabulary = V.choose_vocabulary(featurized, vocab_size=vocab_size, min_df=min_df, statistics=statistics)
     stages = [TextFeaturizer(inputCol=text_col, lexicon=lexicon)]
     if vocabulary.terms:
         stages += [V.count_vectorizer(vocabulary.terms), V.idf_scaler(vocabulary), V.assembler()]
@@ -130,11 +133,20 @@ def train_detector(training_rows: DataFrame, text_col: str = "text", split_col:
     document frequencies, once to build the feature vectors -- and only the
     compact feature vectors are kept for the iterative fits.
     """
-    spark = training_rows.sparkSession
     featurized = featurize(training_rows, text_col, lexicon)
     fit_on = featurized if fit_features_on == "all" else featurized.filter(F.col(split_col) == "train")
     features = fit_feature_stages(fit_on, text_col, lexicon, vocab_size, min_df)
-    assembled = features.training_vectors(featurized, split_col).persist(StorageLevel.MEMORY_AND_DISK)
+    return fit_classifiers(featurized.drop(text_col), features, split_col, max_iter, num_trees, max_depth, seed)
+
+
+def fit_classifiers(featurized: DataFrame, features: FeatureStages, split_col: str = "split", max_iter: int = 20,
+                    num_trees: int = 20, max_depth: int = 5, seed: int = 42) -> TrainingResult:
+    """Fit both classifiers on the 'train' side of a featurized table and keep the one
+    that is better on its 'test' side."""
+    spark = featurized.sparkSession
+    # Ids stay with the vectors: Spark spreads rows by all their columns, so copies of a text go to several tasks.
+    others = [c for c in featurized.columns if c not in (LABEL, *FEATURE_COLUMNS)]
+    assembled = features.training_vectors(featurized, *others).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         train = assembled.filter(F.col(split_col) == "train")
         test = assembled.filter(F.col(split_col) == "test")
@@ -173,22 +185,41 @@ def train_detector(training_rows: DataFrame, text_col: str = "text", split_col:
         assembled.unpersist()
 
 
-def cross_validate(training_rows: DataFrame, fold_col: str = "fold", folds_at_once: int = 5, **params) -> DataFrame:
+@contextmanager
+def featurized_folds(training_rows: DataFrame, fold_col: str = "fold", text_col: str = "text", lexicon: str = "default"
+                     ) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The features of all rows and the term statistics of each fold, kept while in use:
+    texts are read once, however many folds are fitted."""
+    featurized = featurize(training_rows, text_col, lexicon).select(fold_col, LABEL, "words_array", *V.STYLE_FEATURES)
+    featurized = featurized.persist(StorageLevel.MEMORY_AND_DISK)
+    statistics = V.term_statistics(featurized, by=[fold_col]).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield featurized, statistics
+    finally:
+        statistics.unpersist()
+        featurized.unpersist()
+
+
+def cross_validate(training_rows: DataFrame, fold_col: str = "fold", folds_at_once: int = 5, text_col: str = "text",
+                   lexicon: str = "default", vocab_size: int = V.DEFAULT_VOCAB_SIZE, min_df: int = V.DEFAULT_MIN_DF,
+                   **params) -> DataFrame:
     """Fit both classifiers once per fold on the rows of the other folds and test them on
     its own: fold, model, train_rows, test_rows, accuracy, auroc.
 
     Vocabulary and IDF are fitted on the other folds, too, so held-out texts influence
     nothing.  The folds are independent, and ``folds_at_once`` of them share the cluster.
     """
-    folds = [r[0] for r in training_rows.select(fold_col).distinct().orderBy(fold_col).collect()]
-
-    def test(fold) -> DataFrame:
-        side = F.when(F.col(fold_col) == fold, F.lit("test")).otherwise(F.lit("train"))
-        metrics = train_detector(training_rows.withColumn("split", side), fit_features_on="train", **params).metrics
-        return metrics.select(F.lit(fold).alias(fold_col), "model", "train_rows", "test_rows", "accuracy", "auroc")
-
-    with ThreadPoolExecutor(max_workers=folds_at_once) as pool:
-        found = list(pool.map(test, folds))
+    with featurized_folds(training_rows, fold_col, text_col, lexicon) as (featurized, statistics):
+        def test(fold) -> DataFrame:
+            others = V.statistics_without(statistics, fold_col, fold)
+            features = fit_feature_stages(featurized, text_col, lexicon, vocab_size, min_df, others)
+            side = F.when(F.col(fold_col) == fold, F.lit("test")).otherwise(F.lit("train"))
+            metrics = fit_classifiers(featurized.withColumn("split", side), features, **params).metrics
+            return metrics.select(F.lit(fold).alias(fold_col), "model", "train_rows", "test_rows", "accuracy", "auroc")
+
+        folds = [r[0] for r in statistics.select(fold_col).distinct().orderBy(fold_col).collect()]
+        with ThreadPoolExecutor(max_workers=folds_at_once) as pool:
+            found = list(pool.map(test, folds))
     empty = training_rows.sparkSession.createDataFrame(
         [], f"{fold_col} int, model string, train_rows bigint, test_rows bigint, accuracy double, auroc double")
     return reduce(DataFrame.unionByName, found, empty)

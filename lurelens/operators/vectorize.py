@@ -12,6 +12,7 @@ as MLlib model transforms, row by row with no shuffle.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, VectorAssembler
@@ -27,17 +28,18 @@ STYLE_FEATURES = ("urgency_score", "scarcity_score", "social_proof_score",
                   "text_length", "caps_ratio")
 
 
-def term_statistics(df: DataFrame, tokens_col: str = "words_array") -> DataFrame:
-    """(term, total occurrences, documents containing it) over all rows, in one
-    pass.  The row with a NULL term counts the documents themselves."""
+def term_statistics(df: DataFrame, tokens_col: str = "words_array", by: Sequence[str] = ()) -> DataFrame:
+    """(term, total occurrences, documents containing it) over all rows, or per
+    group of ``by``, in one pass.  The row with a NULL term counts the documents
+    themselves."""
     tokens = F.coalesce(F.col(tokens_col), F.array().cast("array<string>"))
 
     def entries(terms: Column, occ: int, doc: int) -> Column:
         return F.transform(terms, lambda t: F.struct(t.alias("term"), F.lit(occ).alias("occ"), F.lit(doc).alias("doc")))
 
     marked = F.concat(F.array_distinct(tokens), F.array(F.lit(None).cast("string")))
-    return (df.select(F.inline(F.concat(entries(tokens, 1, 0), entries(marked, 0, 1))))
-            .groupBy("term")
+    return (df.select(*by, F.inline(F.concat(entries(tokens, 1, 0), entries(marked, 0, 1))))
+            .groupBy(*by, "term")
             .agg(F.sum("occ").cast("long").alias("total"), F.sum("doc").cast("long").alias("doc_freq")))
 
 
@@ -73,13 +75,20 @@ class Vocabulary:
         return [math.log((self.documents + 1.0) / (df + 1.0)) for df in self.doc_freq]
 
 
-def choose_vocabulary(df: DataFrame, tokens_col: str = "words_array",
-                      vocab_size: int = DEFAULT_VOCAB_SIZE, min_df: int = DEFAULT_MIN_DF) -> Vocabulary:
-    """Fit the vocabulary and count documents in one aggregation.
+def statistics_without(by_fold: DataFrame, fold_col: str, fold: int) -> DataFrame:
+    """Term statistics over all folds but one, from those of each fold."""
+    return (by_fold.filter(~F.col(fold_col).eqNullSafe(fold)).groupBy("term")
+            .agg(F.sum("total").alias("total"), F.sum("doc_freq").alias("doc_freq")))
+
+
+def choose_vocabulary(df: DataFrame, tokens_col: str = "words_array", vocab_size: int = DEFAULT_VOCAB_SIZE,
+                      min_df: int = DEFAULT_MIN_DF, statistics: DataFrame | None = None) -> Vocabulary:
+    """Fit the vocabulary and count documents in one aggregation, or take them from
+    the ``statistics`` of ``df`` if they are known.
 
     At most ``vocab_size + 1`` rows are collected.
     """
-    stats = term_statistics(df, tokens_col)
+    stats = term_statistics(df, tokens_col) if statistics is None else statistics
     chosen = (stats.filter(F.col("term").isNull() | (F.col("doc_freq") >= min_df))
               .orderBy(F.col("term").isNotNull(), F.desc("total"), F.asc("term"))
               .limit(vocab_size + 1).collect())

@@ -8,6 +8,7 @@ import pytest
 
 from lurelens.operators import metrics as M
 from lurelens.operators.calibration import calibrate
+from lurelens.operators.detector import cross_validate
 from lurelens.operators.store import DetectorStore
 from lurelens.operators.tuning import Candidate, tune
 from lurelens.plans import detection, evaluation
@@ -89,3 +90,17 @@ def test_tuned_detector_is_saved_apart(spark, sf0001, tmp_path):
     assert best.is_best and sum(r.is_best for r in rows) == 1
     assert detection.saved_detector(spark, sf0001)[1] == in_service
     assert DetectorStore(spark, str(tmp_path)).history() == [] and len(list(tmp_path.glob("attempt-*/_COMPLETE"))) == 1
+
+
+def test_texts_are_read_once_for_all_folds(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+    rows = spark.createDataFrame([(f"{'hurry' if i % 2 else 'plain'} number {i % 9}", i % 2, i % 3) for i in range(90)],
+                                 "text string, label_index int, fold int").mapInArrow(counted, "text string, label_index int, fold int")
+    found = cross_validate(rows, max_iter=5, num_trees=3).collect()
+    assert sorted((r.fold, r.train_rows, r.test_rows) for r in found) == [(k, 60, 30) for k in range(3) for _ in range(2)]
+    assert all(r.accuracy == 1.0 for r in found) and read.value == 90
