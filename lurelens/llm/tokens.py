@@ -12,7 +12,6 @@ table gives an empty folder that reads back as an empty table.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Iterator
 
@@ -26,6 +25,8 @@ from lurelens.llm.shared import per_batch, read_table
 from lurelens.session import scratch_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+# Letters, then any other ASCII character but an apostrophe, which may start a token like 's.
+LETTERS_FIRST = r"(?s)^(?P<word>[A-Za-z]+)(?P<end>[\x00-&(-@\[-`{-\x7F].*)$"
 STORED = "position long, doc_id long, n_tokens long, ids array<int>"
 
 
@@ -47,8 +48,7 @@ class PieceEncoder:
         from tokenizers import Tokenizer
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         self.tokenizer = Tokenizer.from_file(path)
-        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.uncut = "|".join([r" (\s|$)", *special])
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         size = self.tokenizer.get_vocab_size()
         self.opens = np.array([(self.tokenizer.id_to_token(i) or "").startswith("Ġ") for i in range(size)])
         self.kept_bytes = kept_bytes
@@ -73,11 +73,31 @@ class PieceEncoder:
             values += rows
         return _lists(np.concatenate(values), np.concatenate(sizes))
 
+    def fresh_pieces(self, pieces: pa.Array) -> pa.ListArray:
+        """The ids of pieces with a space before them.  A piece like ``word,`` is cut after
+        its letters, where no token crosses, so that word and ending are encoded once each."""
+        cut = pc.extract_regex(pieces, LETTERS_FIRST)
+        words = pc.coalesce(pc.struct_field(cut, "word"), pieces).dictionary_encode()
+        ends = pc.fill_null(pc.struct_field(cut, "end"), "").dictionary_encode()
+        end_ids = self.whole(ends.dictionary.to_pylist())
+        table = pa.concat_arrays([self.after_space(words.dictionary.to_pylist()),
+                                  _lists(np.concatenate([np.zeros(0, np.int32), *end_ids]), np.array([*map(len, end_ids)], np.int64))])
+        order = np.stack([words.indices.to_numpy(), ends.indices.to_numpy() + len(words.dictionary)], axis=1)
+        joined = table.take(pa.array(order.ravel()))
+        return pa.ListArray.from_arrays(joined.offsets.take(pa.array(np.arange(0, len(joined) + 1, 2))), joined.values)
+
+    def uncut(self, texts: pa.Array) -> pa.Array:
+        """Which texts must be encoded in one go."""
+        found = pc.or_(pc.match_substring_regex(texts, r" \s"), pc.ends_with(texts, " "))
+        for token in self.special:
+            found = pc.or_(found, pc.match_substring(texts, token))
+        return found
+
     def encode(self, texts: pa.Array, end_id: int) -> pa.ListArray:
         """The ids of each text (NULL: empty), followed by ``end_id``."""
         n = len(texts)
         texts = pc.fill_null(texts, "")
-        uncut = pc.match_substring_regex(texts, self.uncut)
+        uncut = self.uncut(texts)
         split = pc.split_pattern(pc.if_else(uncut, "", texts), " ")
         cuts = split.offsets.to_numpy().astype(np.int64)
         cuts -= cuts[0]
@@ -85,7 +105,7 @@ class PieceEncoder:
         known = pc.index_in(found.dictionary, value_set=self.pieces)
         new = known.is_null()
         fresh = found.dictionary.filter(new)
-        fresh_ids = self.after_space(fresh.to_pylist())
+        fresh_ids = self.fresh_pieces(fresh)
         heads = self.whole(pc.if_else(uncut, texts, pc.list_element(split, 0)).to_pylist())
 
         # One table of id lists: kept pieces, fresh ones, the texts' beginnings, the end.
@@ -101,7 +121,8 @@ class PieceEncoder:
         joined = table.take(pa.array(order))
 
         if self.pieces.nbytes + self.ids.nbytes > self.kept_bytes:
-            self.pieces, self.ids = fresh, fresh_ids
+            # Start again from all pieces of this batch, so frequent ones stay.
+            self.pieces, self.ids = found.dictionary, table.take(pa.array(place))
         else:
             self.pieces, self.ids = pa.concat_arrays([self.pieces, fresh]), pa.concat_arrays([self.ids, fresh_ids])
         bounds = joined.offsets.to_numpy()[np.append(cuts[:-1] + row, len(order))]
@@ -116,7 +137,7 @@ def _encode_rows(tokenizer_path: str, end_id: int):
             ids = encoder.encode(batch.column("text"), end_id)
             return pa.RecordBatch.from_arrays([batch.column("doc_id"), ids.value_lengths().cast(pa.int64()), ids],
                                               names=["doc_id", "n_tokens", "ids"])
-        yield from per_batch(encode, 500)(batches)
+        yield from per_batch(encode, 2000)(batches)
     return run
 
 

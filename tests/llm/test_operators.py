@@ -6,6 +6,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -99,6 +100,22 @@ def test_token_ids_round_trip(spark, tmp_path):
     assert [r.doc_id for r in tokens.read_token_ids(spark, path, [3]).collect()] == [3]
 
 
+def test_pieces_of_a_text_get_the_ids_of_the_whole():
+    encoder = tokens.PieceEncoder(os.path.join(os.environ["TOKENIZER_DIR"], tokens.TOKENIZER_FILE), kept_bytes=1)
+    texts = ["x one, two's two. two.\nThree\n\nfour", "x don't don'T. caf\u00e9, na\u00efve;\u00e9t\u00e9 a1b2, a_b [c] (d) e\u2019s f\u0301.",
+             "x one two, <|endoftext|> one", "x one two,  one ", "x one,\u00a0two\t. A's.B 's 've, \x7f, z\x7f. \n, q\n\n r"]
+    for _ in range(2):
+        found = encoder.encode(pa.array(texts), 0).to_pylist()
+        assert found == [[*encoder.tokenizer.encode(t, add_special_tokens=False).ids, 0] for t in texts]
+
+
+def test_frequent_pieces_are_kept_when_room_runs_out():
+    encoder = tokens.PieceEncoder(os.path.join(os.environ["TOKENIZER_DIR"], tokens.TOKENIZER_FILE), kept_bytes=1)
+    for text in ("x one two", "x one two three"):
+        encoder.encode(pa.array([text]), 0)
+    assert {"one", "two", "three"} <= set(encoder.pieces.to_pylist())
+
+
 def test_mix_meets_targets(spark):
     docs = documents(spark, made_up_texts(300))
     rows = mixing.mix_sizes(docs, block_words=16, shard_words=4000).toPandas()
